@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Exact layout of a report time once surrounding white space is removed; a space may stand for T.
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
+# White space ignored around a report time: space, tab, line feed, vertical tab, form feed, CR.
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +26,8 @@ def parse_event_time(text="BaseDateTime") -> Column:
     values such as 2026-05-04 25:61:07 or February 30 give NULL (strict resolver), as do NULL,
     empty text and junk.  The explicit +0000 makes the result independent of the session zone.
     """
-    s = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
-    normal = F.concat(F.regexp_replace(s, "T", " "), F.lit("+0000"))
+    s = F.btrim(_col(text), F.lit(_WHITE_SPACE))
+    normal = F.concat(F.translate(s, "T", " "), F.lit("+0000"))
     parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ssZ"))
     return F.when(s.rlike(_TIME_TEXT), parsed)
 

@@ -52,13 +52,14 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     checkpoint_dir: str | None = None,
-    checkpoint_every: int = 2,
     max_steps: int = 200,
 ) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node id.
 
-    NULL endpoints and self-loops are ignored.  ``checkpoint_dir`` overrides the session's
-    checkpoint directory (spark.checkpoint.dir) used to cut lineage between steps.
+    NULL endpoints and self-loops are ignored.  The edge list is checkpointed (reliably, to the
+    session's spark.checkpoint.dir unless ``checkpoint_dir`` is given) after every step, so each
+    step reads only the previous step's edges and a lost executor never replays the history.
+    Convergence is tested with one job per step: the symmetric difference of two edge lists.
     """
     spark = edges.sparkSession
     if checkpoint_dir:
@@ -66,14 +67,13 @@ def connected_components(
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
-    e = _canonical(e)
-    for step in range(max_steps):
-        nxt = _canonical(_small_star(_large_star(e)))
-        if (step + 1) % checkpoint_every == 0:
-            nxt = nxt.checkpoint(eager=True)
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(
-            nxt, ["u", "v"], "left_anti"
-        ).limit(1).count()
+    e = _canonical(e).checkpoint(eager=True)
+    for _ in range(max_steps):
+        nxt = _canonical(_small_star(_large_star(e))).checkpoint(eager=True)
+        tagged = nxt.withColumn("_new", F.lit(1)).join(
+            e.withColumn("_old", F.lit(1)), ["u", "v"], "full_outer"
+        )
+        changed = tagged.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         e = nxt
         if changed == 0:
             break

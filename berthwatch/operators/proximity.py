@@ -8,8 +8,8 @@ n^2 pairs.  ``proximity_pairs`` turns it into an exact equi-join on a grid:
 2. Each report is placed on the sphere in earth-centred metres (x, y, z).  A chord is never
    longer than its arc, so two reports closer than r along the surface differ by less than r on
    every axis.
-3. The right side takes one cube of side 2r per report; the left side is copied into every cube
-   its r-neighbourhood touches (at most two per axis, eight in all).
+3. The right side takes one cube of side 4r per report; the left side is copied into every cube
+   its r-neighbourhood touches (one or two per axis, 1.5 on average, at most eight in all).
 4. The sides are hash-joined on the cube ids (plus any equality keys such as a window start,
    plus a time bucket for time bands), and the exact distance test is the residual condition.
 
@@ -33,9 +33,14 @@ from berthwatch.functions.geo import (
     valid_position,
 )
 from berthwatch.functions.time import max_gap_seconds, parse_event_time, window_starts
+from berthwatch.operators.spread import spread
 
 Metric = Callable[[Column, Column, Column, Column], Column]
 
+# Cube side as a multiple of the search radius: fewer copies of the probing side against more
+# candidates per cube (measured on the archive tables; see proximity_pairs).
+CELL_FACTOR = 4.0
+
 # Added to every search radius so that floating-point error never loses a pair at the boundary.
 _MARGIN_M = 0.001
 
@@ -50,6 +55,7 @@ def proximity_pairs(
     max_gap_s: int | None = None,
     metric: Metric | None = None,
     candidate_radius_m: float | None = None,
+    cell_factor: float = CELL_FACTOR,
 ) -> DataFrame:
     """All ordered pairs (a, b) of rows of different vessels closer than ``radius_m``.
 
@@ -65,14 +71,20 @@ def proximity_pairs(
     ``metric`` replaces the great-circle distance; it then needs ``candidate_radius_m``, a
     great-circle radius guaranteed to contain every pair closer than ``radius_m`` under the
     metric, so that the grid stays exact.
+
+    ``cell_factor`` sets the cube side (and time bucket) as a multiple of the search radius; it
+    must be at least 2.  Larger cubes copy each left row into fewer cubes (1 + 2 / factor per
+    axis on average) but compare more candidates per cube.
     """
+    if cell_factor < 2:
+        raise ValueError("cell_factor must be at least 2")
     if metric is not None and candidate_radius_m is None:
         raise ValueError("a custom metric needs candidate_radius_m to keep the join exact")
     if (time_col is None) != (max_gap_s is None):
         raise ValueError("time_col and max_gap_s go together")
     metric = metric or haversine_m
     search = (candidate_radius_m if candidate_radius_m is not None else radius_m) + _MARGIN_M
-    cube = 2.0 * search
+    cube = cell_factor * search
 
     keep = F.col("MMSI").isNotNull() & valid_position("LAT", "LON")
     for k in equal_keys:
@@ -80,6 +92,7 @@ def proximity_pairs(
     base_cols = ["MMSI", "LAT", "LON", *carry]
     cols = list(dict.fromkeys([*equal_keys, *base_cols] + ([time_col] if time_col else [])))
     pts = points.where(keep & (F.col(time_col).isNotNull() if time_col else F.lit(True)))
+    pts = spread(pts)
     x, y, z = unit_sphere_xyz("LAT", "LON")
     pts = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
     if time_col:
@@ -91,7 +104,7 @@ def proximity_pairs(
     # Right side: one cube per row.
     right_keys = [F.floor(F.col(a) / cube).alias(f"_c{a}") for a in ("_x", "_y", "_z")]
     if time_col:
-        bucket = 2 * max_gap_s + 1
+        bucket = int(cell_factor * max_gap_s) + 1
         right_keys.append(F.floor(F.col("_t") / bucket).alias("_c_t"))
     right = pts.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(equal_keys)],
@@ -123,7 +136,9 @@ def proximity_pairs(
     dist = metric(left["LAT1"], left["LON1"], right["LAT2"], right["LON2"])
     cond.append(dist < radius_m)
 
-    joined = left.join(right, on=cond, how="inner")
+    # Shuffled hash join, built from the one-cube side: the optimizer cannot see that the
+    # explode multiplied the other side, and must never broadcast it.
+    joined = left.join(right.hint("shuffle_hash"), on=cond, how="inner")
     out_cols = [*equal_keys]
     out_cols += [f"{c}1" for c in base_cols] + [f"{c}2" for c in base_cols]
     return joined.select(
@@ -200,7 +215,7 @@ def windowed_positions(
     if time_col is None:
         reports = with_event_time(reports)
         time_col = "event_time"
-    timed = reports.where(F.col(time_col).isNotNull())
+    timed = spread(reports.where(F.col(time_col).isNotNull()))
     exploded = timed.select(
         F.explode(window_starts(time_col, size_s, slide_s)).alias("_ws"),
         "MMSI", "LAT", "LON",

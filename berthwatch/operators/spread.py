@@ -1,0 +1,18 @@
+"""Spreading small inputs over the cluster's cores before heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it arrives in fewer partitions.
+
+    A small Parquet file can be a single split, which would leave one task to parse, project
+    and replicate every row.  Large inputs already have more splits than cores and pass through
+    unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
