@@ -91,8 +91,9 @@ def proximity_pairs(
         keep = keep & F.col(k).isNotNull()
     base_cols = ["MMSI", "LAT", "LON", *carry]
     cols = list(dict.fromkeys([*equal_keys, *base_cols] + ([time_col] if time_col else [])))
-    pts = points.where(keep & (F.col(time_col).isNotNull() if time_col else F.lit(True)))
-    pts = spread(pts)
+    # Reports without a time drop out through their NULL time bucket below, a generated column,
+    # so the optimizer cannot push the (costly) time parse under the spread.
+    pts = spread(points.where(keep))
     x, y, z = unit_sphere_xyz("LAT", "LON")
     pts = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
     if time_col:
@@ -103,9 +104,6 @@ def proximity_pairs(
 
     # Right side: one cube per row.
     right_keys = [F.floor(F.col(a) / cube).alias(f"_c{a}") for a in ("_x", "_y", "_z")]
-    if time_col:
-        bucket = int(cell_factor * max_gap_s) + 1
-        right_keys.append(F.floor(F.col("_t") / bucket).alias("_c_t"))
     right = pts.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(equal_keys)],
         *side("2"),
@@ -113,7 +111,12 @@ def proximity_pairs(
         *right_keys,
     )
     if time_col:
-        right = right.withColumnRenamed("_t", "_t2")
+        bucket = int(cell_factor * max_gap_s) + 1
+        right = (
+            right.withColumn("_c_t", F.explode(F.array(F.floor(F.col("_t") / bucket))))
+            .where(F.col("_c_t").isNotNull())
+            .withColumnRenamed("_t", "_t2")
+        )
 
     # Left side: every cube that the search neighbourhood touches.
     left = pts.select(*equal_keys, *side("1"), *(["_t"] if time_col else []), "_x", "_y", "_z")
@@ -169,7 +172,7 @@ def pairs_by_distance_time(
     round(|gap| / 60) < band, halves up, is the whole-second condition gap <= 60 * band - 31;
     reports without a valid time never pair.
     """
-    timed = with_event_time(reports)
+    timed = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
     return alerts(
         proximity_pairs(
             timed, meters, time_col="event_time", max_gap_s=max_gap_seconds(band_minutes)
@@ -179,7 +182,7 @@ def pairs_by_distance_time(
 
 def pairs_detailed(reports: DataFrame, meters: float = 70.0, band_minutes: int = 2) -> DataFrame:
     """Time-band pairs with both positions and both stored (unparsed) report times."""
-    timed = with_event_time(reports)
+    timed = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
     p = proximity_pairs(
         timed,
         meters,
@@ -213,14 +216,16 @@ def windowed_positions(
     hot vessel id) collapse before the shuffle.
     """
     if time_col is None:
-        reports = with_event_time(reports)
+        reports = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
         time_col = "event_time"
-    timed = spread(reports.where(F.col(time_col).isNotNull()))
-    exploded = timed.select(
+    exploded = reports.select(
         F.explode(window_starts(time_col, size_s, slide_s)).alias("_ws"),
         "MMSI", "LAT", "LON",
         F.col(time_col).alias("_t"),
     )
+    # Untimed reports have NULL window starts; filtering on the generated column keeps the
+    # time parse after the spread.
+    exploded = exploded.where(F.col("_ws").isNotNull())
     grouped = exploded.groupBy("_ws", "MMSI", "LAT", "LON", "_t").count()
     return grouped.select(
         F.timestamp_seconds("_ws").alias("window_start"),
