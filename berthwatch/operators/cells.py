@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from berthwatch.functions.geo import valid_position
 from berthwatch.functions.time import parse_event_time
+from berthwatch.operators.spread import spread
+
+_KEYS = ["cell_lat", "cell_lon", "hour"]
 
 
 def crowded_cells(
@@ -14,24 +17,27 @@ def crowded_cells(
 ) -> DataFrame:
     """The ``top`` (cell, hour) groups with most reports, with an approximate vessel count.
 
-    Cells are ``cell_deg`` squares (floor of degrees / cell_deg); hours are UTC.  Counting
-    distinct vessels uses HyperLogLog++ (relative error ``rsd``), whose sketches merge map-side,
-    so a crowded harbour never sends its vessel ids through one task.  Ties go to the smaller
-    cell_lat, cell_lon, hour.
+    Cells are ``cell_deg`` squares (floor of degrees / cell_deg); hours are UTC.  Groups are
+    ranked on their exact report count (a plain count, combined map-side), ties to the smaller
+    cell_lat, cell_lon, hour.  Distinct vessels are then sketched with HyperLogLog++ (relative
+    error ``rsd``) for the chosen groups only: their keys, at most ``top`` rows, are broadcast to
+    pick out the reports, and sketches merge map-side, so even a harbour holding a third of all
+    reports never sends its vessel ids through one task.
     """
-    t = parse_event_time("BaseDateTime")
     scale = 1.0 / cell_deg
-    usable = reports.where(F.col("MMSI").isNotNull() & valid_position() & t.isNotNull())
-    keyed = usable.select(
+    base = spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
+    t = parse_event_time("BaseDateTime")
+    keyed = base.where(F.col("MMSI").isNotNull() & valid_position()).select(
         F.floor(F.col("LAT") * scale).cast("int").alias("cell_lat"),
         F.floor(F.col("LON") * scale).cast("int").alias("cell_lon"),
         F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600).alias("hour"),
         "MMSI",
     )
-    grouped = keyed.groupBy("cell_lat", "cell_lon", "hour").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.approx_count_distinct("MMSI", rsd).alias("vessels"),
+    keyed = keyed.where(F.col("hour").isNotNull())
+    counts = keyed.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("reports"))
+    chosen = counts.orderBy(F.col("reports").desc(), *_KEYS).limit(top)
+    picked = keyed.join(F.broadcast(chosen.select(*_KEYS)), _KEYS, "left_semi")
+    vessels = picked.groupBy(*_KEYS).agg(F.approx_count_distinct("MMSI", rsd).alias("vessels"))
+    return chosen.join(vessels, _KEYS).select(*_KEYS, "reports", "vessels").orderBy(
+        F.col("reports").desc(), *_KEYS
     )
-    return grouped.orderBy(
-        F.col("reports").desc(), "cell_lat", "cell_lon", "hour"
-    ).limit(top)

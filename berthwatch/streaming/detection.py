@@ -145,9 +145,12 @@ def fan_out(
     """foreachBatch body: compute a batch's rows once, hand them to every sink, then release."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        # The self-join reads the batch twice; the state store must be read only once.
         batch.persist()
         try:
-            rows = compute(batch).persist()
+            rows = compute(batch)
+            if len(sinks) > 1:
+                rows = rows.persist()
             try:
                 for sink in sinks:
                     sink(rows, batch_id)
