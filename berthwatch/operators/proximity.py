@@ -10,7 +10,7 @@ n^2 pairs.  ``proximity_pairs`` turns it into an exact equi-join on a grid:
    every axis.
 3. The right side takes one cube of side 4r per report; the left side is copied into every cube
    its r-neighbourhood touches (one or two per axis, 1.5 on average, at most eight in all).
-4. The sides are hash-joined on the cube ids (plus any equality keys such as a window start,
+4. The sides are joined (sort-merge, never broadcast) on the cube ids (plus any equality keys such as a window start,
    plus a time bucket for time bands), and the exact distance test is the residual condition.
 
 Every true pair shares exactly one cube (the right row has one), so nothing is lost and nothing
@@ -41,6 +41,11 @@ Metric = Callable[[Column, Column, Column, Column], Column]
 # candidates per cube (measured on the archive tables; see proximity_pairs).
 CELL_FACTOR = 4.0
 
+# Physical join for the grid: a sort-merge join on the cube keys.  The optimizer cannot see that
+# the explode multiplied one side, so it must never be allowed to broadcast it; sort-merge also
+# spills a crowded cube to disk instead of building it in memory, and AQE splits skewed cubes.
+_JOIN_HINT = "merge"
+
 # Added to every search radius so that floating-point error never loses a pair at the boundary.
 _MARGIN_M = 0.001
 
@@ -139,9 +144,7 @@ def proximity_pairs(
     dist = metric(left["LAT1"], left["LON1"], right["LAT2"], right["LON2"])
     cond.append(dist < radius_m)
 
-    # Shuffled hash join, built from the one-cube side: the optimizer cannot see that the
-    # explode multiplied the other side, and must never broadcast it.
-    joined = left.join(right.hint("shuffle_hash"), on=cond, how="inner")
+    joined = left.join(right.hint(_JOIN_HINT), on=cond, how="inner")
     out_cols = [*equal_keys]
     out_cols += [f"{c}1" for c in base_cols] + [f"{c}2" for c in base_cols]
     return joined.select(
