@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from berthwatch.plans import queries, reference_sql
+from berthwatch.plans import queries, brute_force_sql
 from compare import assert_same
 
 # Queries that replace a table are checked in test_jobs.py on a copy of the table.
-NAMES = [n for n in reference_sql.names() if n != "alert_log_compaction"]
+NAMES = [n for n in brute_force_sql.names() if n != "alert_log_compaction"]
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_brute_force_sql(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
-    assert_same(df, sf001, reference_sql.statement(name))
+    assert_same(df, sf001, brute_force_sql.statement(name))
 
 
 @pytest.mark.parametrize("name", ["pairs_by_distance", "pairs_by_window", "report_quality_profile"])
-def test_odd_tables_match_reference_sql(spark, odd, name):
+def test_odd_tables_match_brute_force_sql(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
-    assert_same(df, odd, reference_sql.statement(name))
+    assert_same(df, odd, brute_force_sql.statement(name))

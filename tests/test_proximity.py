@@ -12,7 +12,7 @@ from berthwatch.functions import haversine_m, round_metres, valid_position
 from berthwatch.operators import proximity
 from helpers import reports, rows_of
 
-# Eight reports shaped like the detailed alerts the original job printed (2023-04-25).
+# Eight made-up reports forming four close pairs on 2023-04-25, with known distances.
 GOLDEN = [
     (171443472, "2023-04-25T16:59:29", 13.1806077693, -59.21524401),
     (146061087, "2023-04-25T16:59:29", 13.180601567592099, -59.21543996709386),
