@@ -93,3 +93,39 @@ def encounter_groups(alert_rows: DataFrame, checkpoint_dir: str | None = None) -
         F.col("component").alias("group_id"),
         "group_size",
     )
+
+
+def encounter_tracks(reports: DataFrame, episodes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Both vessels' reports during each episode, for replaying a meeting on a map.
+
+    One row per episode and report of either vessel whose valid time lies in
+    [episode_start, episode_end); repeated reports are kept.  Episodes are spread over the
+    time buckets they cover and joined to reports on (vessel, bucket), with the exact time
+    range as residual, so a vessel with many reports is never joined in one piece.
+    """
+    from berthwatch.functions.geo import wkt_point
+    from berthwatch.functions.time import parse_event_time
+
+    start, end = F.unix_seconds("episode_start"), F.unix_seconds("episode_end")
+    eps = episodes.select(
+        "vessel_a", "vessel_b", "episode_start", "episode_end",
+        F.explode(F.array("vessel_a", "vessel_b")).alias("_mmsi"),
+        F.explode(F.sequence(F.floor(start / bucket_s), F.floor((end - 1) / bucket_s))).alias("_b"),
+    )
+    t = parse_event_time("BaseDateTime")
+    timed = reports.select("MMSI", "LAT", "LON", t.alias("event_time")).where(
+        F.col("MMSI").isNotNull()
+    )
+    timed = timed.withColumn("_b", F.floor(F.unix_seconds("event_time") / bucket_s))
+    joined = timed.join(
+        eps,
+        (timed["MMSI"] == eps["_mmsi"])
+        & (timed["_b"] == eps["_b"])
+        & (timed["event_time"] >= eps["episode_start"])
+        & (timed["event_time"] < eps["episode_end"]),
+    )
+    return joined.select(
+        "vessel_a", "vessel_b", "episode_start",
+        F.col("MMSI").alias("mmsi"), "event_time", "LAT", "LON",
+        wkt_point("LON", "LAT").alias("loc"),
+    )

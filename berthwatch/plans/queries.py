@@ -134,6 +134,16 @@ def prolonged_encounters(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.prolonged_encounters(episodes, 10)
 
 
+def encounter_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Both vessels' reports during each encounter lasting ten minutes or more."""
+    session.configure(spark)
+    r = reports(spark, folder)
+    episodes = encounters.prolonged_encounters(
+        encounters.encounter_episodes(proximity.window_matches(r, 70.0)), 10
+    )
+    return encounters.encounter_tracks(r, episodes)
+
+
 def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of vessels linked by chains of windowed close approaches."""
     session.configure(spark)
