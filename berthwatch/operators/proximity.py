@@ -97,8 +97,8 @@ def proximity_pairs(
     base_cols = ["MMSI", "LAT", "LON", *carry]
     cols = list(dict.fromkeys([*equal_keys, *base_cols] + ([time_col] if time_col else [])))
     # Reports without a time drop out through their NULL time bucket below, a generated column,
-    # so the optimizer cannot push the (costly) time parse under the spread.
-    pts = spread(points.where(keep))
+    # so the optimizer cannot push the (costly) time parse under a caller's spread.
+    pts = points.where(keep)
     x, y, z = unit_sphere_xyz("LAT", "LON")
     pts = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
     if time_col:
@@ -164,7 +164,7 @@ def with_event_time(reports: DataFrame, name: str = "event_time") -> DataFrame:
 
 def pairs_by_distance(reports: DataFrame, meters: float = 100.0) -> DataFrame:
     """Every ordered pair of reports of different vessels closer than ``meters``; time ignored."""
-    return alerts(proximity_pairs(reports, meters))
+    return alerts(proximity_pairs(spread(reports.select("MMSI", "LAT", "LON")), meters))
 
 
 def pairs_by_distance_time(
@@ -204,7 +204,8 @@ def pairs_custom_metric(
     reports: DataFrame, meters: float, metric: Metric, candidate_radius_m: float
 ) -> DataFrame:
     """Distance self-join under a caller's metric; output column ``distance`` (one decimal)."""
-    p = proximity_pairs(reports, meters, metric=metric, candidate_radius_m=candidate_radius_m)
+    points = spread(reports.select("MMSI", "LAT", "LON"))
+    p = proximity_pairs(points, meters, metric=metric, candidate_radius_m=candidate_radius_m)
     return p.select("MMSI1", "MMSI2", round_metres("distance").alias("distance"))
 
 
