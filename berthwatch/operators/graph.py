@@ -73,7 +73,8 @@ def connected_components(
     )
     e = _canonical(e).checkpoint(eager=True)
     for _ in range(max_steps):
-        nxt = _canonical(_small_star(_large_star(e))).checkpoint(eager=True)
+        # Both steps emit (larger, smaller) edges, already canonical and distinct.
+        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         tagged = nxt.withColumn("_new", F.lit(1)).join(
             e.withColumn("_old", F.lit(1)), ["u", "v"], "full_outer"
         )

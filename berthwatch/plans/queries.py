@@ -228,7 +228,7 @@ def flagged_vessel_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Every archived position of each vessel named first in the alert table, as a view."""
     session.configure(spark)
     layer = tracks.flagged_tracks(reports(spark, folder), table(spark, folder, "alert_log"))
-    layer.createOrReplaceTempView("anomaly_routes")
+    layer.createOrReplaceTempView("flagged_vessel_tracks")
     return layer
 
 
