@@ -113,3 +113,16 @@ def test_decode_is_case_sensitive_and_tolerant(spark):
     )
     got = decode_reports(msgs).select("MMSI", "LAT", "LON").collect()
     assert [tuple(r) for r in got] == [(None, 1.0, None), (None, None, None), (None, None, None), (None, None, None), (None, None, 3.0)]
+
+
+def test_kafka_columns_map_to_message_names(spark):
+    from berthwatch.sources.messages import kafka_frame
+
+    # A frame shaped like Spark's Kafka source output; the connector itself is not needed here.
+    kafka = spark.createDataFrame(
+        [(b"5", b'{"MMSI":5}', "vessel-positions", 3, 42, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    framed = kafka_frame(kafka)
+    assert framed.columns == ["msg_key", "msg_value", "topic", "partition_id", "msg_offset", "broker_ts"]
+    assert decode_reports(framed).first().MMSI == 5
