@@ -48,7 +48,7 @@ def _union_find(edges):
         ra, rb = find(a), find(b)
         if ra != rb:
             parent[max(ra, rb)] = min(ra, rb)
-    nodes = {n for e in edges for n in e if n is not None and e[0] != e[1]}
+    nodes = {n for a, b in edges if a is not None and b is not None and a != b for n in (a, b)}
     return sorted((n, find(n)) for n in nodes)
 
 
