@@ -107,21 +107,21 @@ def proximity_pairs(
     def side(suffix: str) -> list[Column]:
         return [F.col(c).alias(f"{c}{suffix}") for c in base_cols]
 
-    # Right side: one cube per row.
+    # Right side: one cube per row.  The cube ids come out of a generator, like the left
+    # side's, so the filters the optimizer infers from the join keys stay above it; both sides
+    # then share one plan below, and Spark computes their common input once.
     right_keys = [F.floor(F.col(a) / cube).alias(f"_c{a}") for a in ("_x", "_y", "_z")]
+    if time_col:
+        bucket = int(cell_factor * max_gap_s) + 1
+        right_keys.append(F.floor(F.col("_t") / bucket).alias("_c_t"))
     right = pts.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(equal_keys)],
         *side("2"),
-        *(["_t"] if time_col else []),
-        *right_keys,
+        *([F.col("_t").alias("_t2")] if time_col else []),
+        F.inline(F.array(F.struct(*right_keys))),
     )
     if time_col:
-        bucket = int(cell_factor * max_gap_s) + 1
-        right = (
-            right.withColumn("_c_t", F.explode(F.array(F.floor(F.col("_t") / bucket))))
-            .where(F.col("_c_t").isNotNull())
-            .withColumnRenamed("_t", "_t2")
-        )
+        right = right.where(F.col("_c_t").isNotNull())
 
     # Left side: every cube that the search neighbourhood touches.
     left = pts.select(*equal_keys, *side("1"), *(["_t"] if time_col else []), "_x", "_y", "_z")

@@ -131,6 +131,13 @@ def test_plans_have_no_nested_loop_or_python(spark, sf0001):
         assert "ShuffledHashJoin" in plan or "SortMergeJoin" in plan
 
 
+def test_both_sides_share_one_input(spark, sf0001):
+    r = spark.read.parquet(f"{sf0001}/position_reports.parquet")
+    df = proximity.pairs_by_window(r)
+    df.collect()
+    assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_custom_metric_requires_candidate_radius(spark):
     import pytest
 
