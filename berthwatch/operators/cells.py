@@ -27,17 +27,22 @@ def crowded_cells(
     scale = 1.0 / cell_deg
     base = spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
     t = parse_event_time("BaseDateTime")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
     keyed = base.where(F.col("MMSI").isNotNull() & valid_position()).select(
         F.floor(F.col("LAT") * scale).cast("int").alias("cell_lat"),
         F.floor(F.col("LON") * scale).cast("int").alias("cell_lon"),
-        F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600).alias("hour"),
+        # Generated, so the NULL-hour filter below is not pushed (with the time parse) under
+        # the spread.
+        F.explode(F.array(hour)).alias("hour"),
         "MMSI",
     )
     keyed = keyed.where(F.col("hour").isNotNull())
     counts = keyed.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("reports"))
     chosen = counts.orderBy(F.col("reports").desc(), *_KEYS).limit(top)
     picked = keyed.join(F.broadcast(chosen.select(*_KEYS)), _KEYS, "left_semi")
-    vessels = picked.groupBy(*_KEYS).agg(F.approx_count_distinct("MMSI", rsd).alias("vessels"))
-    return chosen.join(vessels, _KEYS).select(*_KEYS, "reports", "vessels").orderBy(
-        F.col("reports").desc(), *_KEYS
+    # The picked rows are exactly the chosen groups' rows, so their count is the exact total.
+    result = picked.groupBy(*_KEYS).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.approx_count_distinct("MMSI", rsd).alias("vessels"),
     )
+    return result.orderBy(F.col("reports").desc(), *_KEYS)
