@@ -53,6 +53,7 @@ def test_stream_fan_out_writes_every_sink(spark):
 
 def test_single_csv_file_with_header(spark):
     out = tempfile.mkdtemp(prefix="track-") + "/out"
+    # A made-up vessel name with a comma and a non-ASCII letter.
     r = reports(spark, [(5, None, 1.5, 2.5), (5, None, None, 3.0), (6, None, 0.0, 0.0)])
     track = jobs.export_vessel_track(r.withColumn("VesselName", F.lit("ÇAKIR, WIND")), 5, out)
     files = [p for p in Path(out).iterdir() if p.name.endswith(".csv")]

@@ -40,6 +40,7 @@ def test_numbered_lines_survive_split_files(spark):
 
 
 def test_report_export_parsing(spark):
+    # Made-up export lines with the kinds of dirt report exports carry.
     lines = [
         HEADER,
         '100000001,2026-05-04T00:00:05,55.1,11.2,8.4,91.5,92.0,"NORTH, STAR",IMO1234567,CS1,70,0,120,18,6.5,70,A',
@@ -60,6 +61,7 @@ def test_report_export_parsing(spark):
 
 
 def test_typed_reports_reject_bad_lines(spark):
+    # Made-up route file lines, good and bad.
     lines = [
         "111200031,,-37.1,179.2,,,,,,,,,,,,,",
         "abc,,-37.1,179.2,,,,,,,,,,,,,",

@@ -96,3 +96,24 @@ def test_archive_keeps_every_message(spark):
     q = det.start_file_sink(det.archive_rows(msgs), f"{work}/archive", f"{work}/cp", NOW)
     det.await_all([q])
     assert spark.read.parquet(f"{work}/archive").count() == 6
+
+
+def test_a_failing_query_stops_the_other(spark):
+    import pytest
+
+    work = tempfile.mkdtemp(prefix="stream-fail-")
+    for step in range(4):
+        _drop(spark, f"{work}/topic", step)
+    msgs = folder_messages(spark, f"{work}/topic/*")
+    healthy = det.start_file_sink(
+        det.archive_rows(msgs), f"{work}/archive", f"{work}/cp-archive", {"processingTime": "1 second"}
+    )
+
+    def broken_sink(rows, batch_id):
+        raise RuntimeError("alert table unavailable")
+
+    failing = det.start_window_alerts(msgs, [broken_sink], f"{work}/cp-alerts", trigger={"processingTime": "1 second"})
+    spark.streams.resetTerminated()
+    with pytest.raises(Exception):
+        det.await_all([healthy, failing])
+    assert not healthy.isActive and not failing.isActive
