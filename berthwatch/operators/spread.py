@@ -12,7 +12,12 @@ def spread(df: DataFrame) -> DataFrame:
     and replicate every row.  Large inputs already have more splits than cores and pass through
     unchanged, with no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to AQE.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df

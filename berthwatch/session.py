@@ -25,15 +25,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir, also set as the RDD checkpoint dir."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
-    )
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions have no context; the server reads the same setting.
+        return root.rstrip("/")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
