@@ -148,6 +148,9 @@ def fan_out(
         # The self-join reads the batch twice; the state store must be read only once.
         batch.persist()
         try:
+            if batch.isEmpty():
+                # No window closed in this micro-batch, so there is nothing to detect or write.
+                return
             rows = compute(batch)
             if len(sinks) > 1:
                 rows = rows.persist()
@@ -286,19 +289,23 @@ def start_episodes(
     )
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    spark = SparkSession.active()
+def await_all(queries: Sequence[StreamingQuery], poll_s: float = 1.0) -> None:
+    """Wait for every query; if one fails, stop the others and raise its error.
+
+    Only the given queries are watched, so a query that failed earlier in the same session is
+    not mistaken for one of them.
+    """
     pending = list(queries)
     try:
         while pending:
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
             for q in list(pending):
                 if not q.isActive:
                     pending.remove(q)
-                    if q.exception() is not None:
-                        raise q.exception()
+                    error = q.exception()
+                    if error is not None:
+                        raise error
+            if pending:
+                pending[0].awaitTermination(poll_s)
     finally:
         for q in pending:
             q.stop()

@@ -113,7 +113,6 @@ def test_a_failing_query_stops_the_other(spark):
         raise RuntimeError("alert table unavailable")
 
     failing = det.start_window_alerts(msgs, [broken_sink], f"{work}/cp-alerts", trigger={"processingTime": "1 second"})
-    spark.streams.resetTerminated()
     with pytest.raises(Exception):
         det.await_all([healthy, failing])
     assert not healthy.isActive and not failing.isActive
