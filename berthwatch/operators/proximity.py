@@ -8,10 +8,12 @@ n^2 pairs.  ``proximity_pairs`` turns it into an exact equi-join on a grid:
 2. Each report is placed on the sphere in earth-centred metres (x, y, z).  A chord is never
    longer than its arc, so two reports closer than r along the surface differ by less than r on
    every axis.
-3. The right side takes one cube of side 4r per report; the left side is copied into every cube
-   its r-neighbourhood touches (one or two per axis, 1.5 on average, at most eight in all).
-4. The sides are joined (sort-merge, never broadcast) on the cube ids (plus any equality keys such as a window start,
-   plus a time bucket for time bands), and the exact distance test is the residual condition.
+3. The right side takes one cube per report (side 4r, or 8r when time is also a key); the left
+   side is copied into every cube its r-neighbourhood touches (one or two per axis, at most
+   eight in all).
+4. The sides are joined (sort-merge, never broadcast) on the cube ids, plus any equality keys
+   such as a window start, plus a time bucket for time bands; the exact distance test is the
+   residual condition.  Both sides read one shared exchange of their common input.
 
 Every true pair shares exactly one cube (the right row has one), so nothing is lost and nothing
 is counted twice; there are no special cases at the poles or across the antimeridian.  The
