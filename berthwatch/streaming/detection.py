@@ -28,6 +28,8 @@ from berthwatch.operators import encounters, proximity
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
 
+# Detection windows are 60 s long and start every 30 s; a report reaching the broker more than
+# 10 minutes after its later window ends is late.
 SIZE_S = 60
 SLIDE_S = 30
 LATENESS_S = 600
