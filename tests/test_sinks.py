@@ -101,3 +101,20 @@ def test_archive_by_day_prunes_partitions(spark):
     assert "PartitionFilters: [isnotnull(report_date" in plan
     assert rows_of(one.select("MMSI")) == [(1,)]
     assert rows_of(back.where(F.col("report_date").isNull()).select("MMSI")) == [(3,)]
+
+
+def test_validation_tables_partition_the_input(spark, sf001):
+    from collections import Counter
+
+    from berthwatch.schema import REPORT_COLUMNS
+
+    work = tempfile.mkdtemp(prefix="validate-")
+    r = spark.read.parquet(f"{sf001}/position_reports.parquet")
+    quarantined = jobs.validate_reports(r, f"{work}/clean", f"{work}/quarantine")
+    clean = spark.read.parquet(f"{work}/clean")
+
+    def bag(df):
+        return Counter(tuple("NaN" if v != v else v for v in row) for row in df.select(*REPORT_COLUMNS).collect())
+
+    assert bag(clean) + bag(quarantined) == bag(r)
+    assert quarantined.where("reason IS NULL").count() == 0
