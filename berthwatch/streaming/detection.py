@@ -17,6 +17,7 @@ lands once over the life of the job.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,6 +116,25 @@ def closed_window_alerts(positions: DataFrame, meters: float, detailed: bool) ->
 BatchWriter = Callable[[DataFrame, int], None]
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` shuffle (and so state) partitions, leaving the session as it was.
+
+    A streaming query copies the session's settings when it starts and records its state
+    partition count in the checkpoint, so the setting is needed only around ``start()``.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def batch_folder_writer(folder: str) -> BatchWriter:
     """Write a micro-batch's rows to folder/batch_id=<n>, replacing a previous attempt."""
 
@@ -178,8 +198,13 @@ def start_window_alerts(
     lateness_s: int = LATENESS_S,
     trigger: dict | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Emit each windowed alert once, in the micro-batch that closes its window."""
+    """Emit each windowed alert once, in the micro-batch that closes its window.
+
+    ``state_partitions`` fixes the number of state (and shuffle) partitions at the first start;
+    by default the session's spark.sql.shuffle.partitions is used.
+    """
     state = window_state(on_time_reports(messages, lateness_s, usable_only=True))
 
     def compute(batch: DataFrame) -> DataFrame:
@@ -190,7 +215,8 @@ def start_window_alerts(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.foreachBatch(fan_out(compute, sinks)).start()
+    with _shuffle_partitions(messages.sparkSession, state_partitions):
+        return writer.foreachBatch(fan_out(compute, sinks)).start()
 
 
 def start_alert_snapshot(
@@ -200,6 +226,7 @@ def start_alert_snapshot(
     *,
     meters: float = 70.0,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Complete mode: after each micro-batch, overwrite ``snapshot`` with all alerts so far.
 
@@ -216,13 +243,14 @@ def start_alert_snapshot(
         alerts = closed_window_alerts(batch, meters, detailed=False).drop("window_start")
         alerts.write.mode("overwrite").parquet(snapshot)
 
-    return (
+    writer = (
         state.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .foreachBatch(write)
-        .start()
     )
+    with _shuffle_partitions(messages.sparkSession, state_partitions):
+        return writer.start()
 
 
 def start_windowed_positions(
@@ -232,16 +260,18 @@ def start_windowed_positions(
     *,
     lateness_s: int = LATENESS_S,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Windowed positions of on-time reports, each row appended once when its window closes."""
     state = window_state(on_time_reports(messages, lateness_s))
-    return (
+    writer = (
         state.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start(path)
     )
+    with _shuffle_partitions(messages.sparkSession, state_partitions):
+        return writer.start(path)
 
 
 def start_file_sink(
@@ -271,6 +301,7 @@ def start_episodes(
     max_gap_s: int = 300,
     delay_s: int = LATENESS_S,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge per-window pair matches (written by detection) into episodes, emitted once ended.
 
@@ -282,13 +313,14 @@ def start_episodes(
     matches = spark.readStream.schema(schema).parquet(f"{matches_folder}/*")
     watermarked = matches.withWatermark("window_start", f"{delay_s} seconds")
     episodes = encounters.episodes_from_windows(watermarked, max_gap_s, SIZE_S)
-    return (
+    writer = (
         episodes.writeStream.outputMode("append")
         .format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
-        .start(path)
     )
+    with _shuffle_partitions(spark, state_partitions):
+        return writer.start(path)
 
 
 def await_all(queries: Sequence[StreamingQuery], poll_s: float = 1.0) -> None:
