@@ -146,3 +146,29 @@ def test_custom_metric_requires_candidate_radius(spark):
     df = reports(spark, [(1, None, 0.0, 0.0)])
     with pytest.raises(ValueError):
         proximity.proximity_pairs(df, 100.0, metric=equirectangular_m)
+
+
+def _brute_force_windows(spark, df, meters):
+    wp = proximity.windowed_positions(df).where(F.col("MMSI").isNotNull() & valid_position())
+    a = wp.select("window_start", *[F.col(c).alias(f"{c}1") for c in ("MMSI", "LAT", "LON")])
+    b = wp.select(F.col("window_start").alias("ws2"), *[F.col(c).alias(f"{c}2") for c in ("MMSI", "LAT", "LON")])
+    d = haversine_m("LAT1", "LON1", "LAT2", "LON2")
+    # A cross join is the independent check here, on a few hundred test rows only.
+    pairs = a.crossJoin(b).where((F.col("window_start") == F.col("ws2")) & (F.col("MMSI1") != F.col("MMSI2")) & (d < meters))
+    return pairs.select("MMSI1", "MMSI2", round_metres(d).alias("haversine"))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seed=st.integers(0, 10_000))
+def test_window_grid_equals_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    centres = [(rnd.uniform(-89.9, 89.9), rnd.uniform(-180, 180)) for _ in range(2)] + [(0.0, 180.0)]
+    rows = []
+    for _ in range(200):
+        lat, lon = rnd.choice(centres)
+        lat = max(-90.0, min(90.0, lat + rnd.gauss(0, 0.0005)))
+        lon = ((lon + rnd.gauss(0, 0.0005) + 180.0) % 360.0) - 180.0
+        t = f"2024-01-01T00:{rnd.randint(0, 4):02d}:{rnd.randint(0, 59):02d}"
+        rows.append((rnd.randint(1, 25), t, lat, lon))
+    df = reports(spark, rows)
+    assert rows_of(proximity.pairs_by_window(df, 70.0)) == rows_of(_brute_force_windows(spark, df, 70.0))
