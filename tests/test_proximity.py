@@ -172,3 +172,27 @@ def test_window_grid_equals_brute_force(spark, seed):
         rows.append((rnd.randint(1, 25), t, lat, lon))
     df = reports(spark, rows)
     assert rows_of(proximity.pairs_by_window(df, 70.0)) == rows_of(_brute_force_windows(spark, df, 70.0))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(seed=st.integers(0, 10_000))
+def test_time_band_grid_equals_brute_force(spark, seed):
+    import datetime as dt
+
+    rnd = random.Random(seed)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for _ in range(200):
+        # Gaps cluster around the 1769/1770 s edge of the 30-minute band.
+        t = base + dt.timedelta(seconds=rnd.choice([0, 1769, 1770, 3539, 3540]) + rnd.randint(-2, 2))
+        rows.append((rnd.randint(1, 20), t.strftime("%Y-%m-%dT%H:%M:%S"), 10.0 + rnd.gauss(0, 0.0002), 20.0 + rnd.gauss(0, 0.0002)))
+    df = reports(spark, rows)
+    timed = proximity.with_event_time(df).withColumn("t", F.unix_seconds("event_time"))
+    a = timed.select(*[F.col(c).alias(f"{c}1") for c in ("MMSI", "LAT", "LON", "t")])
+    b = timed.select(*[F.col(c).alias(f"{c}2") for c in ("MMSI", "LAT", "LON", "t")])
+    d = haversine_m("LAT1", "LON1", "LAT2", "LON2")
+    # A cross join is the independent check here, on a few hundred test rows only.
+    brute = a.crossJoin(b).where(
+        (F.col("MMSI1") != F.col("MMSI2")) & (d < 50.0) & (F.round(F.abs(F.col("t1") - F.col("t2")) / 60.0) < 30)
+    ).select("MMSI1", "MMSI2", round_metres(d).alias("haversine"))
+    assert rows_of(proximity.pairs_by_distance_time(df, 50.0, 30)) == rows_of(brute)
