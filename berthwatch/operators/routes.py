@@ -41,7 +41,8 @@ def stamp_times(routed: DataFrame) -> DataFrame:
     """
     n = routed.groupBy("route").agg(F.count(F.lit(1)).alias("_n"))
     start_us = F.unix_micros(F.col("start_time").cast("timestamp"))
-    step_us = F.floor(F.col("seq") * F.col("duration_s").cast("bigint") * 1_000_000 / F.col("_n"))
+    # Integer division: exact where a double quotient could round an integer down by one.
+    step_us = F.expr("(seq * CAST(duration_s AS BIGINT) * 1000000) div _n")
     ts = F.timestamp_micros(start_us + step_us)
     return routed.join(n, "route").withColumn("BaseDateTime", utc_text(ts)).drop("_n")
 

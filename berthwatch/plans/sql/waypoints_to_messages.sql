@@ -9,7 +9,7 @@ WITH v AS (
   FROM v
 )
 SELECT s.route, s.seq, CAST(p.mmsi AS VARCHAR) AS msg_key, p.mmsi AS MMSI,
-       strftime(make_timestamp(epoch_us(p.start_time) + CAST(floor(s.seq * p.duration_s * 1000000 / s.n) AS BIGINT)),
+       strftime(make_timestamp(epoch_us(p.start_time) + (CAST(s.seq AS BIGINT) * p.duration_s * 1000000) // s.n),
                 '%Y-%m-%dT%H:%M:%S') AS BaseDateTime,
        s.LAT, s.LON
 FROM s JOIN route_plans p USING (route)
