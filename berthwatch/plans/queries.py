@@ -157,6 +157,14 @@ def crowded_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
     return cells.crowded_cells(reports(spark, folder), 100)
 
 
+def vessel_static_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vessel: report count, first and last report time and latest non-NULL static fields."""
+    session.configure(spark)
+    from berthwatch.operators.profiles import vessel_profiles
+
+    return vessel_profiles(reports(spark, folder))
+
+
 # --- archive quality ---------------------------------------------------------------------
 
 
