@@ -7,10 +7,22 @@ and the folder, covers the whole tables and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthwatch.llm import decontaminate, language, mixing, secrets, simhash
+from berthwatch.llm import (
+    decontaminate,
+    language,
+    maxent,
+    mixing,
+    secrets,
+    simhash,
+    substrings,
+    topk,
+    wordpiece,
+)
 from berthwatch.llm.tables import saved, table
 
 
@@ -74,3 +86,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("language.margin").alias("score"),
         "language.accepted",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that an earlier document holds too, as byte positions in the text."""
+    return substrings.repeated_passages(table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a maximum-entropy model and by word counts alone.
+
+    Both learn from the six sevenths of documents that are not held out.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = language.held_out("doc_id", 7, 2)
+    return maxent.train_and_score(docs, ~held_out).withColumn("held_out", held_out)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth vector, among all other vectors."""
+    vectors = table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), topk.quantised("embedding").alias("vector")
+    )
+    return topk.top_k(vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+
+
+def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and greedy longest-match tokens of every document.
+
+    ``vocabulary`` is a SentencePiece model file, by default the one in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return wordpiece.count_tokens(docs, *wordpiece.read_pieces(path)).select("doc_id", "tokens.*")
