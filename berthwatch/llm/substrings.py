@@ -18,7 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from berthwatch.llm.tables import arrow_pass, saved, texts
 
@@ -73,6 +73,7 @@ def repeated_passages(
                 "start": np.concatenate([f[0] for f in found]),
                 "end": np.concatenate([f[1] for f in found]),
                 "digest": np.array([d for f in found for d in f[2]], np.uint64).view(np.int64),
+                "again": [a for f in found for a in _seen_before(f[2])],
             }
 
     schema = StructType(
@@ -81,19 +82,24 @@ def repeated_passages(
             StructField("start", IntegerType()),
             StructField("end", IntegerType()),
             StructField("digest", LongType()),
+            StructField("again", BooleanType()),
         ]
     )
     rows = texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     every = saved(arrow_pass(rows, run, schema), "chunks")
-    place = F.struct(F.col(id_col).alias("id"), F.col("start").alias("at"))
     shared = (
         every.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last"))
-        .select("digest", "first")
+        .agg(F.min(id_col).alias("first_id"), F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
     )
-    again = every.join(shared, "digest").where(place != F.col("first"))
-    return _joined(again.select(id_col, "start", "end", F.col("first.id").alias("first_id")), id_col)
+    again = every.join(shared, "digest").where(F.col("again") | (F.col(id_col) != F.col("first_id")))
+    return _joined(again.select(id_col, "start", "end", "first_id"), id_col)
+
+
+def _seen_before(digests: list[int]) -> list[bool]:
+    seen: set[int] = set()
+    return [d in seen or seen.add(d) is not None for d in digests]
 
 
 def _joined(spans: DataFrame, id_col: str) -> DataFrame:
