@@ -13,7 +13,7 @@ to a probability of 1, as in the unigram baseline, so the two scores compare.
 
 Training is spread over the cluster.  In every round each task follows the gradient over its own
 documents from the common weights; the changes, weighted by how often each feature occurred, are
-averaged in two steps and sent out again.  The weights have a fixed size; word counts cover all
+averaged and sent out again.  The weights have a fixed size; word counts cover all
 training documents and stay distributed, and only the head is ever sent to tasks.
 """
 
@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +41,7 @@ ROUNDS = 2
 CHUNK = 1 << 15  # tokens handled at once
 SLAB = 2_048  # rows of weights that travel together
 COUNTED_WORDS = 1_000_000
+FAN_IN = 128  # changes added up in one go; three times over, that serves two million tasks
 
 
 def digest(word: bytes) -> int:
@@ -163,7 +164,7 @@ class Model:
 
 
 def _averaged(changes: DataFrame, rows: int, classes: int) -> np.ndarray:
-    """The weighted mean of all tasks' changes (slab, part, seen, change), summed in two steps."""
+    """The weighted mean of all tasks' changes (slab, part, seen, change), summed as a tree."""
     kind = "slab long, part long, seen binary, change binary"
 
     def add(table: pa.Table) -> pa.Table:
@@ -173,8 +174,10 @@ def _averaged(changes: DataFrame, rows: int, classes: int) -> np.ndarray:
             {"slab": table["slab"][:1], "part": table["part"][:1], "seen": [seen.tobytes()], "change": [change.tobytes()]}
         )
 
-    first = changes.groupBy("slab", "part").applyInArrow(add, kind)
-    summed = first.groupBy("slab").applyInArrow(add, kind)
+    summed = changes
+    for _ in range(3):
+        up = summed.withColumn("part", F.floor(F.col("part") / FAN_IN))
+        summed = up.groupBy("slab", "part").applyInArrow(add, kind)
     out = np.zeros((rows, classes), np.float32)
     for row in summed.toLocalIterator():
         seen = np.frombuffer(row["seen"], np.float32)
@@ -184,6 +187,17 @@ def _averaged(changes: DataFrame, rows: int, classes: int) -> np.ndarray:
     return out
 
 
+def _most_frequent(counts: DataFrame, head: int) -> list[Row]:
+    """The ``head`` most frequent words; tasks send little more than those to be ranked."""
+    level = F.floor(F.log2("n") * 16)
+    least, words = 0, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        least, words = row["level"], words + row["count"]
+        if words >= head:
+            break
+    return counts.where(level >= least).orderBy(F.desc("n"), "word").limit(head).collect()
+
+
 def train(
     docs: DataFrame, counts: DataFrame, text_col: str = "text", head: int = HEAD, rounds: int = ROUNDS
 ) -> Model:
@@ -193,7 +207,7 @@ def train(
     no documents the model knows only the unknown word.
     """
     total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("known")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(head).collect()
+    top = _most_frequent(counts, head)
     words, sizes = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], float)
     near = letter_classes(words, sizes, CLASSES) if words else np.zeros(0, np.int64)
     own = int(near.max(initial=-1)) + 1
@@ -225,7 +239,7 @@ def train(
             slabs = [slice(s, s + SLAB) for s in range(0, rows, SLAB)] if seen.any() else []
             yield {
                 "slab": list(range(len(slabs))),
-                "part": [TaskContext.get().partitionId() % 64] * len(slabs),
+                "part": [TaskContext.get().partitionId()] * len(slabs),
                 "seen": [seen[s].tobytes() for s in slabs],
                 "change": [change[s].tobytes() for s in slabs],
             }
