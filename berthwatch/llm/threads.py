@@ -136,7 +136,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     links = saved(reply_links(parsed), "reply-links")
     placed = parsed.join(links, "id", "left").join(_roots(links), "id", "left")
     own = F.transform(F.filter("passages", lambda p: p["depth"] == 0), lambda p: p["text"])
-    clean = F.trim(F.array_join(own, "\n"))
+    clean = F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
     numbered = dense_sequence(
         placed.select(
             "id",
