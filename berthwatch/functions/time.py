@@ -66,9 +66,15 @@ def later_window_end(ts, size_s: int = 60, slide_s: int = 30) -> Column:
 
 def utc_wall_clock(ts) -> Column:
     """Timestamp without time zone holding the UTC wall-clock reading of ``ts``."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
-
-
-def utc_text(ts, pattern: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
-    """Format ``ts`` in UTC whatever the session time zone; fractions of a second are dropped."""
-    return F.date_format(utc_wall_clock(ts), pattern)
+    micros = F.unix_micros(_col(ts))
+    day = 86_400_000_000
+    seconds = F.pmod(micros, F.lit(day)).cast("decimal(18,0)") / F.lit(1_000_000)
+    since = F.make_dt_interval(
+        F.floor(micros / day).cast("int"), F.lit(0), F.lit(0), seconds.cast("decimal(18,6)")
+    )
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+
+
+def utc_text(ts) -> Column:
+    """``ts`` as a UTC report time whatever the session zone; fractions of a second are dropped."""
+    return F.translate(F.substring(utc_wall_clock(ts).cast("string"), 1, 19), " ", "T")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from berthwatch.functions.geo import valid_position
 from berthwatch.functions.time import parse_event_time
-from berthwatch.operators.spread import spread
 
 _KEYS = ["cell_lat", "cell_lon", "hour"]
 
@@ -25,15 +24,13 @@ def crowded_cells(
     reports never sends its vessel ids through one task.
     """
     scale = 1.0 / cell_deg
-    base = spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
+    base = reports.select("MMSI", "LAT", "LON", "BaseDateTime")
     t = parse_event_time("BaseDateTime")
     hour = F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600)
     keyed = base.where(F.col("MMSI").isNotNull() & valid_position()).select(
         F.floor(F.col("LAT") * scale).cast("int").alias("cell_lat"),
         F.floor(F.col("LON") * scale).cast("int").alias("cell_lon"),
-        # Generated, so the NULL-hour filter below is not pushed (with the time parse) under
-        # the spread.
-        F.explode(F.array(hour)).alias("hour"),
+        hour.alias("hour"),
         "MMSI",
     )
     keyed = keyed.where(F.col("hour").isNotNull())

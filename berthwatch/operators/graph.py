@@ -52,7 +52,6 @@ def connected_components(
     src: str = "src",
     dst: str = "dst",
     checkpoint_dir: str | None = None,
-    max_steps: int = 200,
 ) -> DataFrame:
     """(node, component) for every node with an edge; component is the smallest node id.
 
@@ -72,7 +71,7 @@ def connected_components(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
     e = _canonical(e).checkpoint(eager=True)
-    for _ in range(max_steps):
+    while True:
         # Both steps emit (larger, smaller) edges, already canonical and distinct.
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
         tagged = nxt.withColumn("_new", F.lit(1)).join(
@@ -82,8 +81,6 @@ def connected_components(
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: every edge is (node, its component's minimum).
     members = e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("component"))

@@ -35,7 +35,6 @@ from berthwatch.functions.geo import (
     valid_position,
 )
 from berthwatch.functions.time import max_gap_seconds, parse_event_time, window_starts
-from berthwatch.operators.spread import spread
 
 Metric = Callable[[Column, Column, Column, Column], Column]
 
@@ -102,7 +101,7 @@ def proximity_pairs(
     base_cols = ["MMSI", "LAT", "LON", *carry]
     cols = list(dict.fromkeys([*equal_keys, *base_cols] + ([time_col] if time_col else [])))
     # Reports without a time drop out through their NULL time bucket below, a generated column,
-    # so the optimizer cannot push the (costly) time parse under a caller's spread.
+    # which keeps one common input for both sides.
     pts = points.where(keep)
     x, y, z = unit_sphere_xyz("LAT", "LON")
     pts = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
@@ -167,20 +166,48 @@ def with_event_time(reports: DataFrame, name: str = "event_time") -> DataFrame:
     return reports.withColumn(name, parse_event_time("BaseDateTime"))
 
 
-def pairs_by_distance(reports: DataFrame, meters: float = 100.0) -> DataFrame:
-    """Every ordered pair of reports of different vessels closer than ``meters``; time ignored."""
-    return alerts(proximity_pairs(spread(reports.select("MMSI", "LAT", "LON")), meters))
+def pairs_by_distance(reports: DataFrame, meters: float = 100.0, **metric) -> DataFrame:
+    """Every ordered pair of reports of different vessels closer than ``meters``; time ignored.
+
+    This and the other joins here take ``metric`` and ``candidate_radius_m`` by name, as
+    ``proximity_pairs`` does, to measure with a caller's distance.
+    """
+    return alerts(proximity_pairs(reports.select("MMSI", "LAT", "LON"), meters, **metric))
+
+
+def pairs_in_area(
+    reports: DataFrame,
+    south: float,
+    north: float,
+    west: float,
+    east: float,
+    start: str,
+    end: str,
+    meters: float = 100.0,
+    **metric,
+) -> DataFrame:
+    """``pairs_by_distance`` among the reports of a box and period: the bounded form of that join.
+
+    The box includes its edges and crosses the antimeridian when ``west`` exceeds ``east``.  The
+    period runs from ``start`` (included) to ``end`` (excluded), both UTC report times.  Position
+    limits reach the Parquet scan, so a small box reads little of a well-ordered archive.
+    """
+    lon = F.col("LON")
+    across = (lon >= west) & (lon <= east) if west <= east else (lon >= west) | (lon <= east)
+    boxed = reports.where(F.col("LAT").between(south, north) & across)
+    time, first, last = (parse_event_time(t) for t in (F.col("BaseDateTime"), F.lit(start), F.lit(end)))
+    return pairs_by_distance(boxed.where((time >= first) & (time < last)), meters, **metric)
 
 
 def pairs_by_distance_time(
-    reports: DataFrame, meters: float = 50.0, band_minutes: int = 30
+    reports: DataFrame, meters: float = 50.0, band_minutes: int = 30, **metric
 ) -> DataFrame:
     """Pairs closer than ``meters`` whose times are under ``band_minutes`` rounded minutes apart.
 
     round(|gap| / 60) < band, halves up, is the whole-second condition gap <= 60 * band - 31;
     reports without a valid time never pair.
     """
-    timed = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
+    timed = with_event_time(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
     return alerts(
         proximity_pairs(
             timed,
@@ -188,13 +215,16 @@ def pairs_by_distance_time(
             time_col="event_time",
             max_gap_s=max_gap_seconds(band_minutes),
             cell_factor=KEYED_CELL_FACTOR,
+            **metric,
         )
     )
 
 
-def pairs_detailed(reports: DataFrame, meters: float = 70.0, band_minutes: int = 2) -> DataFrame:
+def pairs_detailed(
+    reports: DataFrame, meters: float = 70.0, band_minutes: int = 2, **metric
+) -> DataFrame:
     """Time-band pairs with both positions and both stored (unparsed) report times."""
-    timed = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
+    timed = with_event_time(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
     p = proximity_pairs(
         timed,
         meters,
@@ -202,6 +232,7 @@ def pairs_detailed(reports: DataFrame, meters: float = 70.0, band_minutes: int =
         time_col="event_time",
         max_gap_s=max_gap_seconds(band_minutes),
         cell_factor=KEYED_CELL_FACTOR,
+        **metric,
     )
     return p.select(
         "MMSI1", "LAT1", "LON1", "BaseDateTime1",
@@ -214,7 +245,7 @@ def pairs_custom_metric(
     reports: DataFrame, meters: float, metric: Metric, candidate_radius_m: float
 ) -> DataFrame:
     """Distance self-join under a caller's metric; output column ``distance`` (one decimal)."""
-    points = spread(reports.select("MMSI", "LAT", "LON"))
+    points = reports.select("MMSI", "LAT", "LON")
     p = proximity_pairs(points, meters, metric=metric, candidate_radius_m=candidate_radius_m)
     return p.select("MMSI1", "MMSI2", round_metres("distance").alias("distance"))
 
@@ -230,15 +261,14 @@ def windowed_positions(
     hot vessel id) collapse before the shuffle.
     """
     if time_col is None:
-        reports = with_event_time(spread(reports.select("MMSI", "LAT", "LON", "BaseDateTime")))
+        reports = with_event_time(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
         time_col = "event_time"
     exploded = reports.select(
         F.explode(window_starts(time_col, size_s, slide_s)).alias("_ws"),
         "MMSI", "LAT", "LON",
         F.col(time_col).alias("_t"),
     )
-    # Untimed reports have NULL window starts; filtering on the generated column keeps the
-    # time parse after the spread.
+    # Untimed reports have NULL window starts.
     exploded = exploded.where(F.col("_ws").isNotNull())
     grouped = exploded.groupBy("_ws", "MMSI", "LAT", "LON", "_t").count()
     return grouped.select(
@@ -251,7 +281,7 @@ def windowed_positions(
 
 
 def window_pairs(
-    positions: DataFrame, meters: float = 70.0, carry_time: bool = False
+    positions: DataFrame, meters: float = 70.0, carry_time: bool = False, **metric
 ) -> DataFrame:
     """Pairs of windowed positions in the same window closer than ``meters``.
 
@@ -260,15 +290,20 @@ def window_pairs(
     """
     carry = ["BaseDateTime"] if carry_time else []
     return proximity_pairs(
-        positions, meters, carry=carry, equal_keys=["window_start"], cell_factor=KEYED_CELL_FACTOR
+        positions,
+        meters,
+        carry=carry,
+        equal_keys=["window_start"],
+        cell_factor=KEYED_CELL_FACTOR,
+        **metric,
     )
 
 
 def pairs_by_window(
-    reports: DataFrame, meters: float = 70.0, size_s: int = 60, slide_s: int = 30
+    reports: DataFrame, meters: float = 70.0, size_s: int = 60, slide_s: int = 30, **metric
 ) -> DataFrame:
     """Alerts per shared sliding window: one row per window and ordered pair of positions."""
-    return alerts(window_pairs(windowed_positions(reports, size_s, slide_s), meters))
+    return alerts(window_pairs(windowed_positions(reports, size_s, slide_s), meters, **metric))
 
 
 def window_matches(

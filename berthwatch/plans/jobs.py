@@ -30,9 +30,13 @@ def read_report_exports(spark: SparkSession, paths: str | Sequence[str]) -> Data
 def batch_distance_alerts(
     spark: SparkSession, paths: str | Sequence[str], meters: float = 100.0, preview: int = 20
 ) -> DataFrame:
-    """Read report CSV exports, pair vessels closer than ``meters`` at any time, print a preview."""
+    """Read report CSV exports, pair vessels closer than ``meters`` at any time, print a preview.
+
+    The alerts are checkpointed, so the preview and the caller share one run of the join.
+    """
+    session.shared_root(spark)
     reports = read_report_exports(spark, paths)
-    alerts = proximity.pairs_by_distance(reports, meters)
+    alerts = proximity.pairs_by_distance(reports, meters).checkpoint()
     writers.console_preview(alerts, preview)
     return alerts
 
@@ -186,7 +190,8 @@ def waypoints_to_messages(
 ) -> DataFrame:
     """Waypoint files straight to timed JSON report messages, one vessel id per route."""
     waypoints = scan_waypoints(waypoint_lines, reject_path)
-    rows = timed_route_messages(routes.assign_vessels(waypoints, plans))
+    session.shared_root(waypoints.sparkSession)
+    rows = timed_route_messages(routes.assign_vessels(waypoints, plans)).checkpoint()
     publish_route_messages(rows, target)
     return rows
 
@@ -201,6 +206,7 @@ def report_files_to_messages(
     points = accepted.select("route", "line_no", "MMSI", "LAT", "LON")
     seq = dense_sequence(points, "route", "line_no")
     plan = plans.select("route", "start_time", "duration_s")
-    rows = timed_route_messages(seq.join(plan, "route"))
+    session.shared_root(points.sparkSession)
+    rows = timed_route_messages(seq.join(plan, "route")).checkpoint()
     publish_route_messages(rows, target)
     return rows

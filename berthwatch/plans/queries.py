@@ -49,6 +49,14 @@ def pairs_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     return proximity.pairs_by_distance(reports(spark, folder), 100.0)
 
 
+def pairs_in_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs under 100 m apart within a harbour across the antimeridian, over one day."""
+    session.configure(spark)
+    return proximity.pairs_in_area(
+        reports(spark, folder), -37.6, -37.4, 179.57, -179.9, "2026-05-04T12:00:00", "2026-05-05T12:00:00", 100.0
+    )
+
+
 def pairs_by_distance_time(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs under 50 m apart whose times are under 30 rounded minutes apart."""
     session.configure(spark)

@@ -54,10 +54,10 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 def write_partitioned_by(df: DataFrame, path: str, column: str) -> None:
     """Write a table partitioned by ``column``; NULL values get their own partition.
 
-    No shuffle: each task writes the partitions it holds, so one busy value is never funnelled
-    through a single task.
+    Rows are rebalanced by ``column`` first: adaptive execution splits busy values over several
+    tasks and puts rare ones together, so there are few files and none comes from one long task.
     """
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
@@ -65,8 +65,14 @@ def write_single_csv(df: DataFrame, path: str) -> None:
 
     The rows are shuffled to one writer (the scan and filter stay parallel, unlike coalesce(1));
     the writer streams them, so memory stays bounded, but one file means one writing task.
+    Text keeps its spaces, and quotes inside it are doubled.
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    (
+        df.repartition(1)
+        .write.mode("overwrite")
+        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(path)
+    )
 
 
 def write_csv_per_group(df: DataFrame, path: str, group: str, order: str) -> None:

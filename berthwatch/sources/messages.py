@@ -9,22 +9,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from berthwatch.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE"}
+# Text fields are read as variants, which still know whether a text or a number was sent.
+_RAW_SCHEMA = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in REPORT_SCHEMA.fields
+        ]
+    )
+)
 
 
-def decode_value(value: Column | str = "msg_value") -> Column:
-    """Struct of the 17 report fields decoded from a UTF-8 JSON value (bytes or text)."""
+def _raw_objects(value: Column | str) -> Column:
+    """The JSON objects a value holds; NULL or more than one unless it is one complete object."""
     v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(v.cast("string"), REPORT_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")), _RAW_SCHEMA, _JSON_OPTIONS)
+
+
+def _field(name: str, dtype: T.DataType) -> Column:
+    sent = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))[name])
+    if isinstance(dtype, T.StringType):
+        sent = F.when(F.schema_of_variant(sent) == "STRING", F.try_variant_get(sent, "$", "string"))
+    return sent.alias(name)
 
 
 def decode_reports(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The 17 report columns decoded from msg_value, after any ``keep`` columns."""
-    return messages.select(*keep, decode_value().alias("_r")).select(
-        *keep, *[F.col(f"_r.{c}").alias(c) for c in REPORT_COLUMNS]
+    return messages.select(*keep, _raw_objects("msg_value").alias("_objects")).select(
+        *keep, *[_field(f.name, f.dataType) for f in REPORT_SCHEMA.fields]
     )
 
 

@@ -12,26 +12,51 @@ from berthwatch.functions import haversine_m, round_metres, valid_position
 from berthwatch.operators import proximity
 from helpers import reports, rows_of
 
-# Eight made-up reports forming four close pairs on 2023-04-25, with known distances.
-GOLDEN = [
-    (171443472, "2023-04-25T16:59:29", 13.1806077693, -59.21524401),
-    (146061087, "2023-04-25T16:59:29", 13.180601567592099, -59.21543996709386),
-    (171443472, "2023-04-25T16:59:29", 13.16714247, -59.21377537),
-    (146061087, "2023-04-25T16:59:29", 13.167194695407778, -59.21390596300906),
-    (171443472, "2023-04-25T16:59:29", 13.15377606, -59.21241869),
-    (146061087, "2023-04-25T16:59:29", 13.153787823223457, -59.212371958924265),
-    (169066065, "2023-04-25T16:59:29", -22.82689101, 14.05470874),
-    (130784060, "2023-04-25T16:59:30", -22.826820400544044, 14.054946899414064),
+# Made-up reports on the equator and one meridian, where a degree is 111,319.49 m either way.
+METRE = 1 / 111_319.490793
+MEETINGS = [
+    (201, "2025-02-03T08:00:10", 0.0, 20.0), (202, "2025-02-03T08:00:10", 0.0, 20.0 + 30 * METRE),
+    (203, "2025-02-03T08:00:50", 5.0, 20.0), (204, "2025-02-03T08:01:05", 5.0 + 60 * METRE, 20.0),
+    (205, "2025-02-03T08:00:00", -8.0, 20.0), (206, "2025-02-03T08:20:00", -8.0 + 45 * METRE, 20.0),
+    (207, "2025-02-03T08:00:00", -9.0, 20.0), (208, "2025-02-03T08:00:00", -9.0 + 90 * METRE, 20.0),
 ]
 
 
-def test_golden_pairs(spark):
-    r = reports(spark, GOLDEN)
-    j1 = rows_of(proximity.pairs_by_distance(r, 70.0))
-    assert sorted(d for _, _, d in j1) == sorted([21.3, 21.3, 15.3, 15.3, 5.2, 5.2, 25.7, 25.7])
-    assert len(rows_of(proximity.pairs_by_distance_time(r, 70.0, 2))) == 8
-    assert len(rows_of(proximity.pairs_detailed(r, 70.0, 2))) == 8
-    assert len(rows_of(proximity.pairs_by_window(r, 70.0))) == 14
+def test_distances_worked_out_by_hand(spark):
+    r = reports(spark, MEETINGS)
+    first, second, third = [(a, b, d) for a, b, d in ((201, 202, 30.0), (203, 204, 60.0), (205, 206, 45.0))]
+
+    def both(*pairs):
+        return sorted([*pairs, *((b, a, d) for a, b, d in pairs)])
+
+    assert rows_of(proximity.pairs_by_distance(r, 70.0)) == both(first, second, third)
+    assert rows_of(proximity.pairs_by_distance_time(r, 70.0, 2)) == both(first, second)
+    # 08:00:10 lies in two windows; 08:00:50 and 08:01:05 share the one from 08:00:30.
+    assert rows_of(proximity.pairs_by_window(r, 70.0)) == both(first, first, second)
+
+
+def test_every_join_takes_a_metric(spark):
+    r = reports(spark, MEETINGS)
+
+    def halved(lat1, lon1, lat2, lon2):
+        return haversine_m(lat1, lon1, lat2, lon2) / 2
+
+    own = {"metric": halved, "candidate_radius_m": 100.0}
+    assert (207, 208, 45.0) in rows_of(proximity.pairs_by_distance(r, 50.0, **own))
+    assert (207, 208, 45.0) in rows_of(proximity.pairs_by_distance_time(r, 50.0, 2, **own))
+    assert (207, 208, 45.0) in rows_of(proximity.pairs_by_window(r, 50.0, **own))
+    assert len(rows_of(proximity.pairs_detailed(r, 50.0, 2, **own))) == 6
+
+
+def test_pairs_in_a_box_across_the_antimeridian(spark):
+    day = "2025-02-03T"
+    rows = [
+        (1, day + "08:00:00", 10.0, 179.9999), (2, day + "09:00:00", 10.0, -179.9999), (3, day + "08:00:00", 10.0, 179.9999),
+        (4, day + "10:00:00", 10.0, 180.0), (5, day + "08:00:00", 10.1, 179.9999), (6, None, 10.0, 180.0),
+    ]
+    area = (9.0, 10.0, 179.9999, -179.9, day + "08:00:00", day + "10:00:00")
+    got = rows_of(proximity.pairs_in_area(reports(spark, rows), *area), "MMSI1", "MMSI2")
+    assert got == [(1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2)]
 
 
 def test_boundaries(spark):
