@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,27 @@ def jdbc_append(df: DataFrame, target: JdbcTarget) -> None:
     )
 
 
+def jdbc_delete(spark: SparkSession, target: JdbcTarget, column: str, value: int) -> None:
+    """Delete the rows of a JDBC table whose ``column`` is ``value``; no table means no rows."""
+    jvm = spark._jvm
+    options = jvm.java.util.Properties()
+    for key, setting in target.options.items():
+        options.setProperty(key, str(setting))
+    if "driver" in target.options:
+        jvm.java.lang.Class.forName(target.options["driver"])
+    name = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(target.url).quoteIdentifier(column)
+    connection = jvm.java.sql.DriverManager.getConnection(target.url, options)
+    try:
+        tables = connection.getMetaData().getTables(None, None, None, None)
+        known = set()
+        while tables.next():
+            known.add(tables.getString("TABLE_NAME").lower())
+        if target.table.split(".")[-1].strip('"`').lower() in known:
+            connection.createStatement().executeUpdate(f"DELETE FROM {target.table} WHERE {name} = {int(value)}")
+    finally:
+        connection.close()
+
+
 def console_preview(df: DataFrame, n: int = 20) -> None:
     """Print up to ``n`` rows to the console, untruncated."""
     df.show(n, truncate=False)

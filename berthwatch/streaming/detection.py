@@ -5,13 +5,15 @@ more than ``lateness_s`` after the end of the later of its two windows.  That ru
 an explicit filter, so what is dropped does not depend on how the stream is cut into
 micro-batches.  Spark's watermark then only bounds state: its delay is the lateness allowance
 plus one slide (and a second), enough that no on-time report is ever dropped from its earlier
-window, given that reports reach the broker after their report time.
+window.  Only reports whose time is not after their broker time move the watermark.  A vessel
+whose clock runs ahead so cannot close other vessels' windows early; its own reports wait for
+their window like any other.
 
 Windowed positions are aggregated in append mode, so each window's distinct positions are
 released together, once, when the watermark passes the window's end.  Each micro-batch then runs
 the same grid join as batch detection on exactly the windows it closed, and writes its alerts to
-``<folder>/batch_id=<n>``, replacing that folder if a failed batch is run again, so every alert
-lands once over the life of the job.
+``<folder>/batch_id=<n>``, once even if the batch is run again, so every alert lands once over
+the life of the job.
 """
 
 from __future__ import annotations
@@ -72,7 +74,10 @@ def on_time_reports(
     on_time = timed.where(F.unix_micros("broker_ts") <= deadline_us)
     if usable_only:
         on_time = on_time.where(F.col("MMSI").isNotNull() & valid_position())
-    return on_time.withWatermark("event_time", f"{lateness_s + slide_s + 1} seconds")
+    ahead = F.col("event_time") > F.col("broker_ts")
+    # The union keeps the first part's watermark for all rows, but only that part moves it.
+    steady = on_time.where(~ahead).withWatermark("event_time", f"{lateness_s + slide_s + 1} seconds")
+    return steady.unionByName(on_time.where(ahead))
 
 
 def window_state(
@@ -135,11 +140,22 @@ def _shuffle_partitions(spark: SparkSession, n: int | None):
         spark.conf.set(key, old)
 
 
+def _finished(spark: SparkSession, folder: str) -> bool:
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def batch_folder_writer(folder: str) -> BatchWriter:
-    """Write a micro-batch's rows to folder/batch_id=<n>, replacing a previous attempt."""
+    """Write a micro-batch's rows to folder/batch_id=<n>, once.
+
+    A replayed batch leaves a finished folder as it is, since another stream may be reading it;
+    the files of an unfinished attempt are replaced.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        path = f"{folder}/batch_id={batch_id}"
+        if not _finished(rows.sparkSession, path):
+            rows.write.mode("overwrite").parquet(path)
 
     return write
 
@@ -153,9 +169,13 @@ def console_writer(n: int = 20) -> BatchWriter:
 
 
 def jdbc_writer(target: writers.JdbcTarget, columns: Sequence[str]) -> BatchWriter:
-    """Append a micro-batch to a JDBC table with its batch id, so a replayed batch can be found."""
+    """Append a micro-batch to a JDBC table with its batch id.
+
+    Rows of an earlier attempt at the same batch are deleted first, so a replay leaves each once.
+    """
 
     def write(rows: DataFrame, batch_id: int) -> None:
+        writers.jdbc_delete(rows.sparkSession, target, "batch_id", batch_id)
         writers.jdbc_append(rows.select(*columns, F.lit(batch_id).alias("batch_id")), target)
 
     return write
@@ -240,8 +260,12 @@ def start_alert_snapshot(
     state = window_state(usable)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = closed_window_alerts(batch, meters, detailed=False).drop("window_start")
-        alerts.write.mode("overwrite").parquet(snapshot)
+        batch.persist()  # the self-join reads it twice
+        try:
+            alerts = closed_window_alerts(batch, meters, detailed=False).drop("window_start")
+            alerts.write.mode("overwrite").parquet(snapshot)
+        finally:
+            batch.unpersist()
 
     writer = (
         state.writeStream.outputMode("complete")
@@ -292,6 +316,40 @@ def pair_window_rows(batch_alerts: DataFrame) -> DataFrame:
     return encounters.pair_windows(batch_alerts)
 
 
+def start_matches(messages: DataFrame, matches_folder: str, checkpoint: str, **options) -> StreamingQuery:
+    """Detect windowed close approaches and write each pair and window once, for ``start_episodes``."""
+    write = batch_folder_writer(matches_folder)
+    return start_window_alerts(
+        messages,
+        [lambda rows, batch_id: write(pair_window_rows(rows), batch_id)],
+        checkpoint,
+        keep_window=True,
+        **options,
+    )
+
+
+def start_archive_and_alerts(
+    messages: DataFrame,
+    archive: str,
+    sinks: Sequence[BatchWriter],
+    checkpoint: str,
+    *,
+    archived: DataFrame | None = None,
+    trigger: dict | None = None,
+    **options,
+) -> list[StreamingQuery]:
+    """The whole live job: archive every report and emit close approaches, as two queries.
+
+    ``archived`` names the messages to archive where they are not all of ``messages``.  Hand the
+    queries to ``await_all``, so that one does not go on without the other.
+    """
+    rows = archive_rows(messages if archived is None else archived)
+    return [
+        start_file_sink(rows, archive, f"{checkpoint}/archive", trigger),
+        start_window_alerts(messages, sinks, f"{checkpoint}/alerts", trigger=trigger, **options),
+    ]
+
+
 def start_episodes(
     spark: SparkSession,
     matches_folder: str,
@@ -311,7 +369,10 @@ def start_episodes(
     """
     schema = "vessel_a INT, vessel_b INT, window_start TIMESTAMP, min_distance DOUBLE"
     matches = spark.readStream.schema(schema).parquet(f"{matches_folder}/*")
-    watermarked = matches.withWatermark("window_start", f"{delay_s} seconds")
+    # A match that a restarted detection wrote again counts once.
+    watermarked = matches.withWatermark("window_start", f"{delay_s} seconds").dropDuplicates(
+        ["vessel_a", "vessel_b", "window_start"]
+    )
     episodes = encounters.episodes_from_windows(watermarked, max_gap_s, SIZE_S)
     writer = (
         episodes.writeStream.outputMode("append")

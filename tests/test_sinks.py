@@ -45,10 +45,10 @@ def test_stream_fan_out_writes_every_sink(spark):
     sinks = [det.batch_folder_writer(folder), det.jdbc_writer(target, ["MMSI1", "MMSI2", "haversine"])]
     run = det.fan_out(lambda b: det.closed_window_alerts(b, 70.0, False).drop("window_start"), sinks)
     run(batch, 7)
-    run(batch, 7)  # a replayed batch replaces its folder; the database rows carry the batch id
+    run(batch, 7)  # a replayed batch leaves each alert once in the folder and the database
     assert rows_of(spark.read.parquet(folder)) == [(1, 2, 11.1, 7), (2, 1, 11.1, 7)]
     db = spark.read.format("jdbc").option("url", target.url).option("dbtable", "stream_alerts").option("driver", DERBY).load()
-    assert db.count() == 4 and rows_of(db.select("batch_id").distinct()) == [(7,)]
+    assert db.count() == 2 and rows_of(db.select("batch_id").distinct()) == [(7,)]
 
 
 def test_single_csv_file_with_header(spark):

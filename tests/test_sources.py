@@ -128,3 +128,35 @@ def test_kafka_columns_map_to_message_names(spark):
     framed = kafka_frame(kafka)
     assert framed.columns == ["msg_key", "msg_value", "topic", "partition_id", "msg_offset", "broker_ts"]
     assert decode_reports(framed).first().MMSI == 5
+
+
+def test_json_of_the_wrong_type_or_with_more_behind_it(spark):
+    from berthwatch.sources.messages import decode_reports
+
+    # Made-up, partly corrupted messages.
+    values = [
+        '{"MMSI":5,"VesselName":7,"LAT":1.5}', '{"MMSI":5} xyz', '{"MMSI":5},{"MMSI":6}', '{"MMSI":"x","VesselName":"A b "}',
+        '{"MMSI":5', "junk", None, "[]", "{}",
+    ]
+    rows = decode_reports(spark.createDataFrame([(v,) for v in values], "msg_value string")).collect()
+    got = [(r.MMSI, r.VesselName, r.LAT) for r in rows]
+    assert got == [(5, None, 1.5), *[(None,) * 3] * 2, (None, "A b ", None), *[(None,) * 3] * 5]
+
+
+def test_fields_follow_each_files_header(spark, tmp_path):
+    from berthwatch.plans import jobs
+
+    for name, text in (("a", "MMSI,LAT,LON\n1,10.5,20.5\n"), ("b", "LON,extra,MMSI,LAT\n20.5,x,2,10.5\n\n7\n")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text(text)
+    rows = jobs.read_report_exports(spark, [str(tmp_path / "a"), str(tmp_path / "b")]).collect()
+    assert sorted((r.MMSI or 0, r.LAT or 0, r.LON) for r in rows) == [(0, 0, 7.0), (1, 10.5, 20.5), (2, 10.5, 20.5)]
+
+
+def test_names_survive_the_track_file(spark, tmp_path):
+    from berthwatch.sinks import writers
+
+    name = '  PAD "X", y  '  # made up
+    writers.write_single_csv(spark.createDataFrame([(1.5, name)], "LAT double, VesselName string"), str(tmp_path / "t"))
+    back = spark.read.csv(str(tmp_path / "t"), header=True, escape='"')
+    assert back.first().VesselName == name

@@ -116,3 +116,57 @@ def test_a_failing_query_stops_the_other(spark):
     with pytest.raises(Exception):
         det.await_all([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def _topic(spark, folder, number, rows):
+    """Made-up messages (vessel, report time, longitude, broker time) as one drop of the topic."""
+    values = [
+        (str(m), f'{{"MMSI":{m},"BaseDateTime":"{t}","LAT":0.0,"LON":{lon}}}', "t", 0, number * 100 + i, b)
+        for i, (m, t, lon, b) in enumerate(rows)
+    ]
+    df = spark.createDataFrame(values, "k string, v string, topic string, partition_id int, msg_offset long, b string")
+    df.selectExpr(
+        "cast(k as binary) msg_key", "cast(v as binary) msg_value", "topic", "partition_id", "msg_offset",
+        "cast(b as timestamp) broker_ts",
+    ).coalesce(1).write.parquet(f"{folder}/c{number}")
+
+
+def test_a_clock_that_runs_ahead_closes_no_window_early(spark, tmp_path):
+    from berthwatch.streaming import detection as det
+    from berthwatch.streaming.sources import folder_messages
+
+    topic = str(tmp_path / "topic")
+    _topic(spark, topic, 0, [(9, "2025-01-01T23:59:00", 1.0, "2025-01-01 00:00:30")])
+    _topic(spark, topic, 1, [(8, "2025-01-01T00:00:40", 9.0, "2025-01-01 00:00:45")])
+    pair = [(1, "2025-01-01T00:01:10", 0.0, "2025-01-01 00:01:12"), (2, "2025-01-01T00:01:12", 0.0001, "2025-01-01 00:01:14")]
+    _topic(spark, topic, 2, pair)
+    _topic(spark, topic, 3, [(7, "2025-01-01T23:59:10", 1.0001, "2025-01-01 23:59:12")])
+    _topic(spark, topic, 4, [(6, "2025-01-03T00:00:00", 5.0, "2025-01-03 00:00:01")])
+    out = str(tmp_path / "alerts")
+    query = det.start_window_alerts(
+        folder_messages(spark, topic + "/*"), [det.batch_folder_writer(out)], str(tmp_path / "cp"),
+        trigger={"availableNow": True}, state_partitions=2,
+    )
+    det.await_all([query])
+    found = sorted((r.MMSI1, r.MMSI2) for r in spark.read.parquet(out).collect())
+    # Both pairs share two windows each.
+    assert found == [(1, 2), (1, 2), (2, 1), (2, 1), (7, 9), (7, 9), (9, 7), (9, 7)]
+
+
+def test_matches_written_twice_make_one_window(spark, tmp_path):
+    from berthwatch.streaming import detection as det
+
+    when = "timestamp'2025-01-01 00:00:00'"
+    for n in (0, 1):
+        spark.sql(f"select 1 vessel_a, 2 vessel_b, {when} window_start, 5.0D min_distance").select(
+            "vessel_a", "vessel_b", "window_start", "min_distance"
+        ).write.parquet(str(tmp_path / f"m/batch_id={n}"))
+    late = f"select 3 vessel_a, 4 vessel_b, {when} + interval 2 days window_start, 5.0D min_distance"
+    spark.sql(late).write.parquet(str(tmp_path / "m/batch_id=2"))
+    query = det.start_episodes(
+        spark, str(tmp_path / "m"), str(tmp_path / "e"), str(tmp_path / "cp"),
+        trigger={"availableNow": True}, state_partitions=2,
+    )
+    det.await_all([query])
+    rows = spark.read.parquet(str(tmp_path / "e")).collect()
+    assert [(r.vessel_a, r.windows) for r in rows] == [(1, 1)]
