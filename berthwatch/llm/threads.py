@@ -96,23 +96,20 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def _roots(links: DataFrame) -> DataFrame:
     """(id, root, depth) of every message with a parent, by doubling the steps taken each time."""
     # Parents have smaller ids, so every chain ends, at a message without a parent.
-    steps = saved(links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth")), "replies")
-    while True:
+    first = links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    steps = saved(first, "replies")
+    while steps.where("open").limit(1).count():
         onward = steps.select(
             F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")
         )
-        ahead = saved(
-            steps.join(onward, "root", "left").select(
-                "id",
-                F.coalesce("next", "root").alias("root"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
-            ),
-            "replies",
+        moved = steps.where("open").join(onward, "root", "left").select(
+            "id",
+            F.coalesce("next", "root").alias("root"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("open"),
         )
-        steps = ahead.drop("moved")
-        if ahead.where("moved").limit(1).count() == 0:
-            return steps
+        steps = saved(moved.unionByName(steps.where("not open")), "replies")
+    return steps.drop("open")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
