@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berthwatch.functions.geo import valid_position, wkt_point
+from berthwatch.functions.time import parse_event_time
 from berthwatch.operators.graph import connected_components
+from berthwatch.operators.profiles import latest_names
+
+# Status codes of vessels that lie still: at anchor and moored.
+STILL = (1, 5)
 
 
 def unordered(matches: DataFrame) -> DataFrame:
@@ -95,27 +101,21 @@ def encounter_groups(alert_rows: DataFrame, checkpoint_dir: str | None = None) -
     )
 
 
-def encounter_tracks(reports: DataFrame, episodes: DataFrame, bucket_s: int = 3600) -> DataFrame:
-    """Both vessels' reports during each episode, for replaying a meeting on a map.
+def episode_reports(reports: DataFrame, episodes: DataFrame, bucket_s: int = 3600) -> DataFrame:
+    """Every report of either vessel during an episode: the episode's columns, then the report's.
 
-    One row per episode and report of either vessel whose valid time lies in
-    [episode_start, episode_end); repeated reports are kept.  Episodes are spread over the
-    time buckets they cover and joined to reports on (vessel, bucket), with the exact time
-    range as residual, so a vessel with many reports is never joined in one piece.
+    A report belongs when its valid time, added as event_time, lies in [episode_start,
+    episode_end); repeated reports are kept.  Episodes are spread over the time buckets they cover
+    and joined to reports on (vessel, bucket), with the exact time range as residual, so a vessel
+    with many reports is never joined in one piece.
     """
-    from berthwatch.functions.geo import wkt_point
-    from berthwatch.functions.time import parse_event_time
-
     start, end = F.unix_seconds("episode_start"), F.unix_seconds("episode_end")
     eps = episodes.select(
-        "vessel_a", "vessel_b", "episode_start", "episode_end",
+        *episodes.columns,
         F.explode(F.array("vessel_a", "vessel_b")).alias("_mmsi"),
         F.explode(F.sequence(F.floor(start / bucket_s), F.floor((end - 1) / bucket_s))).alias("_b"),
     )
-    t = parse_event_time("BaseDateTime")
-    timed = reports.select("MMSI", "LAT", "LON", t.alias("event_time")).where(
-        F.col("MMSI").isNotNull()
-    )
+    timed = reports.where(F.col("MMSI").isNotNull()).withColumn("event_time", parse_event_time("BaseDateTime"))
     timed = timed.withColumn("_b", F.floor(F.unix_seconds("event_time") / bucket_s))
     joined = timed.join(
         eps,
@@ -124,8 +124,40 @@ def encounter_tracks(reports: DataFrame, episodes: DataFrame, bucket_s: int = 36
         & (timed["event_time"] >= eps["episode_start"])
         & (timed["event_time"] < eps["episode_end"]),
     )
-    return joined.select(
+    return joined.select(*episodes.columns, *reports.columns, "event_time")
+
+
+def encounter_tracks(reports: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Both vessels' reports during each episode, for replaying a meeting on a map."""
+    during = episode_reports(reports.select("MMSI", "BaseDateTime", "LAT", "LON"), episodes)
+    return during.select(
         "vessel_a", "vessel_b", "episode_start",
         F.col("MMSI").alias("mmsi"), "event_time", "LAT", "LON",
         wkt_point("LON", "LAT").alias("loc"),
     )
+
+
+def meetings_at_sea(reports: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Episodes in which no report of either vessel says moored or at anchor, with place and names.
+
+    lat and lon are vessel_a's first valid position in the episode; name_a and name_b are the names
+    that the vessels last gave in any report, NULL if they never did.
+    """
+    during = episode_reports(reports.select("MMSI", "BaseDateTime", "LAT", "LON", "Status"), episodes)
+    own = (F.col("MMSI") == F.col("vessel_a")) & valid_position()
+    still = F.coalesce(F.col("Status").isin(*STILL), F.lit(False))
+    moving = (
+        during.groupBy(*episodes.columns)
+        .agg(
+            F.min(F.when(own, F.struct("event_time", "LAT", "LON"))).alias("_place"),
+            F.max(still).alias("_still"),
+        )
+        .where("NOT _still")
+    )
+    names = latest_names(reports)
+    name_a = names.select(F.col("mmsi").alias("vessel_a"), F.col("name").alias("name_a"))
+    name_b = names.select(F.col("mmsi").alias("vessel_b"), F.col("name").alias("name_b"))
+    return moving.join(name_a, "vessel_a", "left").join(name_b, "vessel_b", "left").select(
+        "vessel_a", "vessel_b", "episode_start", "episode_end", "duration_s", "min_distance",
+        F.col("_place.LAT").alias("lat"), F.col("_place.LON").alias("lon"), "name_a", "name_b",
+    )

@@ -36,3 +36,21 @@ def vessel_profiles(reports: DataFrame) -> DataFrame:
     return agg.select(
         "mmsi", "reports", "first_seen", "last_seen", *[F.col(f"_{c}.v").alias(c) for c in STATIC_FIELDS]
     )
+
+
+def latest_names(reports: DataFrame) -> DataFrame:
+    """mmsi and name: the name in each vessel's latest timed report that has one.
+
+    Of several names at that time, the smallest in code point order counts.
+    """
+    t = parse_event_time("BaseDateTime")
+    named = reports.where(F.col("MMSI").isNotNull() & F.col("VesselName").isNotNull()).select(
+        "MMSI", (-F.unix_seconds(t)).alias("_age"), "VesselName"
+    )
+    newest = F.min(F.struct("_age", "VesselName"))
+    return (
+        named.where(F.col("_age").isNotNull())
+        .groupBy(F.col("MMSI").alias("mmsi"))
+        .agg(newest.alias("_newest"))
+        .select("mmsi", F.col("_newest.VesselName").alias("name"))
+    )

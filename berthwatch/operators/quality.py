@@ -54,6 +54,18 @@ def dedupe(reports: DataFrame) -> DataFrame:
     return reports.select(*REPORT_COLUMNS).distinct()
 
 
+def not_held(candidates: DataFrame, archive: DataFrame) -> DataFrame:
+    """The distinct candidates that equal no archive row in all 17 columns, NULL equal to NULL.
+
+    Only archive rows that share a candidate's id and time text are compared in full, so a small
+    load moves little of a large archive.  Candidates need both.
+    """
+    new = candidates.select(*REPORT_COLUMNS)
+    keys = new.select("MMSI", "BaseDateTime").distinct()
+    alike = archive.join(keys, ["MMSI", "BaseDateTime"], "left_semi").select(*REPORT_COLUMNS).distinct()
+    return new.subtract(alike)
+
+
 def _issue_flags() -> list[tuple[str, Column]]:
     rules = dict(rule_checks())
     all_null = F.lit(True)

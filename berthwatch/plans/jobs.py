@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from berthwatch import session
 from berthwatch.functions.time import parse_event_time, utc_wall_clock
-from berthwatch.operators import alert_table, proximity, quality, routes
+from berthwatch.operators import alert_table, late_alerts, proximity, quality, routes
 from berthwatch.schema import REPORT_COLUMNS
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import encode_reports
@@ -108,15 +108,44 @@ def archive_by_day(spark: SparkSession, reports: DataFrame, path: str) -> DataFr
 
     Returns the table read back, so a filter on report_date prunes to that day's folder.
     """
-    dated = reports.select(
-        F.to_date(utc_wall_clock(parse_event_time("BaseDateTime"))).alias("report_date"),
-        *REPORT_COLUMNS,
-    )
-    writers.write_partitioned_by(dated, path, "report_date")
+    writers.write_partitioned_by(_dated(reports), path, "report_date")
     back = spark.read.parquet(path)
     return back.select("report_date", *REPORT_COLUMNS)
 
 
+def _dated(reports: DataFrame) -> DataFrame:
+    """The 17 report columns after report_date, the UTC date of the report time."""
+    day = F.to_date(utc_wall_clock(parse_event_time("BaseDateTime")))
+    return reports.select(day.alias("report_date"), *REPORT_COLUMNS)
+
+
+def add_to_archive(exports: DataFrame, archive: DataFrame, path: str, quarantine_path: str) -> DataFrame:
+    """Add the reports of parsed exports that ``archive`` does not hold yet; return the rows added.
+
+    ``exports`` comes from ``read_report_exports``.  Rows unusable for detection are appended to the
+    quarantine with file name, line number and reason.  New rows are appended by report_date to
+    ``path``, usually the table that ``archive`` was read from; running the same load again then
+    adds nothing.
+    """
+    session.shared_root(exports.sparkSession)
+    checked = exports.withColumn("reason", quality.failure_reason())
+    writers.append_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    new = _dated(quality.not_held(checked.where(F.col("reason").isNull()), archive)).checkpoint()
+    writers.write_partitioned_by(new, path, "report_date", mode="append")
+    return new
+
+
+def backfill_late_alerts(messages: DataFrame, table_path: str, meters: float = 70.0, **metric) -> DataFrame:
+    """Append the alerts that live detection missed for lateness to the alert table; return them.
+
+    ``metric`` and ``candidate_radius_m`` measure with a caller's distance, as in the joins.
+    """
+    session.shared_root(messages.sparkSession)
+    missed = late_alerts.missed_alerts(messages, meters, **metric).checkpoint()
+    writers.append_table(missed.select("MMSI1", "MMSI2", "haversine"), table_path)
+    return missed
+
+
 def replay_archive(reports: DataFrame, target: writers.TopicTarget) -> DataFrame:
     """Publish every archived report as a JSON message keyed by vessel id; repeats kept."""
     messages = encode_reports(reports)

@@ -20,7 +20,7 @@ from berthwatch.functions.geo import (
     wkt_point,
 )
 from berthwatch.functions.time import later_window_end, parse_event_time
-from berthwatch.operators import alert_table, cells, encounters, proximity, quality, routes, tracks
+from berthwatch.operators import alert_table, cells, encounters, proximity, quality, routes, steps, tracks
 from berthwatch.plans import jobs
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
@@ -118,6 +118,18 @@ def event_time_parse(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def interpolated_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs within 70 m at a full minute, each vessel placed between its reports."""
+    session.configure(spark)
+    return steps.interpolated_approaches(reports(spark, folder), 70.0)
+
+
+def track_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of ten minutes or more and impossible jumps in vessel tracks."""
+    session.configure(spark)
+    return steps.track_breaks(reports(spark, folder))
+
+
 # --- encounters --------------------------------------------------------------------------
 
 
@@ -152,6 +164,14 @@ def encounter_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return encounters.encounter_tracks(r, episodes)
 
 
+def sea_meeting_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters of ten minutes or more with neither vessel moored or at anchor, place and names."""
+    session.configure(spark)
+    r = reports(spark, folder)
+    episodes = encounters.encounter_episodes(proximity.window_matches(r, 70.0))
+    return encounters.meetings_at_sea(r, encounters.prolonged_encounters(episodes, 10))
+
+
 def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of vessels linked by chains of windowed close approaches."""
     session.configure(spark)
@@ -202,6 +222,14 @@ def archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.archive_by_day(spark, reports(spark, folder), work)
 
 
+def export_archive_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports of CSV exports that the archive does not hold yet, added by day; bad lines aside."""
+    session.configure(spark)
+    work = session.new_work_dir(spark, "export-load")
+    exports = parse_report_export(table(spark, folder, "report_csv_lines"))
+    return jobs.add_to_archive(exports, reports(spark, folder), f"{work}/archive", f"{work}/quarantine")
+
+
 def archive_replay_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Report archive replayed as JSON messages keyed by vessel id."""
     session.configure(spark)
@@ -322,6 +350,13 @@ def late_message_audit(spark: SparkSession, folder: str) -> DataFrame:
     return late_messages(table(spark, folder, "report_messages"))
 
 
+def late_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that live detection missed because a report came too late, added to an alert table."""
+    session.configure(spark)
+    work = session.new_work_dir(spark, "late-alerts")
+    return jobs.backfill_late_alerts(table(spark, folder, "report_messages"), f"{work}/alerts")
+
+
 def late_messages(messages: DataFrame, lateness_s: int = 600) -> DataFrame:
     """Messages whose broker time is more than ``lateness_s`` after their later window's end."""
     decoded = decode_reports(messages, keep=("partition_id", "msg_offset", "broker_ts"))

@@ -72,13 +72,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def write_partitioned_by(df: DataFrame, path: str, column: str) -> None:
+def write_partitioned_by(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by ``column``; NULL values get their own partition.
 
     Rows are rebalanced by ``column`` first: adaptive execution splits busy values over several
     tasks and puts rare ones together, so there are few files and none comes from one long task.
     """
-    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode(mode).partitionBy(column).parquet(path)
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:

@@ -298,6 +298,55 @@ def start_windowed_positions(
         return writer.start(path)
 
 
+def latest_positions(messages: DataFrame) -> DataFrame:
+    """Each vessel's last known position: its usable report with the latest time, however late it came.
+
+    Ties go to the later broker time, then the larger partition and offset.
+    """
+    decoded = decode_reports(messages, keep=("broker_ts", "partition_id", "msg_offset"))
+    timed = decoded.withColumn("event_time", parse_event_time("BaseDateTime"))
+    usable = timed.where(F.col("event_time").isNotNull() & F.col("MMSI").isNotNull() & valid_position())
+    shown = ["event_time", "LAT", "LON", "SOG", "COG", "Heading"]
+    last = F.max(F.struct("event_time", "broker_ts", "partition_id", "msg_offset", *shown[1:]))
+    by_vessel = usable.groupBy(F.col("MMSI").alias("mmsi")).agg(last.alias("last"))
+    return by_vessel.select("mmsi", *[F.col(f"last.{c}").alias(c) for c in shown])
+
+
+def start_latest_positions(
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    *,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep a table of every vessel's last known position current; read it with ``newest_table``.
+
+    Each micro-batch writes the whole table, one row per vessel, to a folder of its own, so readers
+    always find a complete one.  Folders before the newest are no longer needed.
+    """
+    write = batch_folder_writer(folder)
+    writer = (
+        latest_positions(messages)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .foreachBatch(write)
+    )
+    with _shuffle_partitions(messages.sparkSession, state_partitions):
+        return writer.start()
+
+
+def newest_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete table among those that micro-batches wrote to ``folder``."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
+    batches = [int(f.getPath().getParent().getName().split("=")[1]) for f in found or []]
+    if not batches:
+        raise FileNotFoundError(f"no complete table in {folder}")
+    return spark.read.parquet(f"{folder}/batch_id={max(batches)}")
+
+
 def start_file_sink(
     rows: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:

@@ -7,17 +7,14 @@ import pytest
 from berthwatch.plans import queries, brute_force_sql
 from compare import assert_same
 
-# Queries that replace a table are checked in test_jobs.py on a copy of the table.
-NAMES = [n for n in brute_force_sql.names() if n != "alert_log_compaction"]
 
-
-@pytest.mark.parametrize("name", NAMES)
+@pytest.mark.parametrize("name", brute_force_sql.names())
 def test_query_matches_brute_force_sql(spark, sf001, name):
     df = getattr(queries, name)(spark, sf001)
     assert_same(df, sf001, brute_force_sql.statement(name))
 
 
-@pytest.mark.parametrize("name", ["pairs_by_distance", "pairs_by_window", "report_quality_profile", "vessel_static_profile"])
+@pytest.mark.parametrize("name", ["pairs_by_distance", "pairs_by_window", "report_quality_profile", "vessel_static_profile", "track_breaks", "interpolated_approaches", "sea_meeting_report", "late_alert_backfill"])
 def test_odd_tables_match_brute_force_sql(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, odd, brute_force_sql.statement(name))
