@@ -77,11 +77,10 @@ def letter_classes(words: list[bytes], weights: np.ndarray, classes: int) -> np.
             shape[i, (pair[0] * 31 + pair[1] * 7) % 256] += 1
     shape /= np.linalg.norm(shape, axis=1, keepdims=True)
     centres = shape[np.linspace(0, len(words) - 1, min(classes, len(words))).astype(int)]
-    near = np.zeros(len(words), np.int64)
+    near, pull = np.zeros(len(words), np.int64), np.sqrt(weights).astype(np.float32)
     for _ in range(12):
         near = (shape @ centres.T).argmax(axis=1)
-        sums = np.zeros_like(centres)
-        np.add.at(sums, near, shape * np.sqrt(weights)[:, None])
+        sums = np.where(near == np.arange(len(centres))[:, None], pull, np.float32(0)) @ shape
         length = np.linalg.norm(sums, axis=1, keepdims=True)
         centres = np.where(length > 0, sums / np.maximum(length, 1e-9), centres)
     return near
@@ -156,10 +155,12 @@ class Model:
         error = self.class_chances(active)
         error[np.arange(len(ids)), self.classes[ids]] -= 1
         for rows in active:
-            order = np.argsort(rows, kind="stable")
-            own, first, times = np.unique(rows[order], return_index=True, return_counts=True)
-            step = np.add.reduceat(error[order], first, axis=0) / (times + 8.0)[:, None]
-            self.weights[own] -= step.astype(np.float32)
+            short = rows - rows.min()
+            order = np.argsort(short.astype(np.min_scalar_type(short.max())), kind="stable")  # radix sort up to 16 bits
+            in_order = rows[order]
+            first = np.flatnonzero(np.append(True, in_order[1:] != in_order[:-1]))
+            own, times = in_order[first], np.diff(first, append=len(rows)).astype(np.float32)
+            self.weights[own] -= np.add.reduceat(error[order], first, axis=0) / (times + 8)[:, None]
             seen[own] += times
 
 
