@@ -12,8 +12,11 @@ n^2 pairs.  ``proximity_pairs`` turns it into an exact equi-join on a grid:
    side is copied into every cube its r-neighbourhood touches (one or two per axis, at most
    eight in all).
 4. The sides are joined (sort-merge, never broadcast) on the cube ids, plus any equality keys
-   such as a window start, plus a time bucket for time bands; the exact distance test is the
-   residual condition.  Both sides read one shared exchange of their common input.
+   such as a window start, plus a time bucket for time bands.  Of each couple only the row with
+   the smaller vessel id looks for the other; the difference in latitude, which needs no
+   trigonometry, rules out many candidates before the exact distance is taken.  Both sides read
+   one shared exchange of their common input.
+5. Each pair found is given out in both directions.
 
 Every true pair shares exactly one cube (the right row has one), so nothing is lost and nothing
 is counted twice; there are no special cases at the poles or across the antimeridian.  The
@@ -23,12 +26,14 @@ skew-join handling.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from berthwatch.functions.geo import (
+    EARTH_RADIUS_M,
     haversine_m,
     round_metres,
     unit_sphere_xyz,
@@ -65,13 +70,15 @@ def proximity_pairs(
     metric: Metric | None = None,
     candidate_radius_m: float | None = None,
     cell_factor: float = CELL_FACTOR,
+    both_ways: bool = True,
 ) -> DataFrame:
     """All ordered pairs (a, b) of rows of different vessels closer than ``radius_m``.
 
     ``points`` needs MMSI, LAT and LON.  Output columns: the ``equal_keys`` once, then for each of
     MMSI, LAT, LON and ``carry`` a copy suffixed 1 (row a) and 2 (row b), then ``distance``
     (unrounded metres under ``metric``).  Rows are neither deduplicated nor ordered: a row present
-    k times pairs k times, and every pair appears in both directions.
+    k times pairs k times.  Every pair appears in both directions, or with ``both_ways`` false only
+    with the smaller id first.
 
     ``equal_keys`` must match exactly between a and b (e.g. a window start).  With ``time_col``
     (a timestamp) and ``max_gap_s``, pairs must also satisfy |t_a - t_b| <= ``max_gap_s`` whole
@@ -79,7 +86,7 @@ def proximity_pairs(
 
     ``metric`` replaces the great-circle distance; it then needs ``candidate_radius_m``, a
     great-circle radius guaranteed to contain every pair closer than ``radius_m`` under the
-    metric, so that the grid stays exact.
+    metric, so that the grid stays exact.  A metric must be symmetric.
 
     ``cell_factor`` sets the cube side (and time bucket) as a multiple of the search radius; it
     must be at least 2.  Larger cubes copy each left row into fewer cubes (1 + 2 / factor per
@@ -142,19 +149,23 @@ def proximity_pairs(
     grid = ["_c_x", "_c_y", "_c_z"] + (["_c_t"] if time_col else [])
     cond = [left[g] == right[g] for g in grid]
     cond += [left[k] == right[f"_k{i}"] for i, k in enumerate(equal_keys)]
-    cond.append(left["MMSI1"] != right["MMSI2"])
+    cond.append(left["MMSI1"] < right["MMSI2"])
     if time_col:
         cond.append(F.abs(left["_t"] - right["_t2"]) <= max_gap_s)
+    cond.append(F.abs(left["LAT1"] - right["LAT2"]) <= math.degrees(search / EARTH_RADIUS_M))
     dist = metric(left["LAT1"], left["LON1"], right["LAT2"], right["LON2"])
     cond.append(dist < radius_m)
 
     joined = left.join(right.hint(_JOIN_HINT), on=cond, how="inner")
-    out_cols = [*equal_keys]
-    out_cols += [f"{c}1" for c in base_cols] + [f"{c}2" for c in base_cols]
-    return joined.select(
-        *[left[c] if c in equal_keys else F.col(c) for c in out_cols],
+    names = [f"{c}{i}" for i in "12" for c in base_cols]
+    turned = [f"{c}{i}" for i in "21" for c in base_cols]
+    ways = [names, turned] if both_ways else [names]
+    pairs = joined.select(
+        *[left[k] for k in equal_keys],
         metric(F.col("LAT1"), F.col("LON1"), F.col("LAT2"), F.col("LON2")).alias("distance"),
+        F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(way, names)]) for way in ways])),
     )
+    return pairs.select(*equal_keys, *names, "distance")
 
 
 def alerts(pairs: DataFrame, distance_col: str = "haversine") -> DataFrame:
@@ -281,12 +292,13 @@ def windowed_positions(
 
 
 def window_pairs(
-    positions: DataFrame, meters: float = 70.0, carry_time: bool = False, **metric
+    positions: DataFrame, meters: float = 70.0, carry_time: bool = False, **options
 ) -> DataFrame:
     """Pairs of windowed positions in the same window closer than ``meters``.
 
     ``positions`` has window_start, MMSI, LAT, LON and BaseDateTime (a timestamp), one row per
     distinct position, as ``windowed_positions`` returns.  Output keeps window_start.
+    ``options`` go to ``proximity_pairs``.
     """
     carry = ["BaseDateTime"] if carry_time else []
     return proximity_pairs(
@@ -295,7 +307,7 @@ def window_pairs(
         carry=carry,
         equal_keys=["window_start"],
         cell_factor=KEYED_CELL_FACTOR,
-        **metric,
+        **options,
     )
 
 
@@ -309,6 +321,6 @@ def pairs_by_window(
 def window_matches(
     reports: DataFrame, meters: float = 70.0, size_s: int = 60, slide_s: int = 30
 ) -> DataFrame:
-    """(window_start, MMSI1, MMSI2, haversine) for every windowed alert."""
-    p = window_pairs(windowed_positions(reports, size_s, slide_s), meters)
+    """(window_start, MMSI1, MMSI2, haversine) for every pair met in a window, the smaller id first."""
+    p = window_pairs(windowed_positions(reports, size_s, slide_s), meters, both_ways=False)
     return p.select("window_start", "MMSI1", "MMSI2", round_metres("distance").alias("haversine"))

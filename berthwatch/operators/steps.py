@@ -119,10 +119,9 @@ def interpolated_approaches(
     """
     places = minute_positions(reports, max_gap_s, top_speed)
     pairs = proximity.proximity_pairs(
-        places, meters, equal_keys=["minute"], cell_factor=proximity.KEYED_CELL_FACTOR, **metric
+        places, meters, equal_keys=["minute"], cell_factor=proximity.KEYED_CELL_FACTOR, both_ways=False, **metric
     )
     return (
-        pairs.where("MMSI1 < MMSI2")
-        .groupBy("minute", F.col("MMSI1").alias("vessel_a"), F.col("MMSI2").alias("vessel_b"))
+        pairs.groupBy("minute", F.col("MMSI1").alias("vessel_a"), F.col("MMSI2").alias("vessel_b"))
         .agg(round_metres(F.min("distance")).alias("distance_m"))
     )

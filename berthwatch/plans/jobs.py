@@ -79,13 +79,12 @@ def append_time_band_alerts(
 def replace_with_compacted(spark: SparkSession, table_path: str) -> DataFrame:
     """Collapse a replayed alert table to one row per distinct alert, in place.
 
-    The compacted rows (with their copy counts) are checkpointed to the shared checkpoint folder,
-    which cuts the lineage to the table being replaced; the table is then overwritten with the
-    three alert columns.  Returns the compacted rows with ``copies``.
+    The new table is complete before it takes the old one's place, and the old one stays beside
+    it.  Returns the compacted rows with ``copies``, which are checkpointed and read neither.
     """
     session.shared_root(spark)
     compacted = alert_table.compaction(spark.read.parquet(table_path)).checkpoint()
-    writers.overwrite_table(compacted.select("MMSI1", "MMSI2", "haversine"), table_path)
+    writers.replace_table(compacted.select("MMSI1", "MMSI2", "haversine"), table_path)
     return compacted
 
 
@@ -96,10 +95,10 @@ def validate_reports(reports: DataFrame, clean_path: str, quarantine_path: str)
     re-reads the input rather than holding it in memory.  Returns the quarantined rows.
     """
     annotated = quality.with_reason(reports)
-    writers.overwrite_table(
+    writers.write_table(
         annotated.where(F.col("reason").isNull()).select(*REPORT_COLUMNS), clean_path
     )
-    writers.overwrite_table(annotated.where(F.col("reason").isNotNull()), quarantine_path)
+    writers.write_table(annotated.where(F.col("reason").isNotNull()), quarantine_path)
     return reports.sparkSession.read.parquet(quarantine_path)
 
 
@@ -165,14 +164,14 @@ def export_vessel_track(reports: DataFrame, mmsi: int, path: str) -> DataFrame:
 def scan_waypoints(lines: DataFrame, reject_path: str) -> DataFrame:
     """Waypoints from numbered waypoint lines; rejected lines go to ``reject_path``."""
     waypoints, rejected = parse_waypoints(lines)
-    writers.overwrite_table(rejected, reject_path)
+    writers.write_table(rejected, reject_path)
     return waypoints
 
 
 def scan_typed_reports(lines: DataFrame, reject_path: str) -> DataFrame:
     """Headerless report lines with a fixed schema; rejected lines go to ``reject_path``."""
     accepted, rejected = parse_typed_reports(lines)
-    writers.overwrite_table(rejected, reject_path)
+    writers.write_table(rejected, reject_path)
     return accepted
 
 

@@ -1,11 +1,12 @@
 """Writers for alerts, reports and messages.
 
-Every writer takes its destination as an argument.  Topic publishing uses Spark's Kafka sink
+Every writer takes its destination as an argument and deletes no files there.  Topic publishing uses Spark's Kafka sink
 when given bootstrap servers and falls back to a Parquet folder of (key, value) otherwise.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +69,29 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    df.write.format(fmt).mode("overwrite").save(path)
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write a new file table; an existing one is an error, never replaced."""
+    df.write.format(fmt).save(path)
 
 
-def write_partitioned_by(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
+def replace_table(df: DataFrame, path: str) -> str:
+    """Put ``df`` in the place of the Parquet table at ``path``; return where the old one now lies.
+
+    The new table is complete before the two change places, so a crash at any point leaves both
+    on disk.  ``df`` must not read ``path`` itself unless its lineage is cut.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
+    new, old = f"{path.rstrip('/')}-new-{mark}", f"{path.rstrip('/')}-old-{mark}"
+    df.write.parquet(new)
+    as_path = spark._jvm.org.apache.hadoop.fs.Path
+    files = as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for source, goal in ((path, old), (new, path)):
+        if not files.rename(as_path(source), as_path(goal)):
+            raise OSError(f"could not rename {source} to {goal}")
+    return old
+
+
+def write_partitioned_by(df: DataFrame, path: str, column: str, mode: str = "errorifexists") -> None:
     """Write a table partitioned by ``column``; NULL values get their own partition.
 
     Rows are rebalanced by ``column`` first: adaptive execution splits busy values over several
@@ -90,8 +109,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.repartition(1)
-        .write.mode("overwrite")
-        .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(path)
     )
 
@@ -106,8 +124,7 @@ def write_csv_per_group(df: DataFrame, path: str, group: str, order: str) -> Non
         df.repartition(group)
         .sortWithinPartitions(group, order)
         .drop(order)
-        .write.mode("overwrite")
-        .partitionBy(group)
+        .write.partitionBy(group)
         .option("header", False)
         .csv(path)
     )

@@ -248,7 +248,7 @@ def start_alert_snapshot(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Complete mode: after each micro-batch, overwrite ``snapshot`` with all alerts so far.
+    """Complete mode: each micro-batch replaces the snapshot, read with ``newest_table``, of all alerts so far.
 
     Nothing is dropped as late and state is never evicted: every window ever seen is kept, the
     price of a snapshot that can change any earlier window.
@@ -259,11 +259,12 @@ def start_alert_snapshot(
     )
     state = window_state(usable)
 
+    write_once = batch_folder_writer(snapshot)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # the self-join reads it twice
         try:
-            alerts = closed_window_alerts(batch, meters, detailed=False).drop("window_start")
-            alerts.write.mode("overwrite").parquet(snapshot)
+            write_once(closed_window_alerts(batch, meters, detailed=False).drop("window_start"), batch_id)
         finally:
             batch.unpersist()
 

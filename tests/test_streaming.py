@@ -71,7 +71,7 @@ def test_complete_mode_snapshot_includes_late_reports(spark):
     msgs = folder_messages(spark, f"{work}/topic/*")
     q = det.start_alert_snapshot(msgs, f"{work}/snapshot", f"{work}/cp", trigger=NOW)
     det.await_all([q])
-    snap = spark.read.parquet(f"{work}/snapshot")
+    snap = det.newest_table(spark, f"{work}/snapshot")
     assert snap.count() == 12
     assert snap.where(F.col("MMSI1") == 3).count() == 4
 
