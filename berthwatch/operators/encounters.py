@@ -86,13 +86,13 @@ def prolonged_encounters(episodes: DataFrame, min_minutes: int = 10) -> DataFram
     )
 
 
-def encounter_groups(alert_rows: DataFrame, checkpoint_dir: str | None = None) -> DataFrame:
+def encounter_groups(alert_rows: DataFrame) -> DataFrame:
     """Vessels linked by chains of close approaches: connected components of the alert graph.
 
     Columns: mmsi, group_id (smallest id in the group) and group_size.
     """
     edges = alert_rows.select(F.col("MMSI1").alias("src"), F.col("MMSI2").alias("dst"))
-    labels = connected_components(edges, checkpoint_dir=checkpoint_dir)
+    labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("mmsi"),

@@ -4,7 +4,7 @@ The algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond", S
 an edge list and rewires it towards the smallest node of each component until every component
 is a star around its minimum.  Each step is one aggregation and one join, so no node's
 neighbourhood is ever gathered into a single task or onto the driver, and it converges in
-O(log^2 n) steps.  Lineage is cut every few steps with a reliable checkpoint.
+O(log^2 n) steps.  Every step writes its edges to the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from berthwatch.session import new_work_dir
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("u"), F.col("v")).unionByName(
@@ -47,38 +49,40 @@ def _canonical(edges: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def connected_components(
-    edges: DataFrame,
-    src: str = "src",
-    dst: str = "dst",
-    checkpoint_dir: str | None = None,
-) -> DataFrame:
-    """(node, component) for every node with an edge; component is the smallest node id.
+def _written(edges: DataFrame) -> tuple[DataFrame, str]:
+    spark = edges.sparkSession
+    path = new_work_dir(spark, "edges")
+    edges.write.parquet(path)
+    return spark.read.schema(edges.schema).parquet(path), path
 
-    NULL endpoints and self-loops are ignored.  The edge list is checkpointed (reliably, to the
-    session's spark.checkpoint.dir unless ``checkpoint_dir`` is given) after every step, so each
-    step reads only the previous step's edges and a lost executor never replays the history.
-    Convergence is tested with one job per step: the symmetric difference of two edge lists.
-    """
+
+def _delete(edges: DataFrame, path: str) -> None:
     spark = edges.sparkSession
-    if checkpoint_dir:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    else:
-        from berthwatch.session import shared_root
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
-        shared_root(spark)
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(node, component) for every node with an edge; component is the smallest node id.
+
+    NULL endpoints and self-loops are ignored.  Each step reads only the edges that the previous
+    one wrote, so a lost executor never replays the history; they are deleted once the next step
+    stands, and only the last step's files stay, for the returned frame.  Convergence is tested
+    with one job per step: the symmetric difference of two edge lists.
+    """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(
         F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v"))
     )
-    e = _canonical(e).checkpoint(eager=True)
+    e, path = _written(_canonical(e))
     while True:
         # Both steps emit (larger, smaller) edges, already canonical and distinct.
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
+        nxt, next_path = _written(_small_star(_large_star(e)))
         tagged = nxt.withColumn("_new", F.lit(1)).join(
             e.withColumn("_old", F.lit(1)), ["u", "v"], "full_outer"
         )
         changed = tagged.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        e = nxt
+        _delete(e, path)
+        e, path = nxt, next_path
         if changed == 0:
             break
     # Converged: every edge is (node, its component's minimum).

@@ -361,6 +361,20 @@ def start_file_sink(
     )
 
 
+def start_database_archive(
+    messages: DataFrame, target: writers.JdbcTarget, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append every decoded report to a database table, each once even when a batch is replayed."""
+    rows = archive_rows(messages)
+    write = jdbc_writer(target, rows.columns)
+    return (
+        rows.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "10 seconds"}))
+        .foreachBatch(write)
+        .start()
+    )
+
+
 def pair_window_rows(batch_alerts: DataFrame) -> DataFrame:
     """One row per unordered pair and closed window with its closest distance (episode input)."""
     return encounters.pair_windows(batch_alerts)

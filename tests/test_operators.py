@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from berthwatch.operators import alert_table, cells, encounters, quality, routes
 from berthwatch.operators.graph import connected_components
+from berthwatch.session import shared_root
 from helpers import reports, rows_of
 
 
@@ -118,3 +120,12 @@ def test_route_timing_and_length(spark):
     rejected = spark.createDataFrame([("R.csv", 9, "x"), ("S.csv", 1, "y")], "file_name string, line_no bigint, line string")
     lengths = rows_of(routes.route_lengths(pts, rejected))
     assert lengths == [("R", 3, 1, 222.6), ("S", 0, 1, 0.0)]
+
+
+def test_components_leave_only_the_last_steps_files(spark):
+    root = Path(shared_root(spark).removeprefix("file:")) / "berthwatch"
+    before = set(root.glob("edges-*"))
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "src int, dst int")
+    assert rows_of(connected_components(chain).select("component").distinct()) == [(0,)]
+    assert len(set(root.glob("edges-*")) - before) == 1
+    assert connected_components(chain.where("src < 0")).count() == 0

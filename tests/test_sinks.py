@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 from pathlib import Path
@@ -118,3 +119,20 @@ def test_validation_tables_partition_the_input(spark, sf001):
 
     assert bag(clean) + bag(quarantined) == bag(r)
     assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_stream_archive_in_a_database(spark, tmp_path):
+    from berthwatch.schema import MESSAGE_SCHEMA
+    from berthwatch.streaming import detection as det
+    from berthwatch.streaming.sources import folder_messages
+
+    target = writers.JdbcTarget(_derby(), "reports", {"driver": DERBY})
+    sent = dt.datetime(2024, 1, 1)
+    for step, value in enumerate([b'{"MMSI":5,"LAT":1.5}', b"not JSON"]):  # made-up messages
+        row = (b"5", value, "vessel-positions", 0, step, sent)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/topic/m{step}")
+        messages = folder_messages(spark, f"{tmp_path}/topic/*")
+        # The second start goes on from the checkpoint and adds only the new message.
+        det.await_all([det.start_database_archive(messages, target, f"{tmp_path}/cp", {"availableNow": True})])
+    back = spark.read.format("jdbc").option("url", target.url).option("dbtable", "reports").option("driver", DERBY).load()
+    assert rows_of(back, "MMSI", "LAT", "VesselName", "batch_id") == [(5, 1.5, None, 0), (None, None, None, 1)]
