@@ -1,10 +1,10 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds candidates: long runs of letters, digits and a few signs that hold a digit or
-start like an issuer's keys.  Most
-such runs in ordinary text are no secrets, so a random forest trained on labelled findings judges
-each by its length, the changes between kinds of characters, how much of it is made of dictionary
-words, whether it is part of a path and which word stands before it.
+Patterns find two kinds of candidates: long runs of letters, digits and a few signs that hold a
+digit or start like an issuer's keys, and every value assigned to a name such as ``db.password``.
+Most of these are no secrets in ordinary text, so a random forest trained on labelled findings
+judges each by its length, the changes between kinds of characters, how much of it is made of
+dictionary words, whether it is part of a path and which word stands before it.
 
 Extraction, features and scoring are DataFrame and SQL expressions and Spark's own forest.
 """
@@ -18,14 +18,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The word before (with what parts it from the candidate), then the candidate.
-BEFORE = r"""([^\s"'=:]{1,24}+["']?+\s{0,2}+[:=]?+\s{0,2}+["']?+)"""
 # Starts that issuers give their keys; such keys may lack digits.
 ISSUED = "AKIA|ASIA|AIza|ghp_|gho_|ghs_|glpat-|xox[abp]-|sk-|eyJ"
-CANDIDATE = rf"((?={ISSUED}|[A-Za-z_+/.-]*+[0-9])[A-Za-z0-9_+/.-]{{12,}}+={{0,2}}+)"
-FINDING = rf"(?<![^\s\"'=:]){BEFORE}?{CANDIDATE}"
+RUN = r"[A-Za-z0-9_+/.-]"
+APART = r"[^A-Za-z0-9_+/.-]"
+CANDIDATE = rf"((?={ISSUED}|[A-Za-z_+/.-]*+[0-9]){RUN}{{12,}}+={{0,2}}+)"
+# The word before and what parts it from the candidate; the text's start stands for a word.
+FINDING = rf"((?:^|{RUN}++){APART}++){CANDIDATE}"
 
 SECRET_WORDS = "password passwd pwd secret token apikey api_key key auth bearer credential private access signature"
+SECRET_NAME = f"(?i:{'|'.join(SECRET_WORDS.split())})s?[0-9_+/.-]"
+# A secret-like name with its sign, then a quoted value or one that ends at white space.
+NAMED = rf"{RUN}++(?=[\"'\])}}]{{0,2}}+\s*+[:=])(?<={SECRET_NAME}{{0,4}})[\"'\])}}]{{0,2}}+\s*+[:=]{{1,2}}+>?+\s*+"
+QUOTED = [rf"({NAMED}{q})([^{q}\r\n]++)" for q in "\"'"]
+BARE = rf"({NAMED})([^\s\"']*[^\s\"',;)\]}}])"
 PLAIN_WORDS = "commit sha sha1 sha256 md5 digest checksum uuid guid id version build order invoice phone card isbn file path url image page ref"
 # Common words and word parts that names, paths and addresses are made of.
 DICTIONARY = (
@@ -46,9 +52,11 @@ DICTIONARY = (
     "web week width window winter with work world www year your"
 ).split()
 
+ANYWHERE = 12  # characters from which a secret is masked wherever it stands
+
 FEATURES = [
     "length", "changes", "digits", "capitals", "distinct", "covered", "hexadecimal", "slashes", "dots",
-    "assigned", "secret_word", "plain_word", "issued",
+    "assigned", "secret_word", "plain_word", "issued", "signs", "blanks", "password_word",
 ]
 
 
@@ -56,16 +64,28 @@ def _one_of(words: str) -> str:
     return "(?i)(^|[^a-z])(" + "|".join(words.split()) + ")s?[^a-z0-9]*$"
 
 
-def candidates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """(key, before, candidate) for every candidate in every text, repeats included."""
-    found = F.regexp_extract_all(F.col(text_col), F.lit(FINDING), F.lit(0))
-    return docs.select(key, F.explode(found).alias("found")).select(
-        key,
-        F.regexp_extract("found", FINDING, 1).alias("before"),
-        F.regexp_extract("found", FINDING, 2).alias("candidate"),
+def _matches(text: Column, pattern: str) -> Column:
+    """Matches of ``pattern`` from the start of every word, overlapping: array<struct<before, candidate>>."""
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(f"(?<!{RUN})(?=({pattern}))"), F.lit(1)),
+        lambda whole: F.struct(
+            F.ltrim(F.regexp_extract(whole, pattern, 1)).alias("before"),
+            F.regexp_extract(whole, pattern, 2).alias("candidate"),
+        ),
     )
 
 
+def candidates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
+    """(key, before, candidate) for every candidate in every text, repeats included.
+
+    Candidates are looked for after every word, so one may hold another or be the word before it.
+    """
+    # The blank gives a candidate at the very start something to stand after.
+    text = F.concat(F.lit(" "), F.col(text_col))
+    found = F.concat(*[_matches(text, pattern) for pattern in (FINDING, *QUOTED, BARE)])
+    return docs.select(key, F.explode(found).alias("found")).select(key, "found.*")
+
+
 def features(findings: DataFrame) -> DataFrame:
     """``findings`` (before, candidate and more) with the columns in FEATURES."""
     text = F.col("candidate")
@@ -89,7 +109,10 @@ def features(findings: DataFrame) -> DataFrame:
             "slashes": share("/"),
             "dots": share(r"[.\-]"),
             "assigned": F.col("before").rlike(r"[:=]\s*[\"']?$").cast("double"),
-            "secret_word": F.col("before").rlike(_one_of(SECRET_WORDS)).cast("double"),
+            "secret_word": F.col("before").rlike(f"{SECRET_NAME}*{APART}*$").cast("double"),
+            "password_word": F.col("before").rlike("(?i)(password|passwd|pwd)[^a-z]*$").cast("double"),
+            "signs": share(r"[^A-Za-z0-9_+/.=\s-]"),
+            "blanks": share(r"\s"),
             "issued": text.rlike(f"^({ISSUED})").cast("double"),
             "plain_word": F.col("before").rlike(_one_of(PLAIN_WORDS)).cast("double"),
         }
@@ -115,6 +138,17 @@ SHAPES = [
     ("at ", "www.", "words", 24, False), ("from ", "/home/", "words", 30, False),
     ("file: ", "img/", "words", 20, False), ("see ", "", "words", 26, False),
     ("version ", "", "words", 16, False), ("a ", "", "words", 14, False),
+    ("password=", "", "signed", 9, True), ("password: ", "", "signed", 7, True),
+    ('secret: "', "", "signed", 11, True), ("token=", "", "signed", 16, True),
+    ("password=", "", "letters", 8, True), ("passwd: ", "", "letters", 11, True),
+    ("pwd=", "", "lower", 7, True), ("password: ", "", "lower", 10, True),
+    ("password=", "", "mixed", 6, True), ("password: ", "", "digits", 6, True),
+    ("secret=", "", "mixed", 9, True), ("api_key=", "", "mixed", 10, True),
+    ("password: ", "", "listed", 20, False), ("token=", "", "listed", 20, False),
+    ('password": "', "", "phrase", 60, False), ("key: ", "", "phrase", 60, False),
+    ("key: ", "", "lower", 5, False), ("token: ", "", "lower", 8, False),
+    ("access: ", "", "lower", 10, False), ("key=", "", "digits", 2, False),
+    ("tokens: ", "", "digits", 4, False), ("signature: ", "", "lower", 3, False),
 ]
 
 
@@ -133,6 +167,7 @@ def example_findings(spark: SparkSession, each: int = 150) -> DataFrame:
     rows = spark.range(each).select("id", F.explode(shapes).alias("s")).select("id", "s.*")
     digest = [F.sha2(F.concat_ws(" ", F.lit(i), *rows.columns), 256) for i in range(3)]
     mixed = F.regexp_replace(F.base64(F.unhex(F.concat(*digest))), "[+/=]", "")
+    letters = F.translate(mixed, "0123456789", "kwzqxjvhbn")
     parts = [F.substring(digest[0], a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     vocabulary = F.array(*map(F.lit, DICTIONARY))
 
@@ -150,6 +185,11 @@ def example_findings(spark: SparkSession, each: int = 150) -> DataFrame:
         .when(F.col("kind") == "upper", F.upper(mixed))
         .when(F.col("kind") == "uuid", F.concat_ws("-", *parts))
         .when(F.col("kind") == "words", named)
+        .when(F.col("kind") == "signed", F.translate(mixed, "abcdefghijklmnop", "!@#$%&*?!@#$%&*?"))
+        .when(F.col("kind") == "letters", letters)
+        .when(F.col("kind") == "lower", F.lower(letters))
+        .when(F.col("kind") == "listed", word(0))
+        .when(F.col("kind") == "phrase", F.concat_ws(" ", word(0), word(1), word(2)))
         .otherwise(mixed)
     )
     return rows.select(
@@ -192,16 +232,28 @@ def redact(
 ) -> DataFrame:
     """``docs`` with every secret in the text replaced by ``mask``; other texts stay as they are.
 
-    Findings meet their documents on a hash of the text, so missing or repeated ids do no harm.
+    Long secrets are masked wherever they stand, those under ANYWHERE characters only after the
+    word they were found with, as they may also be part of other words.  Findings meet their
+    documents on a hash of the text, so missing or repeated ids do no harm.
     """
     digest = F.xxhash64(F.lit("text"), F.col(text_col))
     keyed = docs.select(digest.alias("text_hash"), F.col(text_col).alias("text"))
+    # Longest first, as a secret may hold another.
+    place = F.struct(
+        F.length("secret").alias("length"),
+        "secret",
+        F.when(F.length("secret") < ANYWHERE, F.col("before")).otherwise("").alias("before"),
+    )
     secrets = (
         find_secrets(keyed, model, "text_hash", "text", least)
         .groupBy("text_hash")
-        .agg(F.sort_array(F.collect_set("secret"), asc=False).alias("secrets"))
+        .agg(F.sort_array(F.collect_set(place), asc=False).alias("secrets"))
+    )
+    masked = F.aggregate(
+        "secrets",
+        F.col("text"),
+        lambda t, s: F.replace(t, F.concat(s["before"], s["secret"]), F.concat(s["before"], F.lit(mask))),
     )
-    masked = F.aggregate("secrets", F.col("text"), lambda t, s: F.replace(t, s, F.lit(mask)))
     rows = docs.select(F.struct("*").alias("row"), digest.alias("text_hash"), F.col(text_col).alias("text"))
     return (
         rows.join(secrets, "text_hash", "left")
