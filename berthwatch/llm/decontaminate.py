@@ -28,6 +28,7 @@ WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
     for b in range(256)
 )
+WORD_TEXT = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"  # the same for strings
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NEVER = 1 << 62
 
@@ -215,20 +216,27 @@ def _block_pass(automaton):
 
 
 def decontaminate(
-    docs: DataFrame, items: DataFrame, text_col: str = "text", max_coverage: float = 0.5, **options
+    docs: DataFrame,
+    items: DataFrame,
+    text_col: str = "text",
+    max_coverage: float = 0.5,
+    window: int = 10,
+    item_text_col: str = "text",
+    **options,
 ) -> DataFrame:
     """``docs`` without benchmark text.
 
     Documents of whose words more than the share ``max_coverage`` is hit are dropped; in others
     the hit spans are cut out of the text.  Documents without a hit stay exactly as they are.
+    Items shorter than ``window`` words may be everyday phrases: they count towards a document's
+    share, but are not cut out of it.
     """
+    options |= {"window": window, "item_text_col": item_text_col}
     found = find_overlaps(docs, items, text_col, **options)
     hit = F.aggregate(
         "overlap.spans", F.lit(0).cast("long"), lambda n, s: n + (s["after_last"] - s["first"])
     )
+    kept = found.where(hit <= F.col("overlap.n_words") * max_coverage).select(*docs.columns)
+    long_items = items.where(F.regexp_count(F.col(item_text_col).cast("string"), F.lit(WORD_TEXT)) >= window)
     text = F.coalesce(F.col("overlap.rest").cast("string"), F.col(text_col))
-    return (
-        found.where((hit == 0) | (hit <= F.col("overlap.n_words") * max_coverage))
-        .withColumn(text_col, text)
-        .select(*docs.columns)
-    )
+    return find_overlaps(kept, long_items, text_col, **options).withColumn(text_col, text).select(*docs.columns)

@@ -26,8 +26,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark passage of ten words or more."""
-    return decontaminate.decontaminate(docs, table(spark, folder, "benchmark"), max_coverage=0.0)
+    """Documents less their benchmark passages of ten words or more; those mostly made of benchmark text go."""
+    return decontaminate.decontaminate(docs, table(spark, folder, "benchmark"), max_coverage=0.5)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
