@@ -119,4 +119,5 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return wordpiece.count_tokens(docs, *wordpiece.read_pieces(path)).select("doc_id", "tokens.*")
+    counted = wordpiece.count_tokens(docs, *wordpiece.read_pieces(path), **wordpiece.read_fallbacks(path))
+    return counted.select("doc_id", "tokens.*")

@@ -35,12 +35,36 @@ def read_pieces(path: str) -> tuple[list[str], list[str]]:
     return starts, [p for p in pieces if WORD_START not in p]
 
 
+def read_fallbacks(path: str) -> dict[str, bool]:
+    """Which of ``PieceCounter``'s fallbacks a SentencePiece model file has pieces for."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    size = model.get_piece_size()
+    return {
+        "lone_start": any(model.id_to_piece(i) == WORD_START for i in range(size)),
+        "byte_pieces": sum(model.is_byte(i) for i in range(size)) == 256,
+    }
+
+
 class PieceCounter:
-    """Counts greedy longest-match pieces of words."""
+    """Counts greedy longest-match pieces of words.
+
+    With ``lone_start`` a word that no starting piece fits begins with the bare word-start piece,
+    and continuing pieces follow.  With ``byte_pieces`` a character that no piece fits counts as
+    one piece for each of its UTF-8 bytes.
+    """
 
     START, INSIDE = 0, 1  # roots: at the start of a word, and after a piece
 
-    def __init__(self, starts: Iterable[str], continuing: Iterable[str]):
+    def __init__(
+        self,
+        starts: Iterable[str],
+        continuing: Iterable[str],
+        lone_start: bool = False,
+        byte_pieces: bool = False,
+    ):
+        self.byte_pieces = byte_pieces
         self.go: list[dict[str, int]] = [{}, {}]
         whole = set()
         for root, pieces in ((self.START, starts), (self.INSIDE, continuing)):
@@ -52,8 +76,14 @@ class PieceCounter:
                         self.go[node][c] = len(self.go) - 1
                     node = self.go[node][c]
                 whole.add(node)
+        if byte_pieces:  # every character can then follow a piece
+            for c in {c for follow in self.go for c in follow}.difference(self.go[self.INSIDE]):
+                self.go.append({})
+                self.go[self.INSIDE][c] = len(self.go) - 1
         self.fail: list[int | None] = [None] * len(self.go)
         self.popped = [0] * len(self.go)
+        if lone_start:
+            self.fail[self.START], self.popped[self.START] = self.INSIDE, 1
         level = [self.START, self.INSIDE]
         while level:  # breadth first, as links lead to shorter matches
             below = []
@@ -63,6 +93,9 @@ class PieceCounter:
                     if node in whole:
                         self.fail[node], self.popped[node] = self.INSIDE, 1
                         continue
+                    if byte_pieces and parent == self.INSIDE:
+                        self.fail[node], self.popped[node] = self.INSIDE, len(c.encode())
+                        continue
                     count, at = self.popped[parent], self.fail[parent]
                     while at is not None and c not in self.go[at]:
                         count += self.popped[at]
@@ -75,12 +108,15 @@ class PieceCounter:
         """Pieces of ``word``; None if the vocabulary cannot spell it."""
         node, count = self.START, 0
         for c in word:
-            while c not in self.go[node]:
-                if self.fail[node] is None:
-                    return None
+            while c not in self.go[node] and self.fail[node] is not None:
                 count += self.popped[node]
                 node = self.fail[node]
-            node = self.go[node][c]
+            if c in self.go[node]:
+                node = self.go[node][c]
+            elif self.byte_pieces and node == self.INSIDE:
+                count += len(c.encode())
+            else:
+                return None
         while node > self.INSIDE:
             if self.fail[node] is None:
                 return None
@@ -90,15 +126,19 @@ class PieceCounter:
 
 
 def count_tokens(
-    docs: DataFrame, starts: Iterable[str], continuing: Iterable[str], text_col: str = "text"
+    docs: DataFrame,
+    starts: Iterable[str],
+    continuing: Iterable[str],
+    text_col: str = "text",
+    **fallbacks: bool,
 ) -> DataFrame:
     """``docs`` with a struct column ``tokens``: n_words, n_tokens, n_unknown.
 
-    Words stand between white space.  A word that the vocabulary cannot spell counts as one
+    Words stand between white space; ``fallbacks`` are those of ``PieceCounter``.  A word that the vocabulary cannot spell counts as one
     token and as unknown.  NULL and empty texts have zero of each.  The column replaces one of
     the same name.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(starts, continuing))
+    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(starts, continuing, **fallbacks))
 
     def run(batches):
         known: dict[str, int | None] = {}

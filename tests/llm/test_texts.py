@@ -104,6 +104,34 @@ def test_small_automata_follow_longest_match():
     assert [counter.count(w) for w in ("abcdz", "abcdx", "abcdy", "abcd", "ax", "")] == [4, 1, 3, 4, None, 0]
 
 
+def test_words_without_a_starting_piece_are_spelled_out():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    starts, continuing = wordpiece.read_pieces(path)
+    counter = wordpiece.PieceCounter(starts, continuing, **wordpiece.read_fallbacks(path))
+    assert counter.count("2024-05-04") == 11
+
+    def plain(word):
+        """Longest match by trying every length."""
+        at = next((n for n in range(len(word), 0, -1) if word[:n] in first), 0)
+        count = 1
+        while at < len(word):
+            size = next((n for n in range(len(word) - at, 0, -1) if word[at : at + n] in later), 0)
+            count += 1 if size else len(word[at].encode())
+            at += size or 1
+        return count
+
+    rng = random.Random(4)
+    first, later = set(starts), set(continuing)
+    for _ in range(2000):
+        word = "".join(rng.choices("etaonihsr019-ñçß字語\x01😀", k=rng.randint(1, 12)))
+        assert counter.count(word) == plain(word), word
+    first, later = {"a", "abcdx", "éb"}, {"b", "cdy", "dz"}  # some characters only occur within pieces
+    small = wordpiece.PieceCounter(first, later, lone_start=True, byte_pieces=True)
+    for _ in range(2000):
+        word = "".join(rng.choices("abcdxyzé字", k=rng.randint(1, 9)))
+        assert small.count(word) == plain(word), word
+
+
 def log_base(texts, text):
     from collections import Counter
 
