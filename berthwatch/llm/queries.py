@@ -21,6 +21,7 @@ from berthwatch.llm import (
     simhash,
     substrings,
     topk,
+    whitening,
     wordpiece,
 )
 from berthwatch.llm.tables import saved, table
@@ -121,3 +122,29 @@ def token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None
     docs = table(spark, folder, "documents").select("doc_id", "text")
     counted = wordpiece.count_tokens(docs, *wordpiece.read_pieces(path), **wordpiece.read_fallbacks(path))
     return counted.select("doc_id", "tokens.*")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place on the four leading components, each scaled to a variance of one.
+
+    One row per vector and component, with the component's share of the variance (explained), the
+    vector's exact distance from the mean (deviation) and how far the result is from white at most.
+    """
+    rows = table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), topk.quantised("embedding").alias("vector")
+    )
+    model = whitening.fit(rows, components=4)
+    shares = (model.values / model.trace).tolist() if model else []
+    return (
+        whitening.whiten(rows, model)
+        .select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            F.col("id").alias("vec_id"),
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.n if model else 0).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.array(*map(F.lit, shares)).cast("array<double>"), "at").alias("explained"),
+            F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+        )
+    )

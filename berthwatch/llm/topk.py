@@ -7,8 +7,8 @@ first.  Going through the slices of that sum from the most significant one finds
 k-th best row reaches at least; rows that cannot get there even if all their lower slices were
 set are dropped, and the few left at the boundary get their exact scores.
 
-Rows are dealt to blocks of bounded size, and every block meets every query in a stream, so
-neither the rows nor the queries are ever held whole anywhere.
+Rows are dealt to blocks and queries to groups, both of bounded size, and every block meets every
+group, so neither the rows nor the queries are ever held whole anywhere.
 """
 
 from __future__ import annotations
@@ -17,25 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from berthwatch.llm.tables import arrow_pass
+from berthwatch.llm.blocks import matrix, meet
+from berthwatch.llm.tables import saved
 
-BLOCK_ROWS = 16_384
 UPPER_SLICES = 4
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Rows of integers; shorter vectors are filled up with zeros."""
-    ends = vectors.offsets.to_numpy()
-    lengths = np.diff(ends)
-    out = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    values = vectors.values.slice(ends[0], ends[-1] - ends[0]).to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(lengths)), lengths)
-    out[row, np.arange(len(values)) - np.repeat(ends[:-1] - ends[0], lengths)] = values
-    return out
-
-
 def _bitmap(flags: np.ndarray) -> np.ndarray:
     room = np.zeros(-(-len(flags) // 64) * 64, bool)
     room[: len(flags)] = flags
@@ -131,64 +119,42 @@ def quantised(vector: str | Column, steps: int = 256) -> Column:
     return F.when(sound, F.transform(vector, lambda x: F.floor(x.cast("double") * steps)))
 
 
+def _answer(k: int):
+    def answer(rows: pa.Table, queries: pa.Table) -> pa.Table:
+        block = Block(rows["id"].to_numpy(), matrix(rows["vector"]))
+        askers, own = queries["asker"].to_numpy(), queries["id"].to_numpy()
+        found = [block.top(i, q, k) for i, q in zip(own, matrix(queries["vector"]))]
+        counts = [len(ids) for ids, _ in found]
+        none = np.zeros(0, np.int64)
+        columns = {
+            "asker": np.repeat(askers, counts),
+            "query_id": np.repeat(own, counts),
+            "vec_id": np.concatenate([none, *(ids for ids, _ in found)]),
+            "score": np.concatenate([none, *(scores for _, scores in found)]),
+        }
+        return pa.table(columns)
+
+    return answer
+
+
 def top_k(rows: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score) of each query's k best rows by inner product.
 
     Both frames have ``id`` (long) and ``vector`` (array<long>).  A row with the query's own id is
     no candidate; ties go to the smaller id; with fewer than k candidates all are returned.  Rows
-    with a NULL id or vector take no part, and shorter vectors count as filled up with zeros.
-    Scores must fit in a long.
+    with a NULL id or vector take no part, and shorter vectors count as filled up with zeros.  Equal
+    rows count once, among the candidates as among the queries.  Where an id has several vectors,
+    each is a candidate, and a query with places of its own.  Scores must fit in a long.
     """
     rows, queries = (
-        d.select("id", "vector").where(F.col("id").isNotNull() & F.col("vector").isNotNull())
-        for d in (rows, queries)
-    )
-    blocks = rows.count() // BLOCK_ROWS + 1
-    dealt = rows.select(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(0).alias("asks"), "*")
-    asked = queries.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
-        F.lit(1).alias("asks"),
-        "*",
-    )
-
-    def run(batches):
-        # In order of block, each block's rows come before the queries.
-        at, ids, vectors, block = None, [], [], None
-        for b in batches:
-            number, asks = b.column(0).to_numpy(), b.column(1).to_numpy()
-            edges = np.flatnonzero((np.diff(number) != 0) | (np.diff(asks) != 0)) + 1
-            for start, end in zip([0, *edges], [*edges, len(number)]):
-                own = b.column(2).slice(start, end - start).to_numpy()
-                part = _matrix(b.column(3).slice(start, end - start))
-                if number[start] != at:
-                    at, ids, vectors, block = number[start], [], [], None
-                if not asks[start]:
-                    ids.append(own)
-                    vectors.append(part)
-                    continue
-                if not ids:
-                    continue
-                if block is None:
-                    width = max(v.shape[1] for v in vectors)
-                    filled = [np.pad(v, ((0, 0), (0, width - v.shape[1]))) for v in vectors]
-                    block = Block(np.concatenate(ids), np.concatenate(filled))
-                found = [block.top(i, q, k) for i, q in zip(own, part)]
-                yield {
-                    "query_id": np.repeat(own, [len(f[0]) for f in found]),
-                    "vec_id": np.concatenate([f[0] for f in found]),
-                    "score": np.concatenate([f[1] for f in found]),
-                }
-
-    together = (
-        dealt.unionByName(asked)
-        .repartition(2 * blocks, "block")
-        .sortWithinPartitions("block", "asks")
+        saved(d.select(F.col("id").cast("long"), "vector").dropna().distinct(), name)
+        for d, name in ((rows, "vectors"), (queries, "queries"))
     )
-    schema = StructType([StructField(n, LongType()) for n in ("query_id", "vec_id", "score")])
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    asking = queries.withColumn("asker", F.xxhash64("id", "vector"))
+    found = meet(rows, asking, _answer(k), "asker long, query_id long, vec_id long, score long")
+    best = Window.partitionBy("asker").orderBy(F.desc("score"), "vec_id")
     return (
-        arrow_pass(together, run, schema)
-        .withColumn("rank", F.row_number().over(best))
+        found.withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
