@@ -23,13 +23,11 @@ def parse_event_time(text="BaseDateTime") -> Column:
     """UTC timestamp from report time text, or NULL when it is not a valid time.
 
     Leading and trailing white space is ignored and a space may replace the T.  Impossible
-    values such as 2026-05-04 25:61:07 or February 30 give NULL (strict resolver), as do NULL,
-    empty text and junk.  The explicit +0000 makes the result independent of the session zone.
+    values such as 2026-05-04 25:61:07 or February 30 give NULL, as do NULL, empty text and junk.
+    The explicit Z makes the result independent of the session zone.
     """
     s = F.btrim(_col(text), F.lit(_WHITE_SPACE))
-    normal = F.concat(F.translate(s, "T", " "), F.lit("+0000"))
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ssZ"))
-    return F.when(s.rlike(_TIME_TEXT), parsed)
+    return F.when(s.rlike(_TIME_TEXT), F.concat(s, F.lit("Z")).try_cast("timestamp"))
 
 
 def epoch_seconds(ts: Column | str) -> Column:

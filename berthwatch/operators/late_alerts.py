@@ -18,7 +18,8 @@ def missed_alerts(messages: DataFrame, meters: float = 70.0, lateness_s: int = 6
     end of its later window.  Together with the detailed alerts of live detection, these are all
     alerts over all messages, and none is in both.  ``metric`` is passed on to the grid join.
     """
-    decoded = decode_reports(messages, keep=("broker_ts",)).withColumn(
+    fields = ("MMSI", "BaseDateTime", "LAT", "LON")
+    decoded = decode_reports(messages, keep=("broker_ts",), fields=fields).withColumn(
         "event_time", parse_event_time("BaseDateTime")
     )
     deadline_us = (later_window_end("event_time") + lateness_s) * 1_000_000

@@ -136,7 +136,7 @@ def track_breaks(spark: SparkSession, folder: str) -> DataFrame:
 def pair_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row per vessel pair within 70 m in a shared window: count, closest, farthest."""
     session.configure(spark)
-    return encounters.pair_summary(proximity.pairs_by_window(reports(spark, folder), 70.0))
+    return encounters.pair_summary(proximity.window_matches(reports(spark, folder), 70.0))
 
 
 def encounter_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +176,7 @@ def encounter_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected groups of vessels linked by chains of windowed close approaches."""
     session.configure(spark)
     session.shared_root(spark)
-    return encounters.encounter_groups(proximity.pairs_by_window(reports(spark, folder), 70.0))
+    return encounters.encounter_groups(proximity.window_matches(reports(spark, folder), 70.0))
 
 
 def crowded_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,7 +359,9 @@ def late_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(messages: DataFrame, lateness_s: int = 600) -> DataFrame:
     """Messages whose broker time is more than ``lateness_s`` after their later window's end."""
-    decoded = decode_reports(messages, keep=("partition_id", "msg_offset", "broker_ts"))
+    decoded = decode_reports(
+        messages, keep=("partition_id", "msg_offset", "broker_ts"), fields=("MMSI", "BaseDateTime")
+    )
     t = parse_event_time("BaseDateTime")
     timed = decoded.select("partition_id", "msg_offset", "MMSI", t.alias("event_time"), "broker_ts")
     timed = timed.where(F.col("event_time").isNotNull())

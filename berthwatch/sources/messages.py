@@ -1,48 +1,50 @@
 """Report messages: JSON values on a topic, keyed by vessel id.
 
-Decoding uses Spark's JSON parser against the fixed report schema, so field names match exactly
-(case-sensitive), a field of the wrong type is NULL, and a value that is not one JSON object
-gives an all-NULL report that is still archived.
+Decoding uses Spark's JSON parser against the report schema.  Field names match exactly, upper and
+lower case apart.  A number field that holds anything but such a number is NULL; a text field takes
+other values as their JSON text.  A value that does not start with a complete JSON object gives an
+all-NULL report that is still archived; whatever follows the object is ignored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from berthwatch.schema import REPORT_COLUMNS, REPORT_SCHEMA
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE"}
-# Text fields are read as variants, which still know whether a text or a number was sent.
-_RAW_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-            for f in REPORT_SCHEMA.fields
-        ]
-    )
-)
-
+# Only what the JSON standard allows: no single quotes and no NaN.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How the parser writes a fraction that it was given as a number.
+_FRACTION = r"^-?\d+\.\d+(E-?\d+)?$"
 
-def _raw_objects(value: Column | str) -> Column:
-    """The JSON objects a value holds; NULL or more than one unless it is one complete object."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.from_json(F.concat(F.lit("["), v.cast("string"), F.lit("]")), _RAW_SCHEMA, _JSON_OPTIONS)
 
+def _as_sent(name: str, value: Column) -> Column:
+    """The text field ``name``; a number in it as it was written, so that 1.50 does not become 1.5."""
+    text = F.col(f"_report.{name}")
+    written = F.nullif(F.regexp_extract(value, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1), F.lit(""))
+    return F.when(text.rlike(_FRACTION), F.coalesce(written, text)).otherwise(text)
 
-def _field(name: str, dtype: T.DataType) -> Column:
-    sent = F.when(F.size("_objects") == 1, F.get("_objects", F.lit(0))[name])
-    if isinstance(dtype, T.StringType):
-        sent = F.when(F.schema_of_variant(sent) == "STRING", F.try_variant_get(sent, "$", "string"))
-    return sent.alias(name)
 
+def decode_reports(
+    messages: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = tuple(REPORT_COLUMNS)
+) -> DataFrame:
+    """Report columns decoded from msg_value, after any ``keep`` columns.
 
-def decode_reports(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The 17 report columns decoded from msg_value, after any ``keep`` columns."""
-    return messages.select(*keep, _raw_objects("msg_value").alias("_objects")).select(
-        *keep, *[_field(f.name, f.dataType) for f in REPORT_SCHEMA.fields]
-    )
+    ``fields`` names the columns wanted, by default all 17; the others are not parsed.
+    """
+    schema = T.StructType([f for f in REPORT_SCHEMA.fields if f.name in fields])
+    value = F.col("msg_value").cast("string")
+    parsed = messages.select(*keep, value.alias("_value"), F.from_json(value, schema, _JSON_OPTIONS).alias("_report"))
+    columns = [
+        (_as_sent(f.name, F.col("_value")) if isinstance(f.dataType, T.StringType) else F.col(f"_report.{f.name}")).alias(f.name)
+        for f in schema.fields
+    ]
+    # Filters on generated columns stay above them; pushed down, each would parse the text anew.
+    return parsed.select(*keep, F.inline(F.array(F.struct(*columns))))
 
 
 def kafka_frame(kafka_df: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ more than ``lateness_s`` after the end of the later of its two windows.  That ru
 an explicit filter, so what is dropped does not depend on how the stream is cut into
 micro-batches.  Spark's watermark then only bounds state: its delay is the lateness allowance
 plus one slide (and a second), enough that no on-time report is ever dropped from its earlier
-window.  Only reports whose time is not after their broker time move the watermark.  A vessel
+window.  The watermark follows the report time or the broker time, whichever is earlier.  A vessel
 whose clock runs ahead so cannot close other vessels' windows early; its own reports wait for
 their window like any other.
 
@@ -36,6 +36,8 @@ from berthwatch.sources.messages import decode_reports
 SIZE_S = 60
 SLIDE_S = 30
 LATENESS_S = 600
+# What detection needs of a report.
+DETECTION_FIELDS = ("MMSI", "BaseDateTime", "LAT", "LON")
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -45,7 +47,9 @@ def archive_rows(messages: DataFrame) -> DataFrame:
 
 def ingest_rows(messages: DataFrame) -> DataFrame:
     """partition_id, msg_offset, broker_ts, msg_key (text) and the decoded MMSI, time and position."""
-    decoded = decode_reports(messages, keep=("partition_id", "msg_offset", "broker_ts", "msg_key"))
+    decoded = decode_reports(
+        messages, keep=("partition_id", "msg_offset", "broker_ts", "msg_key"), fields=DETECTION_FIELDS
+    )
     return decoded.select(
         "partition_id",
         "msg_offset",
@@ -65,8 +69,8 @@ def on_time_reports(
     slide_s: int = SLIDE_S,
     usable_only: bool = False,
 ) -> DataFrame:
-    """Decoded reports with a valid time that are not late, watermarked on event_time."""
-    decoded = decode_reports(messages, keep=("broker_ts",)).withColumn(
+    """MMSI, LAT, LON and event_time of reports with a valid time that are not late, watermarked."""
+    decoded = decode_reports(messages, keep=("broker_ts",), fields=DETECTION_FIELDS).withColumn(
         "event_time", parse_event_time("BaseDateTime")
     )
     timed = decoded.where(F.col("event_time").isNotNull())
@@ -74,10 +78,14 @@ def on_time_reports(
     on_time = timed.where(F.unix_micros("broker_ts") <= deadline_us)
     if usable_only:
         on_time = on_time.where(F.col("MMSI").isNotNull() & valid_position())
-    ahead = F.col("event_time") > F.col("broker_ts")
-    # The union keeps the first part's watermark for all rows, but only that part moves it.
-    steady = on_time.where(~ahead).withWatermark("event_time", f"{lateness_s + slide_s + 1} seconds")
-    return steady.unionByName(on_time.where(ahead))
+    # The watermark follows a clock that a report cannot put ahead of its broker time.
+    clocked = on_time.withColumn("clock", F.least("event_time", "broker_ts")).withWatermark(
+        "clock", f"{lateness_s + slide_s + 1} seconds"
+    )
+    # Spark marks the watermarked column in its metadata; event_time takes the mark over, so that
+    # windows of event_time close by the clock.
+    marked = F.col("event_time").alias("event_time", metadata=clocked.schema["clock"].metadata)
+    return clocked.select("MMSI", "LAT", "LON", marked)
 
 
 def window_state(
@@ -253,7 +261,9 @@ def start_alert_snapshot(
     Nothing is dropped as late and state is never evicted: every window ever seen is kept, the
     price of a snapshot that can change any earlier window.
     """
-    decoded = decode_reports(messages).withColumn("event_time", parse_event_time("BaseDateTime"))
+    decoded = decode_reports(messages, fields=DETECTION_FIELDS).withColumn(
+        "event_time", parse_event_time("BaseDateTime")
+    )
     usable = decoded.where(
         F.col("event_time").isNotNull() & F.col("MMSI").isNotNull() & valid_position()
     )
@@ -304,7 +314,11 @@ def latest_positions(messages: DataFrame) -> DataFrame:
 
     Ties go to the later broker time, then the larger partition and offset.
     """
-    decoded = decode_reports(messages, keep=("broker_ts", "partition_id", "msg_offset"))
+    decoded = decode_reports(
+        messages,
+        keep=("broker_ts", "partition_id", "msg_offset"),
+        fields=("MMSI", "BaseDateTime", "LAT", "LON", "SOG", "COG", "Heading"),
+    )
     timed = decoded.withColumn("event_time", parse_event_time("BaseDateTime"))
     usable = timed.where(F.col("event_time").isNotNull() & F.col("MMSI").isNotNull() & valid_position())
     shown = ["event_time", "LAT", "LON", "SOG", "COG", "Heading"]

@@ -134,13 +134,20 @@ def test_json_of_the_wrong_type_or_with_more_behind_it(spark):
     from berthwatch.sources.messages import decode_reports
 
     # Made-up, partly corrupted messages.
-    values = [
-        '{"MMSI":5,"VesselName":7,"LAT":1.5}', '{"MMSI":5} xyz', '{"MMSI":5},{"MMSI":6}', '{"MMSI":"x","VesselName":"A b "}',
-        '{"MMSI":5', "junk", None, "[]", "{}",
-    ]
-    rows = decode_reports(spark.createDataFrame([(v,) for v in values], "msg_value string")).collect()
-    got = [(r.MMSI, r.VesselName, r.LAT) for r in rows]
-    assert got == [(5, None, 1.5), *[(None,) * 3] * 2, (None, "A b ", None), *[(None,) * 3] * 5]
+    expected = {
+        '{"MMSI":5,"VesselName":7,"LAT":1.5}': (5, "7", 1.5), '{"MMSI":5} xyz': (5, None, None),
+        '{"MMSI":5},{"MMSI":6}': (5, None, None), '{"MMSI":"x","VesselName":"A b "}': (None, "A b ", None),
+        '{"LAT":"1.5","VesselName":1.50}': (None, "1.50", None), '{"VesselName" : 2E3, "MMSI":1.0}': (None, "2E3", None),
+        '{"VesselName":"1.5","MMSI":3000000000}': (None, "1.5", None), '{"VesselName":null,"mmsi":1,"LAT":2}': (None, None, 2.0),
+        '{"VesselName":true,"LAT":NaN}': (None,) * 3, "{'MMSI':5}": (None,) * 3, '[{"MMSI":5}]': (None,) * 3,
+        '{"MMSI":5': (None,) * 3, "junk": (None,) * 3, "": (None,) * 3, "[]": (None,) * 3, "{}": (None,) * 3,
+    }
+    messages = spark.createDataFrame([(v.encode(),) for v in [*expected]] + [(None,)], "msg_value binary")
+    rows = decode_reports(messages).collect()
+    assert [(r.MMSI, r.VesselName, r.LAT) for r in rows] == [*expected.values(), (None,) * 3]
+    some = decode_reports(messages, fields=("LAT", "MMSI"))
+    assert some.columns == ["MMSI", "LAT"]
+    assert [tuple(r) for r in some.collect()] == [(r.MMSI, r.LAT) for r in rows]
 
 
 def test_fields_follow_each_files_header(spark, tmp_path):
@@ -153,6 +160,16 @@ def test_fields_follow_each_files_header(spark, tmp_path):
     assert sorted((r.MMSI or 0, r.LAT or 0, r.LON) for r in rows) == [(0, 0, 7.0), (1, 10.5, 20.5), (2, 10.5, 20.5)]
 
 
+def test_exports_of_any_width_and_quoting(spark):
+    from berthwatch.sources.report_csv import parse_report_export
+
+    names = ["MMSI"] + [f"x{i}" for i in range(60)] + ["VesselName", "LAT"]
+    lines = [",".join(names), ",".join(["7", *"y" * 60, '"A ""B"", C"', "1.5"]), "8", ",".join(["9", *"," * 30, '"cut, off']), '"10"']
+    table = spark.createDataFrame([("wide.csv", i + 1, l) for i, l in enumerate(lines)], "file_name string, line_no long, line string")
+    got = [(r.MMSI, r.VesselName, r.LAT) for r in parse_report_export(table).orderBy("line_no").collect()]
+    assert got == [(7, 'A "B", C', 1.5), (8, None, None), (9, "cut, off", None), (10, None, None)]
+
+
 def test_names_survive_the_track_file(spark, tmp_path):
     from berthwatch.sinks import writers
 
