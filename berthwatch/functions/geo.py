@@ -52,6 +52,11 @@ def equirectangular_m(lat1, lon1, lat2, lon2) -> Column:
     return F.lit(EARTH_RADIUS_M) * F.sqrt(x * x + y * y)
 
 
+def short_way(degrees: Column) -> Column:
+    """A difference of two longitudes, taken the shorter way round."""
+    return F.when(degrees > 180, degrees - 360).when(degrees < -180, degrees + 360).otherwise(degrees)
+
+
 def equirectangular_candidate_radius(threshold_m: float) -> float:
     """Great-circle radius that contains every pair closer than ``threshold_m`` equirectangularly.
 
@@ -98,3 +103,22 @@ def unit_sphere_xyz(lat="LAT", lon="LON") -> tuple[Column, Column, Column]:
     phi, lmb = F.radians(_col(lat)), F.radians(_col(lon))
     r = F.lit(EARTH_RADIUS_M)
     return r * F.cos(phi) * F.cos(lmb), r * F.cos(phi) * F.sin(lmb), r * F.sin(phi)
+
+
+def z_order(lat="LAT", lon="LON") -> Column:
+    """Place of a position along a Z-shaped curve through the whole map.
+
+    Positions that follow each other on the curve lie near each other at sea.  Latitude and longitude
+    are cut into 2^24 steps each, and their bits are taken in turn.
+    """
+
+    def spread(part: Column) -> Column:
+        # Moves bit i to bit 2 i by halving ever smaller groups of bits.
+        for shift, mask in ((16, 0xFFFF0000FFFF), (8, 0xFF00FF00FF00FF), (4, 0xF0F0F0F0F0F0F0F), (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            part = part.bitwiseOR(F.shiftleft(part, shift)).bitwiseAND(F.lit(mask))
+        return part
+
+    steps = float(1 << 24)
+    north = F.least(F.floor((_col(lat) + 90.0) / 180.0 * steps), F.lit(int(steps) - 1)).cast("long")
+    east = F.least(F.floor((_col(lon) + 180.0) / 360.0 * steps), F.lit(int(steps) - 1)).cast("long")
+    return F.shiftleft(spread(north), 1).bitwiseOR(spread(east))

@@ -71,6 +71,37 @@ def track_breaks(
     )
 
 
+def silent_meetings(reports: DataFrame, meters: float = 5000.0, silence_s: int = 600, **metric) -> DataFrame:
+    """Pairs of vessels silent at the same time that were near each other before and after it.
+
+    Both silences are at least ``silence_s`` seconds long and overlap by as much.  The last reports
+    before them lie closer than ``meters`` together, and so do the first ones after.  ``metric``
+    is passed on to the grid join.
+    """
+    silences = track_breaks(reports, silence_s).where("silent")
+    first, last = (F.floor(F.unix_seconds(t) / 86400) for t in ("time1", "time2"))
+    by_day = silences.select(
+        F.col("mmsi").alias("MMSI"), F.col("LAT1").alias("LAT"), F.col("LON1").alias("LON"),
+        "time1", "time2", "LAT2", "LON2", F.explode(F.sequence(first, last)).alias("day"),
+    )
+    pairs = proximity.proximity_pairs(
+        by_day, meters, carry=["time1", "time2", "LAT2", "LON2"], equal_keys=["day"], both_ways=False, **metric
+    )
+    after = metric.get("metric", haversine_m)("LAT21", "LON21", "LAT22", "LON22")
+    start, end = F.greatest("time11", "time12"), F.least("time21", "time22")
+    found = pairs.select(
+        F.col("MMSI1").alias("vessel_a"), F.col("MMSI2").alias("vessel_b"),
+        start.alias("silent_from"), end.alias("silent_to"), "distance", after.alias("after"), "day",
+    )
+    # Silences that share several days pair on each; the day on which both have begun counts.
+    together = F.unix_seconds("silent_to") - F.unix_seconds("silent_from") >= silence_s
+    once = F.col("day") == F.floor(F.unix_seconds("silent_from") / 86400)
+    return found.where(together & once & (F.col("after") < meters)).select(
+        "vessel_a", "vessel_b", "silent_from", "silent_to",
+        round_metres("distance").alias("before_m"), round_metres("after").alias("after_m"),
+    )
+
+
 def minute_positions(reports: DataFrame, max_gap_s: int = 600, top_speed: float = 50.0) -> DataFrame:
     """minute, MMSI, LAT and LON: each vessel's place at the full minutes between its reports.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthwatch import session
+from berthwatch.functions.geo import valid_position, z_order
 from berthwatch.functions.time import parse_event_time, utc_wall_clock
 from berthwatch.operators import alert_table, late_alerts, proximity, quality, routes
 from berthwatch.schema import REPORT_COLUMNS
@@ -112,6 +113,24 @@ def archive_by_day(spark: SparkSession, reports: DataFrame, path: str) -> DataFr
     return back.select("report_date", *REPORT_COLUMNS)
 
 
+def cluster_by_place(reports: DataFrame, path: str, block_rows: int = 4096, file_rows: int = 4_000_000) -> DataFrame:
+    """Rewrite reports so that neighbours at sea are stored together; return the table read back.
+
+    Rows are sorted along a curve through the map and written in row groups of ``block_rows``, whose
+    smallest and largest LAT and LON let a reader skip most groups for a small box.  Rows without a
+    valid position get files of their own.  All rows and columns stay as they are.
+    """
+    spark = reports.sparkSession
+    files = reports.count() // file_rows + 1
+    placed, others = reports.where(valid_position()), reports.where(~F.coalesce(valid_position(), F.lit(False)))
+    along = placed.withColumn("_place", z_order())
+    # The time breaks ties, so that a berth with a third of all reports still spreads over many files.
+    ordered = along.repartitionByRange(files, "_place", "BaseDateTime").sortWithinPartitions("_place", "BaseDateTime")
+    for rows in (ordered.drop("_place"), others):
+        rows.write.mode("append").option("parquet.block.row.count.limit", block_rows).parquet(path)
+    return spark.read.schema(reports.schema).parquet(path)
+
+
 def _dated(reports: DataFrame) -> DataFrame:
     """The 17 report columns after report_date, the UTC date of the report time."""
     day = F.to_date(utc_wall_clock(parse_event_time("BaseDateTime")))

@@ -20,7 +20,7 @@ from berthwatch.functions.geo import (
     wkt_point,
 )
 from berthwatch.functions.time import later_window_end, parse_event_time
-from berthwatch.operators import alert_table, cells, encounters, proximity, quality, routes, steps, tracks
+from berthwatch.operators import alert_table, areas, cells, density, encounters, proximity, quality, routes, steps, tracks, voyages
 from berthwatch.plans import jobs
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
@@ -130,6 +130,24 @@ def track_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return steps.track_breaks(reports(spark, folder))
 
 
+def silent_meetings(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of vessels that fell silent near each other and reappeared near each other."""
+    session.configure(spark)
+    return steps.silent_meetings(table(spark, folder, "voyage_reports"))
+
+
+def route_deviation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where, when and how far vessels were more than 1,000 m away from their planned route."""
+    session.configure(spark)
+    return voyages.route_deviations(table(spark, folder, "voyage_plans"), table(spark, folder, "voyage_reports"))
+
+
+def area_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """When vessels entered and left each sea area."""
+    session.configure(spark)
+    return areas.area_visits(reports(spark, folder), table(spark, folder, "sea_areas"))
+
+
 # --- encounters --------------------------------------------------------------------------
 
 
@@ -185,6 +203,14 @@ def crowded_cells_approx(spark: SparkSession, folder: str) -> DataFrame:
     return cells.crowded_cells(reports(spark, folder), 100)
 
 
+def density_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and distinct vessels per 0.01-degree cell over a day, from a stored hourly summary."""
+    session.configure(spark)
+    summary = session.new_work_dir(spark, "density")
+    density.add_to_summary(reports(spark, folder), summary)
+    return density.density(spark, summary, "2026-05-04T06:00:00", "2026-05-05T06:00:00")
+
+
 def vessel_static_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel: report count, first and last report time and latest non-NULL static fields."""
     session.configure(spark)
@@ -222,6 +248,12 @@ def archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.archive_by_day(spark, reports(spark, folder), work)
 
 
+def clustered_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Report archive rewritten with neighbouring positions stored together."""
+    session.configure(spark)
+    return jobs.cluster_by_place(reports(spark, folder), session.new_work_dir(spark, "archive-by-place"))
+
+
 def export_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reports of CSV exports that the archive does not hold yet, added by day; bad lines aside."""
     session.configure(spark)

@@ -130,7 +130,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
+def shuffle_partitions(spark: SparkSession, n: int | None):
     """Start a query with ``n`` shuffle (and so state) partitions, leaving the session as it was.
 
     A streaming query copies the session's settings when it starts and records its state
@@ -243,7 +243,7 @@ def start_window_alerts(
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    with _shuffle_partitions(messages.sparkSession, state_partitions):
+    with shuffle_partitions(messages.sparkSession, state_partitions):
         return writer.foreachBatch(fan_out(compute, sinks)).start()
 
 
@@ -284,7 +284,7 @@ def start_alert_snapshot(
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .foreachBatch(write)
     )
-    with _shuffle_partitions(messages.sparkSession, state_partitions):
+    with shuffle_partitions(messages.sparkSession, state_partitions):
         return writer.start()
 
 
@@ -305,7 +305,7 @@ def start_windowed_positions(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
-    with _shuffle_partitions(messages.sparkSession, state_partitions):
+    with shuffle_partitions(messages.sparkSession, state_partitions):
         return writer.start(path)
 
 
@@ -348,7 +348,7 @@ def start_latest_positions(
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .foreachBatch(write)
     )
-    with _shuffle_partitions(messages.sparkSession, state_partitions):
+    with shuffle_partitions(messages.sparkSession, state_partitions):
         return writer.start()
 
 
@@ -458,7 +458,7 @@ def start_episodes(
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
     )
-    with _shuffle_partitions(spark, state_partitions):
+    with shuffle_partitions(spark, state_partitions):
         return writer.start(path)
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "position_reports", "report_messages", "report_csv_lines", "route_csv_lines",
-    "waypoint_lines", "route_plans", "alert_log",
+    "waypoint_lines", "route_plans", "alert_log", "voyage_plans", "voyage_reports", "sea_areas",
 )
 
 
