@@ -14,8 +14,8 @@ from berthwatch.functions.geo import short_way, valid_position
 from berthwatch.operators.runs import numbered, runs
 from berthwatch.operators.steps import usable_positions
 
-# Cells are a twentieth of a degree wide and high.
-CELLS_PER_DEGREE = 20
+# Cells are a hundredth of a degree wide and high.
+CELLS_PER_DEGREE = 100
 
 
 def polygon_edges(outline: Column | str) -> Column:

@@ -20,7 +20,7 @@ from berthwatch.functions.geo import (
     wkt_point,
 )
 from berthwatch.functions.time import later_window_end, parse_event_time
-from berthwatch.operators import alert_table, areas, cells, density, encounters, proximity, quality, routes, steps, tracks, voyages
+from berthwatch.operators import alert_table, areas, cells, density, encounters, forecast, proximity, quality, routes, steps, tracks, voyages
 from berthwatch.plans import jobs
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
@@ -148,6 +148,12 @@ def area_visits(spark: SparkSession, folder: str) -> DataFrame:
     return areas.area_visits(reports(spark, folder), table(spark, folder, "sea_areas"))
 
 
+def collision_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels that will pass within 200 m of each other in the next ten minutes, minute by minute."""
+    session.configure(spark)
+    return forecast.collision_forecast(reports(spark, folder).unionByName(table(spark, folder, "voyage_reports")))
+
+
 # --- encounters --------------------------------------------------------------------------
 
 
