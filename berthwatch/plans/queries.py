@@ -20,7 +20,7 @@ from berthwatch.functions.geo import (
     wkt_point,
 )
 from berthwatch.functions.time import later_window_end, parse_event_time
-from berthwatch.operators import alert_table, areas, cells, density, encounters, forecast, proximity, quality, routes, steps, tracks, voyages
+from berthwatch.operators import alert_table, areas, cells, density, encounters, forecast, places, proximity, quality, routes, steps, tracks, voyages
 from berthwatch.plans import jobs
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
@@ -217,6 +217,12 @@ def density_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return density.density(spark, summary, "2026-05-04T06:00:00", "2026-05-05T06:00:00")
 
 
+def anchorage_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where at least three vessels lay still within 300 m of each other."""
+    session.configure(spark)
+    return places.gathering_places(reports(spark, folder))
+
+
 def vessel_static_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per vessel: report count, first and last report time and latest non-NULL static fields."""
     session.configure(spark)
