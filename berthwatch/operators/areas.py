@@ -2,7 +2,8 @@
 
 Every area is covered with small cells.  Cells that no edge comes near lie wholly inside or outside;
 positions in an inside cell need no further test.  Only in cells along the outline is a position
-tested against the polygon itself.
+tested against the polygon itself.  Large areas get larger cells, so none has more than a few
+thousand.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from berthwatch.functions.geo import short_way, valid_position
 from berthwatch.operators.runs import numbered, runs
 from berthwatch.operators.steps import usable_positions
 
-# Cells are a hundredth of a degree wide and high.
-CELLS_PER_DEGREE = 100
+# The smallest cells are 360 / 2^16 degrees wide and high, and twice as large with every level.
+FINEST = 16
+# Cells along the longer side of an area, at most.
+ACROSS = 64
 
 
 def polygon_edges(outline: Column | str) -> Column:
@@ -53,40 +56,55 @@ def inside(edges: Column | str, lat: Column, lon: Column) -> Column:
     return F.exists(edges, touches) | (F.size(F.filter(edges, crosses)) % 2 == 1)
 
 
+def _cell(degrees: Column, level: Column) -> Column:
+    return F.floor(degrees / 360 * F.pow(F.lit(2.0), FINEST - level))
+
+
+def _around(column: Column, level: Column) -> Column:
+    """The same cell counted from the meridian of Greenwich, once around the globe."""
+    return F.pmod(column, F.pow(F.lit(2.0), FINEST - level).cast("long"))
+
+
 def area_cells(areas: DataFrame) -> DataFrame:
-    """area_id, name, edges, cell_lat, cell_lon and whether the cell is ``whole`` inside the area."""
-    around = 360 * CELLS_PER_DEGREE
+    """area_id, name, edges, level, cell_lat, cell_lon and whether the cell is ``whole`` inside the area."""
     first = F.col("outline")[0]["LON"]
-    reach = F.struct(first.alias("at"), first.alias("west"), first.alias("east"))
 
     def follow(seen: Column, e: Column) -> Column:
         at = seen["at"] + short_way(e["b"]["LON"] - e["a"]["LON"])
         return F.struct(at.alias("at"), F.least(seen["west"], at).alias("west"), F.greatest(seen["east"], at).alias("east"))
 
+    reach = F.aggregate("edges", F.struct(first.alias("at"), first.alias("west"), first.alias("east")), follow)
     lats = F.transform("edges", lambda e: e["a"]["LAT"])
-    cell = lambda degrees: F.floor(degrees * CELLS_PER_DEGREE)
-    covered = (
+    boxes = (
         areas.select("area_id", "name", "outline", polygon_edges("outline").alias("edges"))
         .where("edges IS NOT NULL")
-        .withColumn("reach", F.aggregate("edges", reach, follow))
-        .withColumn("cell_lat", F.explode(F.sequence(cell(F.array_min(lats)), cell(F.array_max(lats)))))
-        .withColumn("column", F.explode(F.sequence(cell(F.col("reach.west")), cell(F.col("reach.east")))))
-        .withColumn("cell_lon", F.pmod(F.col("column"), F.lit(around)))
-        .select("area_id", "name", "edges", "cell_lat", "cell_lon")
+        .select("area_id", "name", "edges", reach.alias("reach"), F.array_min(lats).alias("south"), F.array_max(lats).alias("north"))
+    )
+    longer = F.greatest(F.col("north") - F.col("south"), F.col("reach.east") - F.col("reach.west"))
+    cells = longer / 360 * (1 << FINEST) / ACROSS
+    level = F.least(F.greatest(F.ceil(F.log2(F.greatest(cells, F.lit(1.0)))), F.lit(0)), F.lit(FINEST)).cast("int")
+    at = F.col("level")
+    covered = (
+        boxes.withColumn("level", level)
+        .withColumn("cell_lat", F.explode(F.sequence(_cell(F.col("south"), at), _cell(F.col("north"), at))))
+        .withColumn("column", F.explode(F.sequence(_cell(F.col("reach.west"), at), _cell(F.col("reach.east"), at))))
+        .select("area_id", "name", "edges", "level", "cell_lat", _around(F.col("column"), at).alias("cell_lon"))
         .distinct()
+        .withColumn("half", 180.0 / F.pow(F.lit(2.0), FINEST - at))
+        .withColumn("lat", (2 * F.col("cell_lat") + 1) * F.col("half"))
+        .withColumn("lon", short_way((2 * F.col("cell_lon") + 1) * F.col("half")))
     )
-    half = 0.5 / CELLS_PER_DEGREE
-    lat, lon = F.col("cell_lat") / CELLS_PER_DEGREE + half, F.col("cell_lon") / CELLS_PER_DEGREE + half
 
     def near(e: Column) -> Column:
-        west, north = short_way(short_way(e["a"]["LON"] - lon)), e["a"]["LAT"] - lat
-        east, south = west + short_way(e["b"]["LON"] - e["a"]["LON"]), e["b"]["LAT"] - lat
+        west, north = short_way(e["a"]["LON"] - F.col("lon")), e["a"]["LAT"] - F.col("lat")
+        east, south = west + short_way(e["b"]["LON"] - e["a"]["LON"]), e["b"]["LAT"] - F.col("lat")
         # A little more than half a cell, so that rounding leaves no edge out.
-        reach = half * 1.001
-        return (F.least(west, east) <= reach) & (F.greatest(west, east) >= -reach) & (F.least(north, south) <= reach) & (F.greatest(north, south) >= -reach)
+        reach = F.col("half") * 1.001
+        beside = (F.least(west, east) > reach) | (F.greatest(west, east) < -reach)
+        return ~(beside | (F.least(north, south) > reach) | (F.greatest(north, south) < -reach))
 
     judged = covered.withColumn("whole", ~F.exists("edges", near))
-    return judged.where(~F.col("whole") | inside("edges", lat, lon))
+    return judged.where(~F.col("whole") | inside("edges", F.col("lat"), F.col("lon"))).drop("half", "lat", "lon")
 
 
 def area_visits(reports: DataFrame, areas: DataFrame) -> DataFrame:
@@ -95,13 +113,13 @@ def area_visits(reports: DataFrame, areas: DataFrame) -> DataFrame:
     Areas whose outline is NULL, has fewer than three corners or a corner without a valid position
     have no visits.
     """
-    around = 360 * CELLS_PER_DEGREE
-    track = numbered(usable_positions(reports)).select(
-        "*",
-        F.floor(F.col("LAT") * CELLS_PER_DEGREE).alias("cell_lat"),
-        F.pmod(F.floor(F.col("LON") * CELLS_PER_DEGREE), F.lit(around)).alias("cell_lon"),
+    cells = area_cells(areas)
+    levels = [r.level for r in cells.select("level").distinct().collect()]
+    at = F.col("level")
+    track = numbered(usable_positions(reports)).withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).select(
+        "*", _cell(F.col("LAT"), at).alias("cell_lat"), _around(_cell(F.col("LON"), at), at).alias("cell_lon")
     )
-    there = track.join(area_cells(areas), ["cell_lat", "cell_lon"]).where(
+    there = track.join(cells, ["level", "cell_lat", "cell_lon"]).where(
         F.col("whole") | inside("edges", F.col("LAT"), F.col("LON"))
     )
     visits = runs(there, ["area_id", "name", "MMSI"])

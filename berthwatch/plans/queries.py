@@ -20,7 +20,7 @@ from berthwatch.functions.geo import (
     wkt_point,
 )
 from berthwatch.functions.time import later_window_end, parse_event_time
-from berthwatch.operators import alert_table, areas, cells, density, encounters, forecast, places, proximity, quality, routes, steps, tracks, voyages
+from berthwatch.operators import alert_table, areas, cells, density, encounters, forecast, identities, places, proximity, quality, routes, steps, tracks, voyages
 from berthwatch.plans import jobs
 from berthwatch.sinks import writers
 from berthwatch.sources.messages import decode_reports
@@ -154,6 +154,12 @@ def collision_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.collision_forecast(reports(spark, folder).unionByName(table(spark, folder, "voyage_reports")))
 
 
+def identity_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position with the number of the unit that sent it, for ids that several units share."""
+    session.configure(spark)
+    return identities.split_identities(reports(spark, folder))
+
+
 # --- encounters --------------------------------------------------------------------------
 
 

@@ -170,3 +170,35 @@ def test_matches_written_twice_make_one_window(spark, tmp_path):
     det.await_all([query])
     rows = spark.read.parquet(str(tmp_path / "e")).collect()
     assert [(r.vessel_a, r.windows) for r in rows] == [(1, 1)]
+
+
+def test_silence_is_told_once_whatever_the_batches(spark, tmp_path):
+    from berthwatch.streaming import silence
+
+    def message(mmsi, minute, second=0, late_s=1, lat=1.0):
+        at = f"2026-05-04T{minute // 60:02d}:{minute % 60:02d}:{second:02d}"
+        value = f'{{"MMSI":{mmsi},"BaseDateTime":"{at}","LAT":{lat},"LON":2.0}}'
+        return (b"", value.encode(), "t", 0, 0, at, late_s)
+
+    rows = [message(1, m) for m in range(0, 60, 9)] + [message(1, 75), message(1, 75, lat=-3.0)]  # silent after 00:54
+    rows += [message(2, 0), message(2, 10), message(2, 20, late_s=601)]  # each ten minutes after the last, one too late
+    rows += [message(3, 50), message(3, 59, 59, late_s=600)]  # just in time
+    rows += [(b"", b"junk", "t", 0, 0, "2026-05-04T01:35:00", 0)]  # only shows that time has passed
+    frame = spark.createDataFrame(rows, "msg_key binary, msg_value binary, topic string, partition_id int, msg_offset long, at string, late int")
+    frame = frame.withColumn("broker_ts", F.timestamp_seconds(F.unix_seconds(F.to_timestamp("at")) + F.col("late"))).drop("at", "late")
+
+    def run(parts, name):
+        for k, (start, end) in enumerate(parts):
+            part = frame.where(f"broker_ts >= timestamp '2026-05-04 {start}' AND broker_ts < timestamp '2026-05-04 {end}'")
+            part.coalesce(1).write.parquet(f"{tmp_path}/{name}/in/{k}")
+            query = silence.start_silence_alerts(
+                folder_messages(spark, f"{tmp_path}/{name}/in/*"), f"{tmp_path}/{name}/out", f"{tmp_path}/{name}/cp",
+                trigger={"availableNow": True},
+            )
+            query.awaitTermination()
+        found = spark.read.parquet(f"{tmp_path}/{name}/out").collect()
+        return sorted((r.mmsi, r.last_time.hour * 60 + r.last_time.minute, r.LAT) for r in found)
+
+    expected = [(1, 54, 1.0), (1, 75, -3.0), (2, 0, 1.0), (2, 10, 1.0), (3, 59, 1.0)]
+    assert run([("00:00:00", "02:00:00")], "whole") == expected
+    assert run([("00:00:00", "00:30:00"), ("00:30:00", "01:10:00"), ("01:10:00", "02:00:00")], "parts") == expected
