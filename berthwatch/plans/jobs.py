@@ -141,27 +141,33 @@ def add_to_archive(exports: DataFrame, archive: DataFrame, path: str, quarantine
     """Add the reports of parsed exports that ``archive`` does not hold yet; return the rows added.
 
     ``exports`` comes from ``read_report_exports``.  Rows unusable for detection are appended to the
-    quarantine with file name, line number and reason.  New rows are appended by report_date to
-    ``path``, usually the table that ``archive`` was read from; running the same load again then
-    adds nothing.
+    quarantine with file name, line number and reason, each once.  New rows are appended by
+    report_date to ``path``, usually the table that ``archive`` was read from; running the same load
+    again then adds nothing.
     """
     session.shared_root(exports.sparkSession)
     checked = exports.withColumn("reason", quality.failure_reason())
-    writers.append_table(checked.where(F.col("reason").isNotNull()), quarantine_path)
+    writers.append_missing(checked.where("reason IS NOT NULL"), quarantine_path, ["file_name", "line_no", "reason"])
     new = _dated(quality.not_held(checked.where(F.col("reason").isNull()), archive)).checkpoint()
     writers.write_partitioned_by(new, path, "report_date", mode="append")
     return new
 
 
-def backfill_late_alerts(messages: DataFrame, table_path: str, meters: float = 70.0, **metric) -> DataFrame:
+def backfill_late_alerts(
+    messages: DataFrame, table_path: str, record_path: str, meters: float = 70.0, **metric
+) -> DataFrame:
     """Append the alerts that live detection missed for lateness to the alert table; return them.
 
-    ``metric`` and ``candidate_radius_m`` measure with a caller's distance, as in the joins.
+    What was added is recorded at ``record_path``, with window and positions, so a second run over
+    the same messages adds nothing.  ``metric`` and ``candidate_radius_m`` measure with a caller's
+    distance, as in the joins.
     """
     session.shared_root(messages.sparkSession)
-    missed = late_alerts.missed_alerts(messages, meters, **metric).checkpoint()
-    writers.append_table(missed.select("MMSI1", "MMSI2", "haversine"), table_path)
-    return missed
+    missed = late_alerts.missed_alerts(messages, meters, **metric)
+    new = writers.missing_rows(missed, record_path, missed.columns).checkpoint()
+    writers.append_table(new.select("MMSI1", "MMSI2", "haversine"), table_path)
+    writers.append_table(new, record_path)
+    return new
 
 
 def replay_archive(reports: DataFrame, target: writers.TopicTarget) -> DataFrame:

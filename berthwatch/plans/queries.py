@@ -404,7 +404,7 @@ def late_alert_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts that live detection missed because a report came too late, added to an alert table."""
     session.configure(spark)
     work = session.new_work_dir(spark, "late-alerts")
-    return jobs.backfill_late_alerts(table(spark, folder, "report_messages"), f"{work}/alerts")
+    return jobs.backfill_late_alerts(table(spark, folder, "report_messages"), f"{work}/alerts", f"{work}/added")
 
 
 def late_messages(messages: DataFrame, lateness_s: int = 600) -> DataFrame:

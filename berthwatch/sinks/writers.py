@@ -69,6 +69,22 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").save(path)
 
 
+def missing_rows(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``keys``, NULLs included, are not in the table at ``path``; all if it does not exist."""
+    spark = df.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return df
+    held = spark.read.parquet(path).select(*[F.col(k).alias(f"_held_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_held_{k}")) for k in keys]
+    return df.join(held, same, "left_anti")
+
+
+def append_missing(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` the table does not hold yet."""
+    append_table(missing_rows(df, path, keys), path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a new file table; an existing one is an error, never replaced."""
     df.write.format(fmt).save(path)

@@ -338,9 +338,20 @@ def start_latest_positions(
     """Keep a table of every vessel's last known position current; read it with ``newest_table``.
 
     Each micro-batch writes the whole table, one row per vessel, to a folder of its own, so readers
-    always find a complete one.  Folders before the newest are no longer needed.
+    always find a complete one.  The newest two that this run wrote are kept.
     """
-    write = batch_folder_writer(folder)
+    write_once, made = batch_folder_writer(folder), []
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        path = f"{folder}/batch_id={batch_id}"
+        if _finished(rows.sparkSession, path):
+            return
+        write_once(rows, batch_id)
+        made.append(path)
+        if len(made) > 2:
+            old = rows.sparkSession._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            old.getFileSystem(rows.sparkSession._jsc.hadoopConfiguration()).delete(old, True)
+
     writer = (
         latest_positions(messages)
         .writeStream.outputMode("complete")

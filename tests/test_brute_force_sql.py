@@ -14,7 +14,7 @@ def test_query_matches_brute_force_sql(spark, sf001, name):
     assert_same(df, sf001, brute_force_sql.statement(name))
 
 
-@pytest.mark.parametrize("name", ["pairs_by_distance", "pairs_by_window", "report_quality_profile", "vessel_static_profile", "track_breaks", "interpolated_approaches", "sea_meeting_report", "late_alert_backfill"])
+@pytest.mark.parametrize("name", ["pairs_by_distance", "pairs_by_window", "report_quality_profile", "vessel_static_profile", "track_breaks", "interpolated_approaches", "sea_meeting_report", "late_alert_backfill", "collision_forecast", "silent_meetings", "route_deviation", "area_visits", "anchorage_clusters", "density_rollup", "clustered_archive"])
 def test_odd_tables_match_brute_force_sql(spark, odd, name):
     df = getattr(queries, name)(spark, odd)
     assert_same(df, odd, brute_force_sql.statement(name))

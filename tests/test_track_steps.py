@@ -75,7 +75,9 @@ def test_a_second_load_adds_nothing(spark, tmp_path):
     assert rows_of(added.select(F.col("report_date").cast("string"), "MMSI")) == [("2026-05-04", 1)]
     assert rows_of(spark.read.parquet(bad), "file_name", "line_no", "reason") == [("a.csv", 2, "bad_time"), ("a.csv", 2, "null_mmsi")]
     now = held.unionByName(spark.read.parquet(archive).drop("report_date"))
+    quarantined = rows_of(spark.read.parquet(bad))
     assert jobs.add_to_archive(exports, now, archive, bad).count() == 0
+    assert rows_of(spark.read.parquet(bad)) == quarantined
     assert spark.read.parquet(archive).count() == 1
     # A name that differs only in a space is another report.
     assert quality.not_held(held.withColumn("VesselName", F.lit("A ")), held.withColumn("VesselName", F.lit("A"))).count() == 1
@@ -95,5 +97,6 @@ def test_late_alerts_need_a_position_that_only_came_late(spark, tmp_path):
     # Each pair lies in two windows.
     assert got == sorted([(1, 3, 22.3), (3, 1, 22.3), (2, 3, 11.1), (3, 2, 11.1)] * 2)
     table = str(tmp_path / "alerts")
-    jobs.backfill_late_alerts(m, table)
-    assert rows_of(spark.read.parquet(table), "MMSI1", "MMSI2", "haversine") == got
+    for _ in range(2):  # the second run finds nothing new
+        jobs.backfill_late_alerts(m, table, str(tmp_path / "added"))
+        assert rows_of(spark.read.parquet(table), "MMSI1", "MMSI2", "haversine") == got
