@@ -31,7 +31,6 @@ def letters_only(text: str) -> bytes:
 
 def learn(
     labelled: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     excerpts: int = 128,
@@ -40,11 +39,11 @@ def learn(
     """A dictionary per language from at most ``excerpts`` excerpts of ``excerpt_chars`` characters.
 
     The bound keeps the model at some 64 KB a language whatever the corpus holds.  Rows are dealt
-    into ``excerpts`` buckets by a hash of their id, and each bucket gives its row with the
-    smallest hash, so the choice is random but the same in every run.  Only ids and labels are
-    read to choose; rows without a label or text are left out.
+    into ``excerpts`` buckets by a hash of their text, and each bucket gives its row with the
+    smallest hash, so the choice is random but the same in every run.  Rows without a label or text
+    are left out.
     """
-    mixed = F.xxhash64(F.col(id_col).cast("string"))
+    mixed = F.xxhash64(F.col(text_col))
     ranked = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), mixed.alias("mixed")
     )

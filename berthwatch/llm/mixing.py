@@ -2,7 +2,7 @@
 
 Every source is cut into ``blocks`` blocks by a hash of its rows, which is also their random
 order.  A source's target in words becomes an exact quota of blocks: whole passes over the
-source, then the first blocks of one more pass.  The blocks drawn are dealt to the output shards
+source, then the first blocks of one more pass, with smaller ones to fill up the last gap.  The blocks drawn are dealt to the output shards
 by a binary tree: each node sends a random half of its draws left and the rest right, so how many
 blocks of each source a shard gets follows the multivariate hypergeometric distribution, shard
 sizes differ by one draw at most, and no block copy is used twice.  Rows are then shuffled within
@@ -76,16 +76,18 @@ def plan(sized: DataFrame, weights: Sequence[int] = (1, 2, 3), shards: int = 64)
     """
     blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("words"))
     goals = targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights)
-    in_order = Window.partitionBy("source").orderBy("block")
-    reached = F.sum("words").over(in_order) - F.col("words") / 2
     passes = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
-    rest = F.col("target") - passes * F.col("source_size")
-    quotas = (
-        blocks.withColumn("reached", reached)
-        .alias("b")
-        .join(goals.alias("g"), F.col("b.source").eqNullSafe(F.col("g.source")))
-        .select("b.*", "source_size", "target")
-        .withColumn("copies", (passes + (F.col("reached") < rest).cast("int")).cast("int"))
+    # A source has a bounded number of blocks, so they can be gone through as one list.
+    listed = blocks.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("block", "words"))).alias("listed"))
+    chosen = (
+        listed.alias("l")
+        .join(goals.alias("g"), F.col("l.source").eqNullSafe(F.col("g.source")))
+        .select("l.*", "source_size", "target", passes.alias("passes"))
+        .withColumn("more", _filling("listed", F.col("target") - F.col("passes") * F.col("source_size")))
+    )
+    extra = F.array_contains("more", F.col("block")).cast("int")
+    quotas = chosen.select("*", F.inline("listed")).select(
+        "source", "block", "words", "source_size", "target", (F.col("passes") + extra).cast("int").alias("copies")
     )
     draws = quotas.withColumn(
         "copy", F.explode_outer(F.when(F.col("copies") > 0, F.sequence(F.lit(1), F.col("copies"))))
@@ -99,6 +101,32 @@ def plan(sized: DataFrame, weights: Sequence[int] = (1, 2, 3), shards: int = 64)
     )
 
 
+def _filling(blocks: str, words: Column) -> Column:
+    """Blocks that hold about ``words`` words: in their order, each one that still fits is taken.
+
+    Last, the smallest block left over is added if that brings the sum closer.
+    """
+    start = F.struct(words.cast("double").alias("left"), F.array().cast("array<bigint>").alias("taken"))
+
+    def take(so_far: Column, b: Column) -> Column:
+        fits = (so_far["left"] > 0) & (b["words"] <= so_far["left"])
+        return F.when(
+            fits,
+            F.struct(
+                (so_far["left"] - b["words"]).alias("left"),
+                F.concat(so_far["taken"], F.array(b["block"].cast("bigint"))).alias("taken"),
+            ),
+        ).otherwise(so_far)
+
+    def finish(end: Column) -> Column:
+        others = F.filter(blocks, lambda b: ~F.array_contains(end["taken"], b["block"].cast("bigint")) & (b["words"] > 0))
+        smallest = F.array_min(F.transform(others, lambda b: F.struct(b["words"], b["block"].cast("bigint").alias("block"))))
+        closer = F.coalesce(smallest["words"] < 2 * end["left"], F.lit(False))
+        return F.when(closer, F.concat(end["taken"], F.array(smallest["block"]))).otherwise(end["taken"])
+
+    return F.aggregate(blocks, start, take, finish)
+
+
 def _deal(draws: DataFrame, shards: int) -> DataFrame:
     """``draws`` with ``shard``: halves of halves, each a random choice of its node's draws."""
     if shards < 1 or shards & (shards - 1):
@@ -134,8 +162,8 @@ def mix(
     same = F.col(f"row.`{source_col}`").eqNullSafe(F.col("in_source")) & (F.col("block") == F.col("in_block"))
     return (
         rows.join(where, same)
-        .select("row", F.explode("shards").alias("shard"))
-        .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(SEED), "row"))
+        .select("row", F.posexplode("shards").alias("copy", "shard"))
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions(F.xxhash64(F.lit(SEED), "row", "copy"))
         .select("row.*", "shard")
     )
