@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from berthwatch.llm import simhash, substrings
 
@@ -67,7 +68,7 @@ def test_passages_that_repeat_across_texts(spark):
         rows[i] = (i, f"{texts[i][:600]} {shared} {texts[i][600:]}", None, None)
     for i in (8, 9):
         rows[i] = (i, f"{texts[i]} {short} {words(rng, 30)}", None, None)
-    rows += [(50, None, None, None), (51, "", None, None), (None, rows[5][1], None, None), rows[3]]
+    rows += [(50, None, None, None), (51, "", None, None), rows[3]]
     docs = spark.createDataFrame(rows, DOCS)
     found = substrings.repeated_passages(docs).collect()
     assert {(r.doc_id, r.first_id) for r in found} == {(17, 5), (30, 5)}
@@ -85,3 +86,58 @@ def test_passages_that_repeat_across_texts(spark):
 def test_hashes_remember_only_the_last_bytes():
     one, other = np.frombuffer(b"abc" + b"x" * 40, np.uint8), np.frombuffer(b"zz" + b"x" * 40, np.uint8)
     assert (substrings.gear_hashes(one)[-20:] == substrings.gear_hashes(other)[-20:]).all()
+
+
+def test_whole_copies_are_found_from_the_shortest_passage_on():
+    rng = random.Random(8)
+    for n in (25, 30, 40, 60):
+        for _ in range(50):
+            text = words(rng, n).encode()
+            start, end, _ = substrings.chunks(text, 25, 4)
+            covered = np.zeros(len(text), bool)
+            for s, e in zip(start, end):
+                covered[s:e] = True
+                assert len(text[s:e].split()) >= 25
+            assert (covered | (np.frombuffer(text, np.uint8) == 32)).all()
+    assert substrings.chunks(words(rng, 24).encode(), 25, 4)[2] == []
+
+
+def test_passages_within_other_text_share_a_chunk():
+    rng = random.Random(9)
+    found = {}
+    for n in (40, 52):
+        hits = 0
+        for _ in range(300):
+            passage = words(rng, n)
+            one, other = (f"{words(rng, 50)} {passage} {words(rng, 50)}".encode() for _ in range(2))
+            hits += bool(set(substrings.chunks(one, 25, 4)[2]) & set(substrings.chunks(other, 25, 4)[2]))
+        found[n] = hits / 300
+    assert found[40] > 0.9 and found[52] > 0.97
+
+
+def test_text_without_spaces_or_variety_is_cut_too():
+    rng = random.Random(10)
+    han = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))  # random characters, no real text
+    one, other = (("前言" * k + han + "後記").encode() for k in (3, 8))
+    assert set(substrings.chunks(one, 25, 4)[2]) & set(substrings.chunks(other, 25, 4)[2])
+    start, end, _ = substrings.chunks(one, 25, 4)
+    assert all(one[s:e].decode() for s, e in zip(start, end))  # no character is cut in two
+    for text in ("same " * 2000, "x" * 9000, "one line of a list\n" * 300):
+        start, end, digests = substrings.chunks(text.encode(), 25, 4)
+        assert len(set(digests)) < len(digests) and end[-1] == len(text.rstrip())
+        again = substrings._seen_before(start, end, digests)
+        assert not again[0] and sum(again) > 0
+
+
+def test_cuts_leave_other_texts_of_the_same_id_alone(spark):
+    rng = random.Random(11)
+    shared, apart, more = words(rng, 80), words(rng, 90), words(rng, 70)
+    rows = [(1, shared), (2, shared), (2, apart), (2, None), (None, more), (None, apart[:9]), (3, more), (4, "a " * 900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit("kept"))
+    found = substrings.remove_repeats(docs)
+    assert found.columns == docs.columns
+    texts = sorted(((r.doc_id, r.text) for r in found.where("doc_id < 4 or doc_id is null").collect()), key=str)
+    expected = [(1, shared), (2, ""), (2, apart), (2, None), (None, more), (None, apart[:9]), (3, "")]
+    assert texts == sorted(expected, key=str)
+    left = found.where("doc_id = 4").first().text
+    assert 25 <= len(left.split()) < 100
