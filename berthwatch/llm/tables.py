@@ -23,9 +23,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     Later steps read the files, so a lost executor never repeats the work behind them.  The
     files stay until the shared folder is cleared, since the returned frame is read lazily.
     """
+    return written(df, name)[0]
+
+
+def written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``saved`` with the new folder, for steps that ``delete`` it once the next one stands."""
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``written`` made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def texts(df: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Conversations from messages that quote each other.
 
 Replies in mail and forums repeat what they answer, line by line behind ``>``, and quotes nest.
-Each message is cut into passages of equal quote depth.  A quoted passage, normalised and hashed,
-is joined to the message that wrote it: the latest earlier one with the same passage of its own.
-The source of the shallowest quote found is the message replied to.  Following these links to
-their start gives the conversation and the reply depth; the text is returned without its quotes.
-
-All steps are DataFrame operations.  A passage that very many messages share is spread by ranges
-of ids, so no task has to sort all of its occurrences.
+Each message is cut into passages of equal quote depth.  A passage is normalised and hashed whole, by
+paragraph and by line, so a reply may quote all of a message, wrap it anew, pick one line or answer
+between the lines.  Each quoted piece is joined to the latest earlier message that wrote it, and the
+message that wrote at least half of a passage is its source.  The source of the shallowest quote
+is the message replied to.  Following these links to their start gives the conversation and the
+reply depth; the text is returned without its quotes.
+
+All steps are DataFrame operations.  Pieces are sorted over all tasks in ranges of equal size, so one
+that very many messages share is spread too.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from berthwatch.llm.tables import saved
+from berthwatch.llm.tables import delete, saved, written
 from berthwatch.operators.sequence import dense_sequence
 
 MARKS = r"^(?:[ \t]?>)+[ \t]?"
-RANGE_BITS = 12  # ids in one range of a shared passage: 4,096
+WHOLE = 1000  # share of a passage that is all of it
 
 
 def passages(text: str | Column) -> Column:
@@ -65,39 +67,53 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def _sources(written: DataFrame, quoted: DataFrame) -> DataFrame:
-    """``quoted`` (digest, id, depth) with ``source``: the latest earlier id that wrote the digest."""
-    both = written.select("digest", "id", F.lit(None).cast("int").alias("depth"), F.col("id").alias("wrote")).unionByName(
-        quoted.select("digest", "id", "depth", F.lit(None).cast("long").alias("wrote"))
+def _pieces(messages: DataFrame) -> DataFrame:
+    """(id, depth, digest, share): every passage, paragraph and line, with its share of the passage."""
+    runs = messages.select("id", F.explode("passages").alias("passage")).select(
+        "id", "passage.depth", "passage.text", F.length(normalised(F.col("passage.text"))).alias("size")
     )
-    both = both.withColumn("range", F.shiftright("id", RANGE_BITS))
+    text = F.col("text")
+    cut = F.flatten(F.array(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
+    pieces = runs.where("size > 0").select("id", "depth", "size", F.explode(cut).alias("piece"))
+    pieces = pieces.select("id", "depth", "size", normalised(F.col("piece")).alias("piece")).where("piece != ''")
+    share = F.floor(F.length("piece") * WHOLE / F.col("size"))
+    return pieces.groupBy("id", "depth", F.xxhash64("piece").alias("digest")).agg(F.max(share).alias("share"))
+
+
+def _sources(pieces: DataFrame) -> DataFrame:
+    """Quoted ``pieces`` (id, depth, share) with ``source``: the latest earlier id that wrote the same."""
+    wrote = F.when(F.col("depth") == 0, F.col("id"))
+    # Partitions follow digest and id, so their numbers cut a common digest into ranges of ids.
+    spread = pieces.withColumn("wrote", wrote).repartitionByRange("digest", "id")
+    both = saved(spread.withColumn("range", F.spark_partition_id()), "pieces")
     within = Window.partitionBy("digest", "range").orderBy("id").rangeBetween(Window.unboundedPreceding, -1)
-    near = both.withColumn("near", F.max("wrote").over(within)).where(F.col("depth").isNotNull())
+    near = both.withColumn("near", F.max("wrote").over(within)).where("depth > 0")
     ranges = both.groupBy("digest", "range").agg(F.max("wrote").alias("wrote"))
     before = Window.partitionBy("digest").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     earlier = ranges.select("digest", "range", F.max("wrote").over(before).alias("earlier"))
     return near.join(earlier, ["digest", "range"]).select(
-        "id", "depth", F.coalesce("near", "earlier").alias("source")
+        "id", "depth", "share", F.coalesce("near", "earlier").alias("source")
     )
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """(id, parent) of each message (id, passages) that quotes an earlier one."""
-    parts = messages.select("id", F.explode("passages").alias("passage")).select(
-        "id", "passage.depth", normalised(F.col("passage.text")).alias("text")
-    )
-    parts = parts.where(F.col("text") != "").select("id", "depth", F.xxhash64("text").alias("digest"))
-    parts = parts.distinct()
-    found = _sources(parts.where("depth = 0"), parts.where("depth > 0")).where(F.col("source").isNotNull())
-    best = F.max_by("source", F.struct(-F.col("depth"), F.col("source")))
-    return found.groupBy("id").agg(best.alias("parent"))
+    """(id, parent) of each message (id, passages) that quotes an earlier one.
+
+    Where several messages wrote what is quoted at one depth, the one that wrote most of it is the
+    parent, and of equals the latest.  A source that wrote less than half of a passage, such as
+    only its greeting, does not count.
+    """
+    found = _sources(_pieces(messages)).where(F.col("source").isNotNull())
+    shares = found.groupBy("id", "depth", "source").agg(F.sum("share").alias("share"))
+    best = F.max_by("source", F.struct(-F.col("depth"), F.col("share"), F.col("source")))
+    return shares.where(F.col("share") >= WHOLE // 2).groupBy("id").agg(best.alias("parent"))
 
 
 def _roots(links: DataFrame) -> DataFrame:
     """(id, root, depth) of every message with a parent, by doubling the steps taken each time."""
     # Parents have smaller ids, so every chain ends, at a message without a parent.
     first = links.select("id", F.col("parent").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
-    steps = saved(first, "replies")
+    steps, folder = written(first, "replies")
     while steps.where("open").limit(1).count():
         onward = steps.select(
             F.col("id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more")
@@ -108,7 +124,9 @@ def _roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.col("next").isNotNull().alias("open"),
         )
-        steps = saved(moved.unionByName(steps.where("not open")), "replies")
+        done = folder
+        steps, folder = written(moved.unionByName(steps.where("not open")), "replies")
+        delete(links.sparkSession, done)
     return steps.drop("open")
 
 
