@@ -69,15 +69,18 @@ def normalised(text: Column) -> Column:
 
 def _pieces(messages: DataFrame) -> DataFrame:
     """(id, depth, digest, share): every passage, paragraph and line, with its share of the passage."""
-    runs = messages.select("id", F.explode("passages").alias("passage")).select(
-        "id", "passage.depth", "passage.text", F.length(normalised(F.col("passage.text"))).alias("size")
-    )
+    runs = messages.select("id", F.explode("passages").alias("run")).select("id", "run.depth", "run.text")
     text = F.col("text")
     cut = F.flatten(F.array(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
-    pieces = runs.where("size > 0").select("id", "depth", "size", F.explode(cut).alias("piece"))
-    pieces = pieces.select("id", "depth", "size", normalised(F.col("piece")).alias("piece")).where("piece != ''")
-    share = F.floor(F.length("piece") * WHOLE / F.col("size"))
-    return pieces.groupBy("id", "depth", F.xxhash64("piece").alias("digest")).agg(F.max(share).alias("share"))
+
+    def sized(pieces: Column) -> Column:
+        # The first piece is the whole passage.
+        return F.transform(pieces, lambda p: F.struct(p.alias("text"), F.length(F.get(pieces, 0)).alias("size")))
+
+    every = F.flatten(F.transform(F.array(F.transform(F.array_distinct(cut), normalised)), sized))
+    pieces = runs.select("id", "depth", F.explode(every).alias("piece")).where("piece.text != ''")
+    share = F.floor(F.length("piece.text") * WHOLE / F.col("piece.size"))
+    return pieces.groupBy("id", "depth", F.xxhash64("piece.text").alias("digest")).agg(F.max(share).alias("share"))
 
 
 def _sources(pieces: DataFrame) -> DataFrame:
