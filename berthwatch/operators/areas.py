@@ -3,7 +3,8 @@
 Every area is covered with small cells.  Cells that no edge comes near lie wholly inside or outside;
 positions in an inside cell need no further test.  Only in cells along the outline is a position
 tested against the polygon itself.  Large areas get larger cells, so none has more than a few
-thousand.
+thousand.  A cell along the outline carries the few edges that decide about its positions, other cells
+none, so that the cells stay small and can be joined without ever being held as a whole.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from berthwatch.operators.steps import usable_positions
 FINEST = 16
 # Cells along the longer side of an area, at most.
 ACROSS = 64
+# Areas that one task covers with cells.
+AREAS_AT_ONCE = 64
 
 
 def polygon_edges(outline: Column | str) -> Column:
@@ -65,8 +68,8 @@ def _around(column: Column, level: Column) -> Column:
     return F.pmod(column, F.pow(F.lit(2.0), FINEST - level).cast("long"))
 
 
-def area_cells(areas: DataFrame) -> DataFrame:
-    """area_id, name, edges, level, cell_lat, cell_lon and whether the cell is ``whole`` inside the area."""
+def area_boxes(areas: DataFrame) -> DataFrame:
+    """area_id, name, edges, extent (reach, south, north) and level of the cells of every sound area."""
     first = F.col("outline")[0]["LON"]
 
     def follow(seen: Column, e: Column) -> Column:
@@ -78,33 +81,57 @@ def area_cells(areas: DataFrame) -> DataFrame:
     boxes = (
         areas.select("area_id", "name", "outline", polygon_edges("outline").alias("edges"))
         .where("edges IS NOT NULL")
+        .distinct()
         .select("area_id", "name", "edges", reach.alias("reach"), F.array_min(lats).alias("south"), F.array_max(lats).alias("north"))
     )
     longer = F.greatest(F.col("north") - F.col("south"), F.col("reach.east") - F.col("reach.west"))
     cells = longer / 360 * (1 << FINEST) / ACROSS
     level = F.least(F.greatest(F.ceil(F.log2(F.greatest(cells, F.lit(1.0)))), F.lit(0)), F.lit(FINEST)).cast("int")
+    return boxes.withColumn("level", level)
+
+
+def area_cells(boxes: DataFrame) -> DataFrame:
+    """area_id, name, level, cell_lat, cell_lon and whether the cell is ``whole`` inside the area.
+
+    In other cells ``edges`` holds those that ``inside`` needs for positions in the cell.
+    """
     at = F.col("level")
-    covered = (
-        boxes.withColumn("level", level)
-        .withColumn("cell_lat", F.explode(F.sequence(_cell(F.col("south"), at), _cell(F.col("north"), at))))
-        .withColumn("column", F.explode(F.sequence(_cell(F.col("reach.west"), at), _cell(F.col("reach.east"), at))))
-        .select("area_id", "name", "edges", "level", "cell_lat", _around(F.col("column"), at).alias("cell_lon"))
-        .distinct()
-        .withColumn("half", 180.0 / F.pow(F.lit(2.0), FINEST - at))
-        .withColumn("lat", (2 * F.col("cell_lat") + 1) * F.col("half"))
+    first_column, last_column = (_cell(F.col(f"reach.{side}"), at) for side in ("west", "east"))
+    around = F.pow(F.lit(2.0), FINEST - at).cast("long")
+    half = 180.0 / F.pow(F.lit(2.0), FINEST - at)
+    # A little more than half a cell, so that rounding leaves no edge out.
+    margin = F.col("half") * 1.001
+
+    def east_of(lon: Column) -> Column:
+        return F.pmod(lon + 180, F.lit(360.0)) - 180
+
+    def beside(e: Column) -> Column:
+        """Whether an edge shares no meridian with the column of cells."""
+        width = east_of(e["b"]["LON"] - e["a"]["LON"])
+        return F.abs(east_of(e["a"]["LON"] + width / 2 - F.col("lon"))) > F.abs(width) / 2 + margin
+
+    # The edges are sorted out for a column of cells first and then for the few that are left in each cell.
+    columns = (
+        boxes.withColumn("column", F.explode(F.sequence(first_column, F.least(last_column, first_column + around - 1))))
+        .select("area_id", "name", "edges", "south", "north", "level", _around(F.col("column"), at).alias("cell_lon"), half.alias("half"))
         .withColumn("lon", short_way((2 * F.col("cell_lon") + 1) * F.col("half")))
+        .withColumn("edges", F.filter("edges", lambda e: ~beside(e)))
     )
+    covered = columns.withColumn(
+        "cell_lat", F.explode(F.sequence(_cell(F.col("south"), at), _cell(F.col("north"), at)))
+    ).withColumn("lat", (2 * F.col("cell_lat") + 1) * F.col("half"))
+
+    def north_of(e: Column, lat: Column) -> Column:
+        return F.greatest(e["a"]["LAT"], e["b"]["LAT"]) >= lat
 
     def near(e: Column) -> Column:
-        west, north = short_way(e["a"]["LON"] - F.col("lon")), e["a"]["LAT"] - F.col("lat")
-        east, south = west + short_way(e["b"]["LON"] - e["a"]["LON"]), e["b"]["LAT"] - F.col("lat")
-        # A little more than half a cell, so that rounding leaves no edge out.
-        reach = F.col("half") * 1.001
-        beside = (F.least(west, east) > reach) | (F.greatest(west, east) < -reach)
-        return ~(beside | (F.least(north, south) > reach) | (F.greatest(north, south) < -reach))
+        return north_of(e, F.col("lat") - margin) & (F.least(e["a"]["LAT"], e["b"]["LAT"]) <= F.col("lat") + margin)
 
     judged = covered.withColumn("whole", ~F.exists("edges", near))
-    return judged.where(~F.col("whole") | inside("edges", F.col("lat"), F.col("lon"))).drop("half", "lat", "lon")
+    needed = F.when(~F.col("whole"), F.filter("edges", lambda e: north_of(e, F.col("lat") - margin)))
+    return judged.where(~F.col("whole") | inside("edges", F.col("lat"), F.col("lon"))).select(
+        "area_id", "name", needed.alias("edges"), "level", "cell_lat", "cell_lon", "whole"
+    )
 
 
 def area_visits(reports: DataFrame, areas: DataFrame) -> DataFrame:
@@ -113,13 +140,16 @@ def area_visits(reports: DataFrame, areas: DataFrame) -> DataFrame:
     Areas whose outline is NULL, has fewer than three corners or a corner without a valid position
     have no visits.
     """
-    cells = area_cells(areas)
-    levels = [r.level for r in cells.select("level").distinct().collect()]
+    boxes = area_boxes(areas)
+    found = boxes.groupBy("level").count().collect()
+    levels, tasks = [r["level"] for r in found], sum(r["count"] for r in found) // AREAS_AT_ONCE + 1
+    cells = area_cells(boxes.repartition(tasks, "area_id"))
     at = F.col("level")
     track = numbered(usable_positions(reports)).withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>"))).select(
         "*", _cell(F.col("LAT"), at).alias("cell_lat"), _around(_cell(F.col("LON"), at), at).alias("cell_lon")
     )
-    there = track.join(cells, ["level", "cell_lat", "cell_lon"]).where(
+    # A few areas become many cells, which the planner cannot foresee, so it must not broadcast them.
+    there = track.join(cells.hint("merge"), ["level", "cell_lat", "cell_lon"]).where(
         F.col("whole") | inside("edges", F.col("LAT"), F.col("LON"))
     )
     visits = runs(there, ["area_id", "name", "MMSI"])

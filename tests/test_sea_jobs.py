@@ -45,6 +45,27 @@ def test_visits_to_an_area_across_the_antimeridian(spark):
     ]
 
 
+def test_cells_carry_only_the_edges_they_need(spark):
+    rng = random.Random(3)
+    turns = [2 * math.pi * i / 300 for i in range(300)]
+    star = [(10 + r * math.sin(t), 20 + r * math.cos(t)) for t, r in ((t, rng.uniform(0.5, 1.0)) for t in turns)]
+    shapes = area_frame(spark, [(1, "star", outline(*star))])
+    cells = areas.area_cells(areas.area_boxes(shapes)).collect()
+    assert all(c.edges is None for c in cells if c.whole) and any(c.whole for c in cells)
+    assert max(len(c.edges) for c in cells if not c.whole) < 60
+
+    def within(lat, lon):
+        odd = False
+        for (y, x), (v, u) in zip(star, star[1:] + star[:1]):
+            odd ^= (x > lon) != (u > lon) and y + (v - y) * (lon - x) / (u - x) > lat
+        return odd
+
+    # One vessel per position, so that every position inside is a visit.
+    track = [(i, DAY + "00:00:00", rng.uniform(8.9, 11.1), rng.uniform(18.9, 21.1)) for i in range(3000)]
+    visits = areas.area_visits(reports(spark, track), shapes)
+    assert {r.mmsi for r in visits.collect()} == {i for i, _, lat, lon in track if within(lat, lon)}
+
+
 def test_long_runs_are_joined_from_pieces(spark, monkeypatch):
     monkeypatch.setattr(runs, "PIECE_ROWS", 10)
     rows = spark.range(200).where("id NOT IN (55, 120, 121)").select(
