@@ -1,9 +1,9 @@
 """Collision warning: vessels that will pass close to each other if they keep speed and course.
 
 Comparing all vessels of a minute with each other would not scale, and neither would a search around
-where they are now, since they may meet kilometres away.  The time ahead is therefore cut into slices.
-In each slice a vessel sweeps a small strip of sea, and is entered in the cells that the strip
-touches.  Two vessels that meet share a cell in the slice in which they meet.
+where they are now, since they may meet kilometres away.  In the time ahead a vessel sweeps a strip of
+sea, and is entered in the cells that the strip touches.  Two vessels that meet share the cell in which
+they meet.  Most vessels lie still or sail less than a cell, so they are entered once or twice.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ from berthwatch.functions.time import parse_event_time
 KNOT = 1852 / 3600
 # SOG and COG from here on mean "not available".
 NO_SPEED, NO_COURSE = 102.3, 360.0
-# Height of a cell in degrees of latitude, about two kilometres, and slices of the time ahead.
-CELL_DEG = 0.02
-SLICES = 4
+# Height of a cell in degrees of latitude, about four kilometres.
+CELL_DEG = 0.04
 # Added to every strip so that rounding loses no meeting.
 _MARGIN_DEG = 1e-9
 _DEG_PER_M = math.degrees(1 / EARTH_RADIUS_M)
@@ -40,13 +39,13 @@ def moving_vessels(reports: DataFrame, max_age_s: int = 180) -> DataFrame:
     )
     state = F.struct("LAT", "LON", "SOG", "COG")
     timed = reports.where(usable).select("MMSI", F.unix_seconds(parse_event_time("BaseDateTime")).alias("t"), state.alias("state"))
-    at_once = timed.where("t IS NOT NULL").groupBy("MMSI", "t").agg(F.min("state").alias("state"), F.max("state").alias("other"))
     minutes = F.sequence(F.ceil(F.col("t") / 60), F.ceil((F.col("t") + max_age_s) / 60) - 1)
+    # Both find the latest time; the states then are the largest and the smallest of that time.
     latest = (
-        at_once.select("MMSI", "t", "state", (F.col("state") == F.col("other")).alias("clear"), F.explode(minutes).alias("minute"))
+        timed.where("t IS NOT NULL").select("MMSI", "t", "state", F.explode(minutes).alias("minute"))
         .groupBy("minute", "MMSI")
-        .agg(F.max(F.struct("t", "clear", "state")).alias("last"))
-        .where("last.clear")
+        .agg(F.max(F.struct("t", "state")).alias("last"), F.min(F.struct(-F.col("t"), "state")).alias("other"))
+        .where(F.col("last.state") == F.col("other.state"))
     )
     speed, course = F.col("last.state.SOG") * KNOT, F.radians("last.state.COG")
     return latest.select(
@@ -66,10 +65,8 @@ def _column(lon: Column, band: Column) -> Column:
 
 
 def _swept_cells(vessels: DataFrame, meters: float, ahead_s: int, max_age_s: int) -> DataFrame:
-    """Every vessel once per slice, band and cell that it comes within ``meters`` of."""
-    step = ahead_s / SLICES
-    slices = vessels.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    times = [F.col("age") + F.col("slice") * step, F.col("age") + (F.col("slice") + 1) * step]
+    """Every vessel once per band and cell that it comes within ``meters`` of."""
+    times = [F.col("age"), F.col("age") + ahead_s]
     # Lengths in longitude are taken at the mean latitude of two vessels, which is at most so far off.
     off = math.degrees((2 * NO_SPEED * KNOT * (ahead_s + max_age_s) + meters) / EARTH_RADIUS_M) / 2
     away = F.abs("LAT")
@@ -79,16 +76,16 @@ def _swept_cells(vessels: DataFrame, meters: float, ahead_s: int, max_age_s: int
     lons = [F.col("LON") + F.col("east") * t * _DEG_PER_M / c for t in times for c in (narrow, wide)]
     tall = meters * _DEG_PER_M + _MARGIN_DEG
     broad = F.lit(meters * _DEG_PER_M) / narrow + _MARGIN_DEG
-    strips = slices.select(
-        *vessels.columns, "slice",
+    strips = vessels.select(
+        *vessels.columns,
         (F.least(*lons) - broad).alias("west"), (F.greatest(*lons) + broad).alias("east_end"),
         F.explode(F.sequence(F.floor((F.least(*lats) - tall) / CELL_DEG), F.floor((F.greatest(*lats) + tall) / CELL_DEG))).alias("band"),
     )
     around, first = _columns_in_band(F.col("band")), _column(F.col("west"), F.col("band"))
     last = F.least(_column(F.col("east_end"), F.col("band")), first + around - 1)
     return strips.select(
-        *vessels.columns, "slice", "band", around.alias("around"), F.explode(F.sequence(first, last)).alias("column")
-    ).select(*vessels.columns, "slice", "band", F.pmod("column", "around").alias("column"))
+        *vessels.columns, "band", around.alias("around"), F.explode(F.sequence(first, last)).alias("column")
+    ).select(*vessels.columns, "band", F.pmod("column", "around").alias("column"))
 
 
 def collision_forecast(reports: DataFrame, meters: float = 200.0, ahead_s: int = 600, max_age_s: int = 180) -> DataFrame:
@@ -101,7 +98,7 @@ def collision_forecast(reports: DataFrame, meters: float = 200.0, ahead_s: int =
     moving = vessels.where("north <> 0 OR east <> 0")
     a = _swept_cells(moving, 0.0, ahead_s, max_age_s)
     b = _swept_cells(vessels, meters, ahead_s, max_age_s)
-    keys = ["minute", "slice", "band", "column"]
+    keys = ["minute", "band", "column"]
     a = a.select(*keys, *[F.col(c).alias(f"{c}_a") for c in vessels.columns if c != "minute"])
     b = b.select(*keys, *[F.col(c).alias(f"{c}_b") for c in vessels.columns if c != "minute"])
     # Two moving vessels find each other once; one that lies still is only found.
@@ -125,8 +122,7 @@ def collision_forecast(reports: DataFrame, meters: float = 200.0, ahead_s: int =
     lat = F.col("LAT_a") + F.col("north_a") * moved * _DEG_PER_M
     lon = F.col("LON_a") + F.col("east_a") * moved * _DEG_PER_M / F.col("flat")
     here = (
-        (F.col("slice") == F.least(F.floor(F.col("soon") / (ahead_s / SLICES)), F.lit(SLICES - 1)))
-        & (F.col("band") == F.floor(lat / CELL_DEG))
+        (F.col("band") == F.floor(lat / CELL_DEG))
         & (F.col("column") == F.pmod(_column(lon, F.col("band")), _columns_in_band(F.col("band"))))
     )
     return near.where(here).select(

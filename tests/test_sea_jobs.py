@@ -121,6 +121,13 @@ def test_vessels_on_collision_course(spark, lat, lon):
     assert got[(1, 3)] == pytest.approx((400, 150), abs=2) and got[(2, 3)] == pytest.approx((200, 150), abs=2)
 
 
+def test_a_vessel_lying_still_is_entered_in_one_cell(spark):
+    still = spark.createDataFrame(
+        [(0, 1, 10.02, 20.02, 0, 0.0, 0.0)], "minute long, MMSI int, LAT double, LON double, age long, north double, east double"
+    )
+    assert forecast._swept_cells(still, 200.0, 600, 180).count() == 1
+
+
 def test_places_equal_a_comparison_of_all_stops(spark):
     rng = random.Random(4)
     rows = []
