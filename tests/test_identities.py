@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from berthwatch.operators import identities
@@ -58,3 +59,25 @@ def test_units_go_on_in_the_next_period(spark):
     got = identities.split_identities(reports(spark, rows)).orderBy("mmsi", "event_time").collect()
     assert [(r.mmsi, r.LAT, r.unit) for r in got] == [(5, 10.0, 1), (5, 11.0, 2), (5, 11.001, 2), (5, 10.002, 1), (6, 0.0, 1)]
     assert identities.split_identities(reports(spark, rows[-2:])).count() == 0
+
+
+def test_quiet_periods_share_a_turn(spark, monkeypatch):
+    rows = [(5, f"2026-05-{day:02}T{hour:02}:00:00", 10.0 * (hour % 2), 20.0) for day in range(1, 5) for hour in range(4)]
+    found = []
+    for most in (identities.REPORTS_AT_ONCE, 8, 1):
+        monkeypatch.setattr(identities, "REPORTS_AT_ONCE", most)
+        found.append(sorted(map(tuple, identities.split_identities(reports(spark, rows)).collect())))
+    assert found[0] == found[1] == found[2] and len(found[0]) == len(rows)
+    monkeypatch.setattr(identities, "REPORTS_AT_ONCE", 8)
+    assert identities._turns([(3, 4), (1, 4), (2, 4), (9, 20), (10, 1)]) == [(1, 2), (3, 3), (9, 9), (10, 10)]
+
+
+@pytest.mark.parametrize("units", [1, 4, 150])
+def test_units_of_any_number_equal_a_plain_loop(units):
+    rng = np.random.default_rng(units)
+    homes, own = rng.uniform([-60, -180], [60, 180], (units, 2)), rng.integers(0, units, 1200)
+    places = homes[own] + rng.normal(0, 0.003, (1200, 2))
+    rows = sorted((float(t), *map(float, p)) for t, p in zip(rng.integers(0, 3000, 1200), places))
+    expected = by_hand([(1, *r) for r in rows])
+    got = identities._units_of(np.array(rows), np.zeros((0, 3)), 1000.0, 50.0)
+    assert got.tolist() == [expected[(1, *r)] for r in rows]
