@@ -8,7 +8,7 @@ from berthwatch import session
 from berthwatch.plans import queries
 
 
-@pytest.mark.parametrize("name", ["report_quality_profile", "report_dedupe"])
+@pytest.mark.parametrize("name", ["report_quality_profile", "report_dedupe", "windowed_positions"])
 def test_grouping_queries_read_small_pieces(spark, sf0001, name):
     before = spark.conf.get(session.SCAN_CONF)
     try:
