@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from berthwatch import session
-from berthwatch.operators import quality
+from berthwatch.operators import proximity, quality
 from berthwatch.plans import queries
 from berthwatch.schema import REPORT_COLUMNS
 
@@ -23,7 +23,7 @@ def test_grouping_queries_read_small_pieces(spark, sf0001, name):
         spark.conf.set(session.SCAN_CONF, before)
 
 
-@pytest.mark.parametrize("group", [quality.dedupe])
+@pytest.mark.parametrize("group", [quality.dedupe, proximity.windowed_positions])
 def test_grouped_reports_spread_over_more_tasks_as_they_grow(spark, group):
     own = {"MMSI": "int(id)", "BaseDateTime": "'2026-05-04T12:00:00'", "LAT": "double(id % 90)"}
     reports = spark.range(20_000).selectExpr(*[f"{own.get(c, 'double(0)')} AS {c}" for c in REPORT_COLUMNS])
