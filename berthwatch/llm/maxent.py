@@ -2,14 +2,18 @@
 
 The model gives every token a probability from what stands before it:
 
-    P(word | before) = P(class of word | before) * P(word | class)
+    P(word | before) = P(class of word | before) * P(word | class, before)
 
 The first factor is a softmax over few classes whose weights are looked up by features of the
 context: the previous word, the one before it (a skip feature) and both together (a bigram),
-hashed into a fixed number of rows.  The second is the word's smoothed share of its class.  The
-``head`` most frequent words are put into classes by their letters; all rarer words form one more
-class, which also holds the chance of a word never seen.  All words known and one unknown add up
-to a probability of 1, as in the unigram baseline, so the two scores compare.
+hashed into a fixed number of rows.  The second leads through a binary tree of the class's words
+and is the product of one logistic choice a node.  Each choice starts from the counts below the
+node and is moved by weights of the same features, hashed together with the node.
+
+The ``head`` most frequent words are put into classes by their letters.  All rarer words form one
+more class, whose tree ends at families of words with the same ending; within a family a word has
+its smoothed share, and so has a word never seen.  All words known and one unknown a family add up
+to a probability of 1.
 
 Training is spread over the cluster.  In every round each task follows the gradient over its own
 documents from the common weights; the changes, weighted by how often each feature occurred, are
@@ -20,8 +24,10 @@ training documents and stay distributed, and only the head is ever sent to tasks
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from heapq import heapify, heappop, heappush
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +45,12 @@ CLASSES = 24
 ROWS = 1 << 14  # of the hashed bigram feature
 ROUNDS = 2
 CHUNK = 1 << 15  # tokens handled at once
-SLAB = 2_048  # rows of weights that travel together
+RATE = 0.5  # of learning the choices within classes
+CELLS = 1 << 19  # weights of the choices within classes
+FAMILIES = 251  # of rarer words, at most
+FAMILY_WORDS = 1_000  # that a family has on average, at least
+SLAB = 2_048  # rows of class weights that travel together
+CELL_SLAB = 1 << 16  # weights of choices that travel together
 COUNTED_WORDS = 1_000_000
 FAN_IN = 128  # changes added up in one go; three times over, that serves two million tasks
 
@@ -49,6 +60,15 @@ def digest(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word)
 
 
+def family(word: bytes, families: int) -> int:
+    """The family of a rarer word, by its last two bytes; ``_family`` is the same as a column."""
+    return crc32(word[-2:]) % families
+
+
+def _family(word: str, families: int) -> Column:
+    return F.crc32(F.substring(word, -2, 2)) % families
+
+
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(word binary, n) over all texts, lower-cased in ASCII; the empty word counts the texts' ends."""
 
@@ -86,33 +106,76 @@ def letter_classes(words: list[bytes], weights: np.ndarray, classes: int) -> np.
     return near
 
 
+@dataclass
+class Paths:
+    """Each leaf's way through the tree of its class: the nodes and the log odds of the side taken."""
+
+    starts: np.ndarray  # of each leaf in the other arrays, and their length
+    nodes: np.ndarray
+    sides: np.ndarray  # 1 or -1
+    odds: np.ndarray
+
+
+def class_trees(sizes: np.ndarray, classes: np.ndarray) -> Paths:
+    """A Huffman tree for each class, so that frequent leaves take few choices."""
+    above, joint = {}, count(len(sizes))
+    for own in range(int(classes.max()) + 1):
+        heap = [(float(sizes[i]), int(i)) for i in np.flatnonzero(classes == own)]
+        heapify(heap)
+        while len(heap) > 1:
+            (small, one), (large, other), node = heappop(heap), heappop(heap), next(joint)
+            above[one] = (node, 1, np.log(small / large))
+            above[other] = (node, -1, np.log(large / small))
+            heappush(heap, (small + large, node))
+    starts, steps = [0], []
+    for at in range(len(sizes)):
+        while at in above:
+            steps.append(above[at])
+            at = steps[-1][0]
+        starts.append(len(steps))
+    nodes, sides, odds = np.array(steps, float).reshape(-1, 3).T
+    return Paths(np.array(starts), nodes.astype(np.uint32), sides.astype(np.float32), odds.astype(np.float32))
+
+
 @dataclass
 class Model:
-    """What tasks need: the head's words, classes and shares, and the class weights."""
+    """What tasks need: the head's words, all classes and their trees, and the weights.
+
+    Leaves of the trees are the head's words, then the families of rarer words.
+    """
 
     words: list[bytes]
     counts: np.ndarray
-    classes: np.ndarray  # of each head word; the last one is the rarer words'
+    rooms: np.ndarray  # of each family: its tokens, one more for each word, and one unknown
+    classes: np.ndarray  # of each leaf; the last one is the rarer words'
+    paths: Paths
     tokens: int  # in training
     known: int  # distinct tokens in training
-    weights: np.ndarray
+    weights: np.ndarray  # of classes
+    cells: np.ndarray  # weights of the choices within classes
     index: dict[bytes, int] = field(default_factory=dict)
 
+    @classmethod
+    def untrained(cls, words: list[bytes], counts: np.ndarray, rooms: np.ndarray, tokens: int, known: int) -> Model:
+        """A model that knows the counts and nothing of the context."""
+        near = letter_classes(words, counts, CLASSES) if words else np.zeros(0, np.int64)
+        own = int(near.max(initial=-1)) + 1
+        sizes, classes = np.append(counts + 1, rooms), np.append(near, np.full(len(rooms), own))
+        weights = np.zeros((2 * (len(words) + 2) + ROWS + 1, own + 1), np.float32)
+        share = np.bincount(near, counts, minlength=own + 1)
+        share[own] = tokens - counts.sum()
+        weights[-1] = np.log((share + 1) / (share + 1).sum())
+        paths = class_trees(sizes, classes)
+        return cls(words, counts, rooms, classes, paths, tokens, known, weights, np.zeros(CELLS, np.float32))
+
     @property
     def rare(self) -> int:
-        """The id and, in ``classes``, the place of all words outside the head."""
+        """The id of the first family of words outside the head."""
         return len(self.words)
 
-    @property
-    def rare_room(self) -> int:
-        """Denominator of a rarer word's share: their tokens, one more each, and one unknown."""
-        return self.tokens - int(self.counts.sum()) + self.known - len(self.words) + 1
-
     def shares(self) -> np.ndarray:
-        """log10 P(word | class) per head word; 0 for the rarer words, whose share is added later."""
-        own = self.counts + 1.0
-        total = np.bincount(self.classes[:-1], own, minlength=self.classes[-1] + 1)
-        return np.append(np.log10(own / total[self.classes[:-1]]) if len(own) else own, 0.0)
+        """log10 of what a rarer word's smoothed count is divided by, negative; 0 for head words."""
+        return np.append(np.zeros(len(self.words)), -np.log10(self.rooms))
 
     def read(self, batch: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
         """Token ids of all texts in a row, each text's number of tokens, and its rarer words."""
@@ -127,34 +190,77 @@ class Model:
             ids.append(np.array(own, np.int32))
             sizes.append(len(own))
             outside.append([w for w, i in zip(words, own) if i == rare])
-        return np.concatenate(ids) if ids else np.zeros(0, np.int32), np.array(sizes, np.int64), outside
+        every = np.concatenate(ids) if ids else np.zeros(0, np.int32)
+        every[every == rare] += np.array([family(w, len(self.rooms)) for own in outside for w in own], np.int32)
+        return every, np.array(sizes, np.int64), outside
 
     def features(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Rows of the weights that are active at each token: previous, skip, bigram and constant."""
-        before = self.rare + 1  # stands before a text's first word
+        """What stands before each token, one row a feature.
+
+        The first four are rows of the class weights: previous, skip, bigram and constant, in which all
+        rarer words look alike.  The last three are the contexts of choices within classes: previous,
+        skip and bigram, with rarer words told apart by family.
+        """
+        before = len(self.classes)  # stands before a text's first word
         starts = np.cumsum(sizes) - sizes
         one = np.append(before, ids[:-1]).astype(np.int64)[: len(ids)]
         one[starts] = before
         two = np.append(before, one[:-1])[: len(ids)]
         two[starts] = before
-        width = before + 1
-        mixed = ((one * 0x9E3779B1 + two * 0x85EBCA77) >> 7) % ROWS
-        return np.stack([one, width + two, 2 * width + mixed, np.full_like(one, 2 * width + ROWS)])
+        rough = np.append(np.minimum(np.arange(before), self.rare), self.rare + 1)
+        last, skip, width = rough[one], rough[two], self.rare + 2
+        mixed = ((last * 0x9E3779B1 + skip * 0x85EBCA77) >> 7) % ROWS
+        classes = last, width + skip, 2 * width + mixed, np.full_like(one, 2 * width + ROWS)
+        return np.stack([*classes, one, before + 1 + two, (before + 1) * (2 + one) + two])
 
     def class_chances(self, active: np.ndarray) -> np.ndarray:
         logits = self.weights[active[0]]
-        for rows in active[1:]:
+        for rows in active[1:4]:
             logits += self.weights[rows]
         logits -= logits.max(axis=1, keepdims=True)
         np.exp(logits, out=logits)
         logits /= logits.sum(axis=1, keepdims=True)
         return logits
 
+    def choices(self, ids: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """All choices that lead to the tokens within their classes.
+
+        Returns each token's number of choices and, per choice, the place in ``paths``, the log odds
+        of the side taken in this context, and the cells that had a say, one row a feature.
+        """
+        first = self.paths.starts[ids]
+        sizes = self.paths.starts[ids + 1] - first
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        nodes = self.paths.nodes[at] * np.uint32(0x85EBCA6B)
+        cells = np.empty((3, len(at)), np.uint32)
+        for found, rows in zip(cells, active[4:]):
+            np.bitwise_xor(np.repeat(rows.astype(np.uint32) * np.uint32(0x9E3779B1), sizes), nodes, out=found)
+            found ^= found >> np.uint32(15)
+            found *= np.uint32(0x2C1B3C6D)
+            found >>= np.uint32(13)  # leaves a number below CELLS
+        moved = self.cells[cells[0]] + self.cells[cells[1]] + self.cells[cells[2]]
+        return sizes, at, self.paths.odds[at] + self.paths.sides[at] * moved, cells
+
+    def word_chances(self, ids: np.ndarray, active: np.ndarray) -> np.ndarray:
+        """log10 P(leaf | its class, context) of each token."""
+        sizes, _, odds, _ = self.choices(ids, active)
+        total = np.append(0.0, np.cumsum(np.log1p(np.exp(-odds)), dtype=float))
+        ends = np.cumsum(sizes)
+        return (total[ends - sizes] - total[ends]) / np.log(10)
+
+    def learn_choices(self, ids: np.ndarray, active: np.ndarray, seen: np.ndarray) -> None:
+        """One gradient step of the choices within classes; ``seen`` counts how often each cell had a say."""
+        _, at, odds, cells = self.choices(ids, active)
+        error = self.paths.sides[at] / (1 + np.exp(odds))
+        times = np.bincount(cells.ravel(), minlength=CELLS)
+        self.cells += RATE * np.bincount(cells.ravel(), np.tile(error, 3), CELLS) / (times + 8)
+        seen += times
+
     def learn(self, ids: np.ndarray, active: np.ndarray, seen: np.ndarray) -> None:
-        """One gradient step over some tokens; ``seen`` counts how often each row was active."""
+        """One gradient step of the classes; ``seen`` counts how often each row was active."""
         error = self.class_chances(active)
         error[np.arange(len(ids)), self.classes[ids]] -= 1
-        for rows in active:
+        for rows in active[:4]:
             short = rows - rows.min()
             order = np.argsort(short.astype(np.min_scalar_type(short.max())), kind="stable")  # radix sort up to 16 bits
             in_order = rows[order]
@@ -164,8 +270,14 @@ class Model:
             seen[own] += times
 
 
-def _averaged(changes: DataFrame, rows: int, classes: int) -> np.ndarray:
-    """The weighted mean of all tasks' changes (slab, part, seen, change), summed as a tree."""
+def _slabs(model: Model) -> list[tuple[str, slice]]:
+    """The parts in which the weights travel: the table and its rows."""
+    heights = {"weights": SLAB, "cells": CELL_SLAB}
+    return [(name, slice(s, s + n)) for name, n in heights.items() for s in range(0, len(getattr(model, name)), n)]
+
+
+def _add_averages(changes: DataFrame, model: Model) -> None:
+    """Add the weighted mean of all tasks' changes (slab, part, seen, change), summed as a tree."""
     kind = "slab long, part long, seen binary, change binary"
 
     def add(table: pa.Table) -> pa.Table:
@@ -179,13 +291,12 @@ def _averaged(changes: DataFrame, rows: int, classes: int) -> np.ndarray:
     for _ in range(3):
         up = summed.withColumn("part", F.floor(F.col("part") / FAN_IN))
         summed = up.groupBy("slab", "part").applyInArrow(add, kind)
-    out = np.zeros((rows, classes), np.float32)
+    slabs = _slabs(model)
     for row in summed.toLocalIterator():
-        seen = np.frombuffer(row["seen"], np.float32)
-        change = np.frombuffer(row["change"], np.float32).reshape(-1, classes)
-        at = row["slab"] * SLAB
-        out[at : at + len(seen)] = change / np.maximum(seen, 1)[:, None]
-    return out
+        name, at = slabs[row["slab"]]
+        own = getattr(model, name)[at]
+        seen = np.frombuffer(row["seen"], np.float32).reshape(-1, *[1] * (own.ndim - 1))
+        own += np.frombuffer(row["change"], np.float32).reshape(own.shape) / np.maximum(seen, 1)
 
 
 def _most_frequent(counts: DataFrame, head: int) -> list[Row]:
@@ -207,19 +318,15 @@ def train(
     Each round covers its own share of the documents, so all of them are learnt from once.  With
     no documents the model knows only the unknown word.
     """
-    total = counts.agg(F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("known")).first()
+    families = min(max((counts.count() - head) // FAMILY_WORDS, 1), FAMILIES)
+    totals = counts.groupBy(_family("word", families).alias("family")).agg(F.sum("n").alias("n"), F.count("n").alias("known")).collect()
     top = _most_frequent(counts, head)
     words, sizes = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], float)
-    near = letter_classes(words, sizes, CLASSES) if words else np.zeros(0, np.int64)
-    own = int(near.max(initial=-1)) + 1
-    rows = 2 * (len(words) + 2) + ROWS + 1
-    model = Model(
-        words, sizes, np.append(near, own), total["tokens"] or 0, total["known"],
-        np.zeros((rows, own + 1), np.float32),
-    )
-    share = np.bincount(model.classes[:-1], sizes, minlength=own + 1)
-    share[own] = model.tokens - sizes.sum()
-    model.weights[-1] = np.log((share + 1) / (share + 1).sum())
+    rooms = np.ones(families)
+    for row in totals:
+        rooms[row["family"]] += row["n"] + row["known"]
+    np.subtract.at(rooms, np.array([family(w, families) for w in words], int), sizes + 1)
+    model = Model.untrained(words, sizes, rooms, sum(r["n"] for r in totals), sum(r["known"] for r in totals))
 
     context = docs.sparkSession.sparkContext
     for turn in range(rounds):
@@ -227,28 +334,33 @@ def train(
 
         def run(batches, sent=sent):
             common = sent.value
-            mine = Model(**{**common.__dict__, "weights": common.weights.copy()})
-            seen = np.zeros(rows, np.float32)
+            mine = replace(common, weights=common.weights.copy(), cells=common.cells.copy())
+            seen = {"weights": np.zeros(len(mine.weights), np.float32), "cells": np.zeros(CELLS, np.float32)}
             for b in batches:
                 texts_ = b.column(0).to_pylist()
                 for at in range(0, len(texts_), 256):
                     ids, lengths, _ = mine.read(texts_[at : at + 256])
                     active = mine.features(ids, lengths)
                     for start in range(0, len(ids), CHUNK):
-                        mine.learn(ids[start : start + CHUNK], active[:, start : start + CHUNK], seen)
-            change = (mine.weights - common.weights) * seen[:, None]
-            slabs = [slice(s, s + SLAB) for s in range(0, rows, SLAB)] if seen.any() else []
+                        some = ids[start : start + CHUNK], active[:, start : start + CHUNK]
+                        mine.learn(*some, seen["weights"])
+                        mine.learn_choices(*some, seen["cells"])
+            change = {
+                "weights": (mine.weights - common.weights) * seen["weights"][:, None],
+                "cells": (mine.cells - common.cells) * seen["cells"],
+            }
+            slabs = _slabs(mine) if seen["weights"].any() else []
             yield {
                 "slab": list(range(len(slabs))),
                 "part": [TaskContext.get().partitionId()] * len(slabs),
-                "seen": [seen[s].tobytes() for s in slabs],
-                "change": [change[s].tobytes() for s in slabs],
+                "seen": [seen[name][at].tobytes() for name, at in slabs],
+                "change": [change[name][at].tobytes() for name, at in slabs],
             }
 
         text = F.col(text_col).cast("binary")
         own_docs = docs.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == turn).select(text)
         changes = arrow_pass(own_docs, run, StructType.fromDDL("slab long, part long, seen binary, change binary"))
-        model.weights += _averaged(changes, rows, own + 1)
+        _add_averages(changes, model)
         sent.unpersist()
     return model
 
@@ -269,7 +381,7 @@ def score(
     def run(batches):
         model = sent.value
         shares = model.shares()
-        known = np.append(np.log10(model.counts + 1.0), 0.0)
+        known = np.append(np.log10(model.counts + 1.0), np.zeros(len(model.rooms)))
         number = count(TaskContext.get().partitionId() << 40)
         for b in batches:
             every = b.column(1).to_pylist()
@@ -283,6 +395,7 @@ def score(
                                 np.arange(len(ids[s : s + CHUNK])), model.classes[ids[s : s + CHUNK]]
                             ]
                         )
+                        + model.word_chances(ids[s : s + CHUNK], active[:, s : s + CHUNK])
                         for s in range(0, len(ids), CHUNK)
                     ]
                 )
@@ -296,7 +409,7 @@ def score(
                     "n_tokens": sizes,
                     "n_head": sizes - rare,
                     "base": np.add.reduceat(known[ids], starts),
-                    "model": np.add.reduceat(chance + shares[ids], starts) - rare * np.log10(model.rare_room),
+                    "model": np.add.reduceat(chance + shares[ids], starts),
                 }
                 words = [digest(w) for own in outside for w in own]
                 nothing = [None] * len(words)

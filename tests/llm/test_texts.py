@@ -160,14 +160,36 @@ def test_scores(spark):
     assert maxent.train_and_score(docs, F.lit(False)).count() == len(rows)
 
 
-def test_chances_of_all_words_add_up_to_one(spark):
+def test_chances_of_all_words_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(maxent, "FAMILY_WORDS", 4)
     rows = [(i, f"a b c d{i} e{i % 3}") for i in range(30)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     counts = maxent.word_counts(docs)
     model = maxent.train(docs, counts, head=5)
     seen = {bytes(r.word): r.n for r in counts.collect()}
     ids, sizes, _ = model.read([b"a b"])
-    chance = model.class_chances(model.features(ids, sizes))[1]
-    head = sum(chance[c] * 10**s for c, s in zip(model.classes[:-1], model.shares()[:-1]))
-    rare = (sum(n + 1 for w, n in seen.items() if w not in model.index) + 1) / model.rare_room
-    assert abs(head + chance[-1] * rare - 1) < 1e-5
+    active = model.features(ids, sizes)[:, 1:2]
+    leaves = np.arange(len(model.classes))
+    in_class = 10 ** model.word_chances(leaves, np.repeat(active, len(leaves), axis=1))
+    chance = model.class_chances(active)[0][model.classes] * in_class
+    rare = np.ones(len(model.rooms))
+    assert len(rare) == 8
+    for w, n in seen.items():
+        if w not in model.index:
+            rare[maxent.family(w, len(rare))] += n + 1
+    head, families = chance[: model.rare].sum(), (chance * 10 ** model.shares())[model.rare :]
+    assert abs(head + (families * rare).sum() - 1) < 1e-5
+
+
+def test_the_word_within_its_class_depends_on_the_context(spark):
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(60), k=200))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    model = maxent.train(docs, maxent.word_counts(docs), head=100)  # some words stay outside the head
+    usual = " ".join(f"a{k} b{k}" for k in range(60)).encode()
+    swapped = " ".join(f"a{k} b{(k + 1) % 60}" for k in range(60)).encode()
+    chances = []
+    for text in (usual, swapped):
+        ids, sizes, _ = model.read([text])
+        chances.append(model.word_chances(ids, model.features(ids, sizes))[1:-1:2].mean())
+    assert chances[0] > chances[1] + 0.3
