@@ -268,21 +268,17 @@ def windowed_positions(
 
     Windows are ``size_s`` long and start at every multiple of ``slide_s`` since the epoch, so a
     report lies in size_s / slide_s windows.  Reports without a valid time are left out; NULL
-    ids and positions group together.  The map side pre-aggregates, so repeated reports (and a
-    hot vessel id) collapse before the shuffle.
+    ids and positions group together.  The time alone decides the windows, so equal reports are
+    counted first, repeats on the map side already, and only the counted rows are copied into
+    their windows.
     """
     if time_col is None:
         reports = with_event_time(reports.select("MMSI", "LAT", "LON", "BaseDateTime"))
         time_col = "event_time"
-    exploded = reports.select(
-        F.explode(window_starts(time_col, size_s, slide_s)).alias("_ws"),
-        "MMSI", "LAT", "LON",
-        F.col(time_col).alias("_t"),
-    )
+    counted = reports.groupBy("MMSI", "LAT", "LON", F.col(time_col).alias("_t")).count()
+    exploded = counted.select(F.explode(window_starts("_t", size_s, slide_s)).alias("_ws"), *counted.columns)
     # Untimed reports have NULL window starts.
-    exploded = exploded.where(F.col("_ws").isNotNull())
-    grouped = exploded.groupBy("_ws", "MMSI", "LAT", "LON", "_t").count()
-    return grouped.select(
+    return exploded.where(F.col("_ws").isNotNull()).select(
         F.timestamp_seconds("_ws").alias("window_start"),
         F.timestamp_seconds(F.col("_ws") + size_s).alias("window_end"),
         "MMSI", "LAT", "LON",

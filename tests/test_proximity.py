@@ -106,6 +106,17 @@ def test_duplicates_nulls_and_bad_times(spark):
     assert rows_of(proximity.pairs_by_window(junk, 70.0)) == []
 
 
+def test_equal_reports_are_counted_before_they_enter_their_windows(spark):
+    t = "2024-01-01T00:00:10"
+    found = proximity.windowed_positions(reports(spark, [(None, t, 0.0, None)] * 3 + [(1, "junk", 0.0, 0.0)]))
+    starts = F.unix_seconds("window_start") - F.unix_seconds(F.lit("2024-01-01T00:00:00Z").cast("timestamp"))
+    assert rows_of(found.select(starts.alias("start"), "MMSI", "LAT", "LON", "count")) == [
+        (-30, None, 0.0, None, 3), (0, None, 0.0, None, 3),
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Generate") < plan.find("Aggregate")
+
+
 def _brute_force(df, meters):
     a = df.select(*[F.col(c).alias(f"{c}1") for c in ("MMSI", "LAT", "LON")])
     b = df.select(*[F.col(c).alias(f"{c}2") for c in ("MMSI", "LAT", "LON")])

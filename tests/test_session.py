@@ -42,3 +42,20 @@ def test_grouped_reports_spread_over_more_tasks_as_they_grow(spark, group):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_more_shuffle_partitions_count_after_the_first_query(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = {key: spark.conf.get(key, None) for key in (name, session.PARTS_CONF)}
+    try:
+        spark.conf.unset(session.PARTS_CONF)
+        for asked, expected in (("8", 200), ("600", 600)):
+            spark.conf.set(name, asked)
+            session.configure(spark)
+            assert int(spark.conf.get(session.PARTS_CONF)) == expected
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
