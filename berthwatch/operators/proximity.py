Grid join makes and shuffles its reports once for both sides

Symptom: interpolated_approaches shuffles many times what it reads; its grid join made two different sets of copies of the same reports, and everything before the join ran twice.
Evidence: one side was copied into about two cubes a report, the other into one, so the plan had two exchanges and no reuse; over 0.01 GB the query wrote 34 MB and read 51 MB of shuffle.
Fix: every report is copied into the cubes within half the search radius, and the join reads these copies twice from one exchange. Where two reports share several cubes, only the lowest counts. Cubes are one radius smaller, so a cube's buffered rows cover no more sea than before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1416 -> 841 s, shuffle 3.34 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 7886 -> 4305 s, shuffle 23.99 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1343 -> 860 s, shuffle 3.04 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -8,18 +8,18 @@ n^2 pairs.  ``proximity_pairs`` turns it into an exact equi-join on a grid:
 2. Each report is placed on the sphere in earth-centred metres (x, y, z).  A chord is never
    longer than its arc, so two reports closer than r along the surface differ by less than r on
    every axis.
-3. The right side takes one cube per report (side 4r, or 8r when time is also a key); the left
-   side is copied into every cube its r-neighbourhood touches (one or two per axis, at most
-   eight in all).
-4. The sides are joined (sort-merge, never broadcast) on the cube ids, plus any equality keys
-   such as a window start, plus a time bucket for time bands.  Of each couple only the row with
-   the smaller vessel id looks for the other; the difference in latitude, which needs no
-   trigonometry, rules out many candidates before the exact distance is taken.  Both sides read
-   one shared exchange of their common input.
+3. Each report is copied into every cube (side 3r, or 7r when time is also a key) that lies
+   within r/2 of it on every axis: one or two per axis, at most eight in all.  Two reports that
+   differ by less than r on every axis so share a cube at least.
+4. The copies are joined with themselves (sort-merge, never broadcast) on the cube ids, plus any
+   equality keys such as a window start, plus a time bucket for time bands.  Of each couple only
+   the row with the smaller vessel id looks for the other; the difference in latitude, which needs
+   no trigonometry, rules out many candidates before the exact distance is taken.  Both sides are
+   the same rows, so they are made and shuffled once.
 5. Each pair found is given out in both directions.
 
-Every true pair shares exactly one cube (the right row has one), so nothing is lost and nothing
-is counted twice; there are no special cases at the poles or across the antimeridian.  The
+Where two reports share several cubes, only the lowest on each axis counts, so nothing is lost and
+nothing is counted twice; there are no special cases at the poles or across the antimeridian.  The
 shuffle is on the cube key, so work spreads with the data, and crowded cubes are split by AQE's
 skew-join handling.
 """
@@ -43,15 +43,15 @@ from berthwatch.functions.time import max_gap_seconds, parse_event_time, window_
 
 Metric = Callable[[Column, Column, Column, Column], Column]
 
-# Cube side as a multiple of the search radius: fewer copies of the probing side against more
+# Cube side as a multiple of the search radius: fewer copies of each report against more
 # candidates per cube (measured on the archive tables; see proximity_pairs).
-CELL_FACTOR = 4.0
+CELL_FACTOR = 3.0
 # When a time bucket or window start also keys the join, each cube holds few reports, so larger
-# cubes (fewer copies, 2 per report on average) cost less; measured 15% faster at this size.
-KEYED_CELL_FACTOR = 8.0
+# cubes (fewer copies, 1.5 per report on average) cost less; measured 15% faster at such a size.
+KEYED_CELL_FACTOR = 7.0
 
 # Physical join for the grid: a sort-merge join on the cube keys.  The optimizer cannot see that
-# the explode multiplied one side, so it must never be allowed to broadcast it; sort-merge also
+# the explode multiplied the rows, so it must never be allowed to broadcast it; sort-merge also
 # spills a crowded cube to disk instead of building it in memory, and AQE splits skewed cubes.
 _JOIN_HINT = "merge"
 
@@ -89,8 +89,8 @@ def proximity_pairs(
     metric, so that the grid stays exact.  A metric must be symmetric.
 
     ``cell_factor`` sets the cube side (and time bucket) as a multiple of the search radius; it
-    must be at least 2.  Larger cubes copy each left row into fewer cubes (1 + 2 / factor per
-    axis on average) but compare more candidates per cube.
+    must be at least 2.  Larger cubes copy each row into fewer cubes (1 + 1 / factor per axis on
+    average) but compare more candidates per cube.
     """
     if cell_factor < 2:
         raise ValueError("cell_factor must be at least 2")
@@ -107,51 +107,34 @@ def proximity_pairs(
         keep = keep & F.col(k).isNotNull()
     base_cols = ["MMSI", "LAT", "LON", *carry]
     cols = list(dict.fromkeys([*equal_keys, *base_cols] + ([time_col] if time_col else [])))
-    # Reports without a time drop out through their NULL time bucket below, a generated column,
-    # which keeps one common input for both sides.
     pts = points.where(keep)
     x, y, z = unit_sphere_xyz("LAT", "LON")
-    pts = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
+    axes = {"_x": (cube, search / 2), "_y": (cube, search / 2), "_z": (cube, search / 2)}
+    cells = pts.select(*cols, x.alias("_x"), y.alias("_y"), z.alias("_z"))
     if time_col:
-        pts = pts.withColumn("_t", F.unix_seconds(F.col(time_col)))
-
-    def side(suffix: str) -> list[Column]:
-        return [F.col(c).alias(f"{c}{suffix}") for c in base_cols]
-
-    # Right side: one cube per row.  The cube ids come out of a generator, like the left
-    # side's, so the filters the optimizer infers from the join keys stay above it; both sides
-    # then share one plan below, and Spark computes their common input once.
-    right_keys = [F.floor(F.col(a) / cube).alias(f"_c{a}") for a in ("_x", "_y", "_z")]
-    if time_col:
-        bucket = int(cell_factor * max_gap_s) + 1
-        right_keys.append(F.floor(F.col("_t") / bucket).alias("_c_t"))
-    right = pts.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(equal_keys)],
-        *side("2"),
-        *([F.col("_t").alias("_t2")] if time_col else []),
-        F.inline(F.array(F.struct(*right_keys))),
-    )
-    if time_col:
-        right = right.where(F.col("_c_t").isNotNull())
-
-    # Left side: every cube that the search neighbourhood touches.
-    left = pts.select(*equal_keys, *side("1"), *(["_t"] if time_col else []), "_x", "_y", "_z")
-    for a in ("_x", "_y", "_z"):
-        lo = F.floor((F.col(a) - search) / cube)
-        hi = F.floor((F.col(a) + search) / cube)
-        left = left.withColumn(f"_c{a}", F.explode(F.sequence(lo, hi)))
-    if time_col:
-        lo = F.floor((F.col("_t") - max_gap_s) / bucket)
-        hi = F.floor((F.col("_t") + max_gap_s) / bucket)
-        left = left.withColumn("_c_t", F.explode(F.sequence(lo, hi)))
-    left = left.drop("_x", "_y", "_z")
-
-    grid = ["_c_x", "_c_y", "_c_z"] + (["_c_t"] if time_col else [])
-    cond = [left[g] == right[g] for g in grid]
-    cond += [left[k] == right[f"_k{i}"] for i, k in enumerate(equal_keys)]
+        # Reports without a time have no bucket and drop out there.
+        cells = cells.withColumn("_t", F.unix_seconds(F.col(time_col)))
+        axes["_t"] = (int(cell_factor * max_gap_s) + 1, (max_gap_s + 1) // 2)
+
+    # Every cube within half the search radius.  Bit i of _upper tells that a copy lies in the
+    # upper one of the two cubes it has on axis i.
+    upper = F.lit(0)
+    for i, (a, (side, reach)) in enumerate(axes.items()):
+        near = F.sequence(F.floor((F.col(a) - reach) / side), F.floor((F.col(a) + reach) / side))
+        cells = cells.select("*", F.posexplode(near).alias(f"_at{a}", f"_c{a}"))
+        upper = upper + F.col(f"_at{a}") * (1 << i)
+    grid = [f"_c{a}" for a in axes]
+    cells = cells.withColumn("_upper", upper)
+
+    # Both sides have the same columns, each under a new name, so that they read one exchange.
+    shared = dict.fromkeys([*grid, *equal_keys, "_upper", *base_cols, *(["_t"] if time_col else [])])
+    left, right = (cells.select(*[F.col(c).alias(f"{c}{i}") for c in shared]) for i in "12")
+    cond = [left[f"{k}1"] == right[f"{k}2"] for k in [*grid, *equal_keys]]
+    # Of the cubes that two rows share, the lowest is not the upper one of both on any axis.
+    cond.append(left["_upper1"].bitwiseAND(right["_upper2"]) == 0)
     cond.append(left["MMSI1"] < right["MMSI2"])
     if time_col:
-        cond.append(F.abs(left["_t"] - right["_t2"]) <= max_gap_s)
+        cond.append(F.abs(left["_t1"] - right["_t2"]) <= max_gap_s)
     cond.append(F.abs(left["LAT1"] - right["LAT2"]) <= math.degrees(search / EARTH_RADIUS_M))
     dist = metric(left["LAT1"], left["LON1"], right["LAT2"], right["LON2"])
     cond.append(dist < radius_m)
@@ -161,7 +144,7 @@ def proximity_pairs(
     turned = [f"{c}{i}" for i in "21" for c in base_cols]
     ways = [names, turned] if both_ways else [names]
     pairs = joined.select(
-        *[left[k] for k in equal_keys],
+        *[left[f"{k}1"].alias(k) for k in equal_keys],
         metric(F.col("LAT1"), F.col("LON1"), F.col("LAT2"), F.col("LON2")).alias("distance"),
         F.inline(F.array(*[F.struct(*[F.col(c).alias(n) for c, n in zip(way, names)]) for way in ways])),
     )

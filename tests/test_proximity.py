@@ -174,6 +174,23 @@ def test_both_sides_share_one_input(spark, sf0001):
     assert "ReusedExchange" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_reports_are_shuffled_once_for_both_sides(spark, sf0001):
+    r = spark.read.parquet(f"{sf0001}/position_reports.parquet")
+    for df in (proximity.pairs_by_distance(r), proximity.pairs_by_distance_time(r)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 1
+
+
+def test_repeats_and_unusable_rows_where_pairs_share_several_cubes(spark):
+    # Neighbours 33 m apart on a line of 3.3 km, so that many pairs lie around the borders of cubes.
+    line = [(i % 3, "2024-01-01T00:00:00", 10.0 + i * 0.0003, 20.0) for i in range(100)]
+    rows = line + line[::7] + [(None, *line[5][1:]), (9, line[5][1], None, 20.0), (9, None, 10.0, 20.0)]
+    df = reports(spark, rows)
+    for meters in (40.0, 70.0):
+        assert rows_of(proximity.pairs_by_distance(df, meters)) == rows_of(_brute_force(df, meters))
+
+
 def test_custom_metric_requires_candidate_radius(spark):
     import pytest
 
