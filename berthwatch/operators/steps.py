Places between reports need one shuffle of the reports instead of two

Symptom: interpolated_approaches shuffles its reports twice before the grid join: once to leave out times with several places, once more to put each vessel's track in order.
Evidence: over 0.01 GB the query wrote 26 MB and read 44 MB of shuffle; of about 330 MB written over 0.08 GB, 87 MB came from the first of these two shuffles.
Fix: track_steps deals the reports by vessel and hour first, and leaves out such times there. One sort serves the grouping and the order of the track, and no hash table is built.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1416 -> 841 s, shuffle 3.34 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 436 -> 235 MB; at 6 GB of input CPU 7886 -> 4305 s, shuffle 23.99 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 403 -> 302 MB; with hot keys, at 1 GB of input CPU 1343 -> 860 s, shuffle 3.04 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -20,18 +20,26 @@ def usable_positions(reports: DataFrame) -> DataFrame:
     return timed.where(usable).select("MMSI", "event_time", "LAT", "LON")
 
 
-def track_steps(positions: DataFrame, span_s: int = 3600) -> DataFrame:
+def track_steps(positions: DataFrame, span_s: int = 3600, one_place: bool = False) -> DataFrame:
     """MMSI, ``here`` and ``next``: neighbouring positions of a vessel by time, LAT and LON.
 
-    ``here`` and ``next`` are structs of event_time, LAT and LON; equal positions count once.
+    ``here`` and ``next`` are structs of event_time, LAT and LON; equal positions count once.  With
+    ``one_place``, times at which a vessel reported several places are left out.
 
     Positions are put in order within spans of ``span_s`` seconds, and each span's last position is
     then linked to the first of the vessel's next span.  An id that many vessels share is thus
     sorted in many small pieces.
     """
     span = F.floor(F.unix_seconds("event_time") / span_s).alias("span")
-    placed = positions.select("MMSI", span, F.struct("event_time", "LAT", "LON").alias("here"))
-    in_span = Window.partitionBy("MMSI", "span").orderBy("here")
+    here, order = F.struct("event_time", "LAT", "LON"), "here"
+    if one_place:
+        # Dealt by span before they are grouped by time: one shuffle and one sort serve both.
+        dealt = positions.select("MMSI", span, "event_time", "LAT", "LON").repartition("MMSI", "span")
+        times = dealt.groupBy("MMSI", "span", "event_time").agg(F.min(here).alias("here"), F.max(here).alias("other"))
+        placed, order = times.where(F.col("here") == F.col("other")), "event_time"
+    else:
+        placed = positions.select("MMSI", span, here.alias("here"))
+    in_span = Window.partitionBy("MMSI", "span").orderBy(order)
     within = placed.select("MMSI", "here", F.lead("here").over(in_span).alias("next"))
     ends = placed.groupBy("MMSI", "span").agg(F.min("here").alias("first"), F.max("here").alias("last"))
     by_span = Window.partitionBy("MMSI").orderBy("span")
@@ -110,16 +118,8 @@ def minute_positions(reports: DataFrame, max_gap_s: int = 600, top_speed: float
     which a vessel reported several places are left out.  A report on a full minute between two
     usable steps gives the same row twice.
     """
-    lat, lon = F.min("LAT").alias("LAT"), F.min("LON").alias("LON")
-    one_place = (F.col("LAT") == F.col("lat2")) & (F.col("LON") == F.col("lon2"))
-    places = (
-        usable_positions(reports)
-        .groupBy("MMSI", "event_time")
-        .agg(lat, lon, F.max("LAT").alias("lat2"), F.max("LON").alias("lon2"))
-        .where(one_place)
-        .drop("lat2", "lon2")
-    )
-    steps = track_steps(places).where((_gap_s() <= max_gap_s) & (_length_m() <= top_speed * _gap_s()))
+    steps = track_steps(usable_positions(reports), one_place=True)
+    steps = steps.where((_gap_s() <= max_gap_s) & (_length_m() <= top_speed * _gap_s()))
     start, end = F.unix_seconds("here.event_time"), F.unix_seconds("next.event_time")
     first, last = F.ceil(start / 60), F.floor(end / 60)
     at = steps.select(

@@ -38,6 +38,30 @@ def test_places_between_reports_cross_the_antimeridian(spark):
     assert rows_of(steps.interpolated_approaches(r, 500.0)) == []
 
 
+def test_times_with_several_places_are_left_out_between_spans(spark):
+    r = reports(spark, [
+        (1, DAY + "00:58:00", 0.0, 0.0), (1, DAY + "00:58:00", 0.0, 0.0),
+        (1, DAY + "00:59:00", 5.0, 0.0), (1, DAY + "00:59:00", 5.0, 1.0), (1, DAY + "00:59:00", 5.0, 0.0),
+        (1, DAY + "01:00:00", 7.0, 0.0), (1, DAY + "01:00:00", 6.0, 0.0),
+        (1, DAY + "01:02:00", 0.04, 0.0),
+        (None, DAY + "01:00:00", 0.0, 0.0), (1, "junk", 0.0, 0.0), (1, DAY + "01:01:00", None, 0.0),
+        (2, DAY + "01:00:00", 0.0, 0.0),
+    ])
+    minute = F.date_format("minute", "HH:mm").alias("at")
+    got = rows_of(steps.minute_positions(r).select("MMSI", minute, F.round("LAT", 6)))
+    assert got == [(1, "00:58", 0.0), (1, "00:59", 0.01), (1, "01:00", 0.02), (1, "01:01", 0.03), (1, "01:02", 0.04)]
+    assert rows_of(steps.minute_positions(r.where("MMSI = 2"))) == []
+
+
+def test_places_between_reports_need_one_shuffle_of_the_reports(spark, sf0001):
+    places = steps.minute_positions(spark.read.parquet(f"{sf0001}/position_reports.parquet"))
+    places.collect()
+    final = places._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [x for x in final.splitlines() if "Exchange hashpartitioning" in x and "ReusedExchange" not in x]
+    # The reports by vessel and hour, and the ends of each such hour by vessel.
+    assert len(shuffles) == 2
+
+
 def _episode(spark, a, b):
     row = spark.createDataFrame([(a, b, 600, 5.0)], "vessel_a int, vessel_b int, duration_s long, min_distance double")
     return row.select(
