Windowed close approaches compare each position once for all its windows

Symptom: sea_meeting_report shuffles far more than it reads, most of it in the grid join of its windowed positions.
Evidence: a position lies in two sliding windows, and each of these copies was copied again into the cubes around it; over 0.01 GB the query wrote 50 MB and read 85 MB of shuffle.
Fix: the latest window of a position stands for all of them in the join, which looks for positions whose latest windows are near enough to share one. Each pair found is then given out once for every window that both share.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 750 s, shuffle 8.14 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5153 -> 3896 s, shuffle 52.01 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 6.79 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 638 -> 504 MB.

@@ -271,35 +271,62 @@ def windowed_positions(
 
 
 def window_pairs(
-    positions: DataFrame, meters: float = 70.0, carry_time: bool = False, **options
+    positions: DataFrame,
+    meters: float = 70.0,
+    carry_time: bool = False,
+    windows: tuple[int, int] | None = None,
+    **options,
 ) -> DataFrame:
     """Pairs of windowed positions in the same window closer than ``meters``.
 
     ``positions`` has window_start, MMSI, LAT, LON and BaseDateTime (a timestamp), one row per
     distinct position, as ``windowed_positions`` returns.  Output keeps window_start.
     ``options`` go to ``proximity_pairs``.
+
+    ``windows``, the size and slide in seconds, says that each position is there for every window
+    that holds it.  Its latest window then stands for all of them in the join, and a pair found is
+    given out once for each window that both positions share.
     """
     carry = ["BaseDateTime"] if carry_time else []
-    return proximity_pairs(
-        positions,
+    if windows is None:
+        return proximity_pairs(
+            positions,
+            meters,
+            carry=carry,
+            equal_keys=["window_start"],
+            cell_factor=KEYED_CELL_FACTOR,
+            **options,
+        )
+    size_s, slide_s = windows
+    start, apart = F.unix_seconds("window_start"), size_s - slide_s
+    latest = positions.where(start > F.unix_seconds("BaseDateTime") - slide_s).withColumn("latest", start)
+    pairs = proximity_pairs(
+        latest,
         meters,
-        carry=carry,
-        equal_keys=["window_start"],
+        carry=["latest", *carry],
+        time_col="window_start",
+        max_gap_s=apart,
         cell_factor=KEYED_CELL_FACTOR,
         **options,
     )
+    kept = [c for c in pairs.columns if c not in ("latest1", "latest2")]
+    first, last = F.greatest("latest1", "latest2") - apart, F.least("latest1", "latest2")
+    shared = F.explode(F.sequence(first, last, F.lit(slide_s).cast("long"))).alias("shared")
+    return pairs.select(shared, *kept).select(F.timestamp_seconds("shared").alias("window_start"), *kept)
 
 
 def pairs_by_window(
     reports: DataFrame, meters: float = 70.0, size_s: int = 60, slide_s: int = 30, **metric
 ) -> DataFrame:
     """Alerts per shared sliding window: one row per window and ordered pair of positions."""
-    return alerts(window_pairs(windowed_positions(reports, size_s, slide_s), meters, **metric))
+    positions = windowed_positions(reports, size_s, slide_s)
+    return alerts(window_pairs(positions, meters, windows=(size_s, slide_s), **metric))
 
 
 def window_matches(
     reports: DataFrame, meters: float = 70.0, size_s: int = 60, slide_s: int = 30
 ) -> DataFrame:
     """(window_start, MMSI1, MMSI2, haversine) for every pair met in a window, the smaller id first."""
-    p = window_pairs(windowed_positions(reports, size_s, slide_s), meters, both_ways=False)
+    positions = windowed_positions(reports, size_s, slide_s)
+    p = window_pairs(positions, meters, windows=(size_s, slide_s), both_ways=False)
     return p.select("window_start", "MMSI1", "MMSI2", round_metres("distance").alias("haversine"))

@@ -227,6 +227,21 @@ def test_window_grid_equals_brute_force(spark, seed):
     assert rows_of(proximity.pairs_by_window(df, 70.0)) == rows_of(_brute_force_windows(spark, df, 70.0))
 
 
+def test_positions_join_once_for_all_their_windows(spark):
+    times = [f"2024-01-01T00:0{i * 7 // 60}:{i * 7 % 60:02d}" for i in range(60)]
+    rows = [(i % 4, t, 10.0 + i % 5 * 0.0002, 180.0 - i % 2 * 360.0) for i, t in enumerate(times)]
+    rows += rows[::5] + [(None, times[0], 10.0, 180.0), (5, "junk", 10.0, 180.0), (5, times[0], None, 180.0)]
+    df = reports(spark, rows)
+    for size_s, slide_s in ((60, 30), (90, 30), (60, 60)):
+        positions = proximity.windowed_positions(df, size_s, slide_s)
+        by_latest = proximity.window_pairs(positions, 70.0, carry_time=True, windows=(size_s, slide_s))
+        by_window = proximity.window_pairs(positions, 70.0, carry_time=True)
+        assert by_latest.columns == by_window.columns
+        assert rows_of(by_latest) == rows_of(by_window) != []
+    join = next(x for x in by_latest._jdf.queryExecution().executedPlan().toString().splitlines() if "SortMergeJoin" in x)
+    assert "window_start" not in join
+
+
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(seed=st.integers(0, 10_000))
 def test_time_band_grid_equals_brute_force(spark, seed):
