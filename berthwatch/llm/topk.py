Nearest vectors: add the index's bitmaps many at a time

Symptom: op7_exact_top_k uses 2222 CPU seconds a GB, 1966 of its 2277 task seconds a GB in Python.
Evidence: each query added its slices to the running sum one by one, in thousands of steps on bitmaps of about 1 KB, so most of the time went into starting these steps.
Fix: all bitmaps of equal weight are laid in one table and added in threes, a third of the table at a time.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 203 -> 165 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8052 -> 2311 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 205 -> 60 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 0.6 GB of input CPU 187 -> 141 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,10 +2,10 @@
 
 Vectors of integers are kept as bitmaps, one per component and bit, over a block of rows.  The
 score of all rows of a block for one query is a sum of those slices, weighted by the query's
-components, and is made with bitwise additions on whole bitmaps.  The upper slices are summed
-first.  Going through the slices of that sum from the most significant one finds how high the
-k-th best row reaches at least; rows that cannot get there even if all their lower slices were
-set are dropped, and the few left at the boundary get their exact scores.
+components, and is made with bitwise additions on whole bitmaps, many of them at a time.  The
+upper slices are summed first.  Going through the slices of that sum from the most significant one
+finds how high the k-th best row reaches at least; rows that cannot get there even if all their
+lower slices were set are dropped, and the few left at the boundary get their exact scores.
 
 Rows are dealt to blocks and queries to groups, both of bounded size, and every block meets every
 group, so neither the rows nor the queries are ever held whole anywhere.
@@ -30,6 +30,28 @@ def _bitmap(flags: np.ndarray) -> np.ndarray:
     return np.packbits(room, bitorder="little").view(np.uint64)
 
 
+def _added(places: list[list[np.ndarray]]) -> list[np.ndarray]:
+    """Slices of a sum of bitmaps; those in ``places[i]``, tables of one bitmap a row, count 2^i each.
+
+    Three bitmaps of a place are replaced by their sum there and their carry in the next place, for
+    all threes of the place at once, until one bitmap is left in each.
+    """
+    total, carried = [], []
+    while places or carried:
+        here, carried = np.concatenate([*(places.pop(0) if places else []), *carried]), []
+        while len(here) > 1:
+            third = max(1, len(here) // 3)
+            a, b, rest = here[:third], here[third : 2 * third], here[2 * third :]
+            either, both = a ^ b, a & b
+            if len(rest):
+                c, rest = rest[:third], rest[third:]
+                either, both = either ^ c, both | (either & c)
+            here = np.concatenate([either, rest])
+            carried.append(both)
+        total.append(here[0])
+    return total
+
+
 def _rows(bitmap: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(bitmap.view(np.uint8), bitorder="little"))
 
@@ -43,40 +65,24 @@ class Block:
         raised = (values - low).astype(np.uint64)
         bits = int(raised.max(initial=0)).bit_length()
         self.lower = max(0, bits - UPPER_SLICES)
-        self.slices = [
-            [_bitmap((column >> np.uint64(b)) & np.uint64(1) > 0) for b in range(self.lower, bits)]
-            for column in raised.T
-        ]
-        self.inverted = [[~s for s in component] for component in self.slices]
+        # One table per bit: every component's slice, then every component's slice inverted.
+        self.slices = []
+        for b in range(self.lower, bits):
+            slices = np.array([_bitmap((column >> np.uint64(b)) & np.uint64(1) > 0) for column in raised.T])
+            self.slices.append(np.concatenate([slices, ~slices]))
         self.every = _bitmap(np.ones(len(ids), bool))
 
     def upper_sum(self, query: np.ndarray) -> list[np.ndarray]:
         """Slices of the sum of |q| times the upper bits of each component, inverted where q < 0."""
-        total: list[np.ndarray] = []
-        bound = 0
-        for weight, slices, inverted in zip(query.tolist(), self.slices, self.inverted):
-            addend, weight, shift = (inverted if weight < 0 else slices), abs(weight), 0
-            while weight:
-                if weight & 1:
-                    bound += ((1 << len(addend)) - 1) << shift
-                    while len(total) < bound.bit_length():
-                        total.append(np.zeros_like(self.every))
-                    carry = None
-                    for at in range(shift, len(total)):
-                        old = total[at]
-                        if at - shift < len(addend):
-                            bit = addend[at - shift]
-                            both = old ^ bit
-                            total[at] = both if carry is None else both ^ carry
-                            carry = old & bit if carry is None else (old & bit) | (both & carry)
-                        elif carry is None:
-                            break
-                        else:
-                            total[at] = old ^ carry
-                            carry = old & carry
-                weight >>= 1
-                shift += 1
-        return total
+        weights = np.abs(query)
+        taken = np.arange(len(query)) + self.values.shape[1] * (query < 0)
+        shifts = int(weights.max(initial=0)).bit_length()
+        places = [[np.zeros_like(self.every[None])] for _ in range(shifts + len(self.slices))]
+        for shift in range(shifts):
+            chosen = taken[(weights >> shift) & 1 > 0]
+            for bit, slices in enumerate(self.slices):
+                places[shift + bit].append(slices[chosen])
+        return _added(places)
 
     def top(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best k rows, ties to smaller ids, without rows of ``own_id``."""
