Nearest vectors: the index sums as many slices as it needs to rule rows out

Symptom: op7_exact_top_k still takes the exact score of nearly every row for every query, and sorts them all; 1148 CPU seconds a GB.
Evidence: only the four upper slices were summed, and those left out could change a score by more than scores differ, so the index ruled out next to nothing.
Fix: the number of slices summed follows from how far the block's values spread, and only rows that reach the k-th best score are sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 203 -> 165 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8052 -> 2311 s, shuffle 2.78 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 205 -> 60 s, peak JVM execution memory of a task 249 -> 249 MB; with hot keys, at 0.6 GB of input CPU 187 -> 141 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from berthwatch.llm.blocks import matrix, meet
 from berthwatch.llm.tables import saved
 
-UPPER_SLICES = 4
-
 
 def _bitmap(flags: np.ndarray) -> np.ndarray:
     room = np.zeros(-(-len(flags) // 64) * 64, bool)
@@ -45,7 +43,8 @@ def _added(places: list[list[np.ndarray]]) -> list[np.ndarray]:
             either, both = a ^ b, a & b
             if len(rest):
                 c, rest = rest[:third], rest[third:]
-                either, both = either ^ c, both | (either & c)
+                both |= either & c
+                either ^= c
             here = np.concatenate([either, rest])
             carried.append(both)
         total.append(here[0])
@@ -61,10 +60,13 @@ class Block:
 
     def __init__(self, ids: np.ndarray, values: np.ndarray):
         self.ids, self.values = ids, values
+        # The slices below ``lower`` are left out of the first sum.  There are so many of them that they
+        # change a score by about as much, at most, as the scores of different rows lie apart.
+        unseen = values.std(axis=0).mean() / np.sqrt(values.shape[1]) if values.size else 0.0
         low = values.min(axis=0, initial=0)
         raised = (values - low).astype(np.uint64)
         bits = int(raised.max(initial=0)).bit_length()
-        self.lower = max(0, bits - UPPER_SLICES)
+        self.lower = min(round(np.log2(max(unseen, 1.0))), max(0, bits - 1))
         # One table per bit: every component's slice, then every component's slice inverted.
         self.slices = []
         for b in range(self.lower, bits):
@@ -112,6 +114,8 @@ class Block:
             able = above | equal
         rows = _rows(able)
         scores = self.values[rows, :width] @ query
+        if len(rows) > k:
+            rows, scores = (found[scores >= np.partition(scores, -k)[-k]] for found in (rows, scores))
         best = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows][best], scores[best]
 
